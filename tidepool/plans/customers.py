@@ -190,3 +190,68 @@ SELECT CASE WHEN annual_income > 0 AND annual_income <= 40 THEN '(0, 40]'
 FROM mall_customers WHERE age IS NOT NULL AND spending_score IS NOT NULL
 GROUP BY ALL
 """
+
+
+# ---------------------------------------------------------------- clustering and neighbours
+
+SEGMENT_FEATURES = ["annual_income", "spending_score", "age"]  # centre sort order
+# Segment names in ascending order of centre (income, then score, then age).
+SEGMENT_NAMES = ["general-older", "target", "general-younger", "frugal-high-income", "spendthrift-young"]
+SCORE_INCOME = ["spending_score", "annual_income"]
+
+
+def segment_customers(df: DataFrame, k: int = 5, names=SEGMENT_NAMES) -> DataFrame:
+    """Scale age, income and score to [0, 1], fit k-means and name the segments."""
+    from tidepool.functions.columns import map_values
+    from tidepool.operators.kmeans import fit_kmeans
+
+    complete = df.where(F.col("age").isNotNull() & F.col("annual_income").isNotNull() & F.col("spending_score").isNotNull())
+    scaled = MinMaxScaler.fit(complete, MEASURES).transform(complete).select("customer_id", *MEASURES)
+    model = fit_kmeans(scaled, SEGMENT_FEATURES, k)
+    out = model.transform(scaled, "cluster")
+    return out.withColumn("cluster_name", map_values(F.col("cluster"), dict(enumerate(names))))
+
+
+def segment_customers_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return segment_customers(customers(spark, base_dir))
+
+
+def cluster_profile_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    from tidepool.operators.profile import group_aggregate
+
+    seg = segment_customers_job(spark, base_dir)
+    prof = group_aggregate(seg, "cluster", MEASURES)
+    names = seg.groupBy("cluster").agg(F.first("cluster_name").alias("cluster_name"))
+    return prof.join(names, "cluster").select("cluster", "cluster_name", "n", *[c for c in prof.columns if c not in ("cluster", "n")])
+
+
+def kmeans_elbow_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    from tidepool.operators.kmeans import elbow
+
+    return elbow(customers(spark, base_dir), SCORE_INCOME, range(2, 12))
+
+
+def dbscan_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    from tidepool.operators.dbscan import dbscan
+
+    return dbscan(customers(spark, base_dir), "customer_id", SCORE_INCOME, 6.0, 4)
+
+
+def nearest_neighbors_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    from tidepool.operators.neighbors import nearest_neighbors
+
+    return nearest_neighbors(customers(spark, base_dir), "customer_id", SCORE_INCOME, 2)
+
+
+def k_distance_curve_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    from tidepool.operators.ordering import with_position
+
+    nn = nearest_neighbors_job(spark, base_dir).where(F.col("rank") == 2).select("distance")
+    return with_position(nn, [F.col("distance").asc()], "position", start=0).select("position", "distance")
+
+
+def impute_knn_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    from tidepool.operators.neighbors import knn_impute
+
+    df = customers(spark, base_dir).select("customer_id", "age", "annual_income", "spending_score")
+    return knn_impute(df, "customer_id", "age", ["annual_income", "spending_score"], k=3)

@@ -40,3 +40,31 @@ SELECT species, count(*) AS n,
   avg(petal_width) AS petal_width_mean, min(petal_width) AS petal_width_min, max(petal_width) AS petal_width_max
 FROM flower_measurements WHERE species IS NOT NULL GROUP BY species
 """
+
+
+PETALS = ["petal_length", "petal_width"]
+
+
+def kmeans_flowers_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Three k-means clusters on petal length and width, with each row's centre."""
+    from tidepool.operators.kmeans import fit_kmeans
+
+    df = flowers(spark, base_dir)
+    model = fit_kmeans(df, PETALS, 3)
+    return model.transform(df, "cluster", ["centre_length", "centre_width"]).select(
+        "flower_id", "cluster", "centre_length", "centre_width"
+    )
+
+
+def kmeans_multi_k_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    from tidepool.operators.kmeans import fit_kmeans_many
+
+    df = flowers(spark, base_dir)
+    models = fit_kmeans_many(df, PETALS, [2, 3, 4, 5])
+    return df.select("flower_id", *[models[k].nearest().cast("int").alias(f"cluster_k{k}") for k in (2, 3, 4, 5)])
+
+
+def compare_labelings_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Contingency table of species against k-means cluster (matched by flower_id)."""
+    labels = kmeans_flowers_job(spark, base_dir).select("flower_id", "cluster")
+    return flowers(spark, base_dir).join(labels, "flower_id").groupBy("species", "cluster").agg(F.count(F.lit(1)).alias("count"))

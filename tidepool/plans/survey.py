@@ -34,3 +34,50 @@ def column_mode_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def age_outlier_rows_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return outliers.outlier_rows(survey(spark, base_dir), "Age", 1.5)
+
+
+YEAR_COLUMNS = ["Age1stCode", "YearsCode", "YearsCodePro"]
+# Phrases the survey uses in place of a number of years, and the numbers they stand for.
+YEAR_PHRASES = {
+    "Younger than 5 years": "4",
+    "Older than 85": "85",
+    "More than 50 years": "50",
+    "Less than 1 year": "0",
+}
+SURVEY_SPLIT_SEED = 42
+
+
+def coerce_numeric_text(df, cols, phrases=YEAR_PHRASES):
+    """Replace phrases by numbers and cast to long; other non-numeric text fails (ANSI cast)."""
+    from pyspark.sql import functions as F
+
+    from tidepool.functions.columns import col, recode_values
+
+    return df.withColumns({c: recode_values(col(c), phrases).cast("long") for c in cols})
+
+
+def clean_survey(df: DataFrame, seed: int = SURVEY_SPLIT_SEED) -> DataFrame:
+    """Drop copies and sparse data, fill gender by mode, coerce year text, split
+    60/20/20, fill missing age from the three nearest train rows by the year
+    columns, and cap age at the train upper fence (fits use train rows only)."""
+    from pyspark.sql import functions as F
+
+    from tidepool.operators.neighbors import knn_impute
+    from tidepool.operators.outliers import add_capped_column, fit_fences
+    from tidepool.operators.split import assign_splits, sizes_test_first
+
+    once = df.dropDuplicates(["Respondent"])
+    dense = missing.handle_missing_values(once, 0.5, 0.75)
+    dense = missing.drop_null_rows(dense, ["YearsCode", "YearsCodePro", "Age1stCode"])
+    mode = profile.column_mode(dense, ["Gender"]).first()["mode_value"]
+    dense = dense.withColumn("Gender", F.coalesce(F.col("Gender"), F.lit(mode)))
+    typed = coerce_numeric_text(dense, YEAR_COLUMNS)
+    split = assign_splits(typed, "Respondent", seed, lambda n: sizes_test_first(n, 0.2, 0.25))
+    split = split.persist()
+    filled = knn_impute(split, "Respondent", "Age", YEAR_COLUMNS, k=3, donors=split.where(F.col("split") == "train"), r0=2.0)
+    fence = fit_fences(filled.where(F.col("split") == "train"), ["Age"])["Age"]
+    return add_capped_column(filled, "Age", fence, "Age_capped")
+
+
+def clean_survey_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return clean_survey(survey(spark, base_dir))
