@@ -480,3 +480,13 @@ def split_properties_job(spark: SparkSession, base_dir: str) -> DataFrame:
     from tidepool.operators.split import assign_splits, sizes_test_first
 
     return assign_splits(_props(spark, base_dir).select("id"), "id", 123, lambda n: sizes_test_first(n, 0.2, 0.3))
+
+
+def csv_export_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the cleaned sales table as a headered CSV folder and read it back typed."""
+    from tidepool.sources.csv import read_csv, write_csv
+
+    clean = clean_dataset_job(spark, base_dir)
+    path = default_store_path(spark, "csv_export", base_dir)
+    write_csv(clean, path)
+    return read_csv(spark, path, clean.schema)

@@ -1,0 +1 @@
+"""Streaming and incremental jobs over the sales feed."""
