@@ -108,7 +108,7 @@ def bin_edges(lo: float, hi: float, bins: int) -> list[float]:
     """Equal-width right-closed edges; the lowest edge is lowered by 0.1% of the range."""
     if lo == hi:
         adj = 0.001 * abs(lo) if lo != 0 else 0.001
-        return list(np.linspace(lo - adj, hi + adj, bins + 1))
+        return [float(e) for e in np.linspace(lo - adj, hi + adj, bins + 1)]
     edges = np.linspace(lo, hi, bins + 1)
     edges[0] -= (hi - lo) * 0.001
     return [float(e) for e in edges]

@@ -490,3 +490,56 @@ def csv_export_job(spark: SparkSession, base_dir: str) -> DataFrame:
     path = default_store_path(spark, "csv_export", base_dir)
     write_csv(clean, path)
     return read_csv(spark, path, clean.schema)
+
+
+# ---------------------------------------------------------------- feature preparation
+
+SPLIT_SEED = 123
+
+
+def prepare_features(enriched: DataFrame, seed: int = SPLIT_SEED, impute: bool = True) -> DataFrame:
+    """Clean, add month and home age, split 56/24/20, separate logerror, cap
+    numeric outliers at train fences and impute numeric nulls iteratively
+    (every fit on train rows only; every split transformed the same way).
+
+    Returns the key, ``split``, the target ``logerror`` and the prepared
+    features; capped columns are renamed ``<col>-capped``.
+    """
+    from tidepool.operators.iterative import IterativeImputer
+    from tidepool.operators.outliers import cap_outliers, fit_fences
+    from tidepool.operators.split import assign_splits, sizes_test_first
+    from tidepool.functions.columns import numeric_columns
+
+    clean = clean_dataset(enriched)
+    derived = clean.withColumns({
+        "transaction_month": month_label(F.col("transaction_date")),
+        "home_age": F.lit(float(REFERENCE_YEAR)) - F.col("year_built"),
+    }).drop("transaction_date")
+    split = assign_splits(derived, "sale_id", seed, lambda n: sizes_test_first(n, 0.2, 0.3))
+    key = ["id", "sale_id", "split", "logerror"]
+    features = [c for c in numeric_columns(split) if c not in key]
+    train = split.where(F.col("split") == "train")
+    fences = fit_fences(train, features)
+    capped = cap_outliers(split, {c: fences[c] for c in features})
+    capped_names = [f"{c}-capped" for c in features]
+    if not impute:
+        return capped
+    imputer = IterativeImputer.fit(capped.where(F.col("split") == "train"), capped_names)
+    return imputer.transform(capped)
+
+
+def prepare_features_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return prepare_features(acquire_latest_enriched_job(spark, base_dir))
+
+
+def impute_iterative_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The numeric cleaned property features with nulls filled by iterative regression."""
+    from tidepool.operators.iterative import IterativeImputer
+    from tidepool.operators.split import assign_splits, sizes_test_first
+    from tidepool.functions.columns import numeric_columns
+
+    clean = clean_dataset(acquire_latest_enriched_job(spark, base_dir))
+    split = assign_splits(clean, "sale_id", SPLIT_SEED, lambda n: sizes_test_first(n, 0.2, 0.3))
+    feats = [c for c in numeric_columns(split) if c not in ("id", "sale_id", "logerror")]
+    imputer = IterativeImputer.fit(split.where(F.col("split") == "train"), feats)
+    return imputer.transform(split).select("id", "sale_id", "split", *feats)
