@@ -195,19 +195,21 @@ def distinct_profile(df: DataFrame, sample_size: int = 20) -> DataFrame:
 def approx_distinct_profile(df: DataFrame, rsd: float = 0.01, exact_below: int = 200) -> DataFrame:
     """Estimated distinct non-null count per column (HyperLogLog++).
 
-    Columns whose estimate is small are recounted exactly, which is cheap
-    because they have few distinct values.
+    The sketch runs over a long (column, value-as-text) form grouped by
+    column, one sketch per column.  Columns whose estimate is small are
+    recounted exactly, which is cheap because they have few distinct values.
     """
     cols = df.columns
-    est = df.agg(*[F.approx_count_distinct(col(c), rsd).alias(f"__a{i}") for i, c in enumerate(cols)]).first()
-    small = [c for i, c in enumerate(cols) if est[f"__a{i}"] <= exact_below]
+    long = df.select(
+        F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), col(c).cast("string").alias("v")) for c in cols])).alias("kv")
+    ).select("kv.*").where(F.col("v").isNotNull())
+    est = {r["column_name"]: r["n"] for r in long.groupBy("column_name").agg(F.approx_count_distinct("v", rsd).alias("n")).collect()}
+    small = [c for c in cols if est.get(c, 0) <= exact_below]
     exact = {}
     if small:
-        stacked = df.select(
-            F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), col(c).cast("string").alias("v")) for c in small])).alias("kv")
-        ).select("kv.*").where(F.col("v").isNotNull()).distinct()
-        exact = {r["column_name"]: r["n"] for r in stacked.groupBy("column_name").agg(F.count(F.lit(1)).alias("n")).collect()}
-    rows = [(c, int(exact.get(c, 0) if c in small else est[f"__a{i}"])) for i, c in enumerate(cols)]
+        few = long.where(F.col("column_name").isin(small)).distinct()
+        exact = {r["column_name"]: r["n"] for r in few.groupBy("column_name").agg(F.count(F.lit(1)).alias("n")).collect()}
+    rows = [(c, int(exact.get(c, 0) if c in small else est[c])) for c in cols]
     return df.sparkSession.createDataFrame(rows, "column_name string, approx_distinct long")
 
 

@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 from tidepool.functions.columns import col
 from tidepool.operators.ordering import with_position
 
-# Columns with at most this many distinct values use Spark's percentile aggregate.
-PERCENTILE_MAX_DISTINCT = 50_000
+# Columns (or groups) with at most this many non-null values use Spark's
+# percentile aggregate, whose buffer holds one counter per distinct value and
+# so never more entries than this; larger ones take the sort path.
+PERCENTILE_MAX_ROWS = 2_000_000
 
 
 def unpivot_values(df: DataFrame, cols: Sequence[str], group_cols: Sequence[str] = ()) -> DataFrame:
@@ -33,40 +35,56 @@ def unpivot_values(df: DataFrame, cols: Sequence[str], group_cols: Sequence[str]
     return stacked.select(*group_cols, "__kv.column_name", "__kv.value").where(F.col("value").isNotNull())
 
 
+def _empty(spark, group_cols):
+    schema = ", ".join([f"`{g}` string" for g in group_cols] + ["column_name string", "probability double", "value double"])
+    return spark.createDataFrame([], schema)
+
+
 def exact_quantiles(
     df: DataFrame,
     cols: Sequence[str],
     probs: Sequence[float],
     group_cols: Sequence[str] = (),
     *,
-    max_distinct: int = PERCENTILE_MAX_DISTINCT,
+    max_rows: int = PERCENTILE_MAX_ROWS,
 ) -> DataFrame:
     """Rows of (group..., column_name, probability, value), exact and interpolated."""
     probs = [float(p) for p in probs]
     group_cols = list(group_cols)
-    long = unpivot_values(df, cols, group_cols)
-    keys = [*group_cols, "column_name"]
-    sizes = long.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"), F.approx_count_distinct("value", 0.02).alias("nd")
-    )
-    sizes_rows = sizes.collect()  # one row per (group, column): bounded by the key count
-    low = [tuple(r[k] for k in keys) for r in sizes_rows if r["nd"] <= max_distinct]
-    high = [tuple(r[k] for k in keys) for r in sizes_rows if r["nd"] > max_distinct]
     spark = df.sparkSession
-    parts = []
-    if low:
-        sel = _key_filter(long, keys, low)
-        parts.append(
-            sel.groupBy(*keys)
-            .agg(F.percentile("value", F.array(*[F.lit(p) for p in probs])).alias("__q"))
-            .select(*keys, F.posexplode("__q").alias("__i", "value"))
-            .select(*keys, F.element_at(F.array(*[F.lit(p) for p in probs]), F.col("__i") + 1).alias("probability"), "value")
-        )
-    if high:
-        parts.append(_sorted_quantiles(_key_filter(long, keys, high), keys, probs))
+    parr = F.array(*[F.lit(p) for p in probs])
+    if not group_cols:
+        counts = df.agg(*[F.count(col(c)).alias(f"__n{i}") for i, c in enumerate(cols)]).first()
+        low = [c for i, c in enumerate(cols) if 0 < counts[f"__n{i}"] <= max_rows]
+        high = [c for i, c in enumerate(cols) if counts[f"__n{i}"] > max_rows]
+        parts = []
+        if low:
+            wide = df.agg(*[F.percentile(col(c).cast("double"), parr).alias(f"__q{i}") for i, c in enumerate(low)])
+            parts.append(
+                wide.select(F.explode(F.array(*[
+                    F.struct(F.lit(c).alias("column_name"), F.col(f"__q{i}").alias("q")) for i, c in enumerate(low)
+                ])).alias("kv"))
+                .select("kv.column_name", F.posexplode("kv.q").alias("__i", "value"))
+                .select("column_name", F.element_at(parr, F.col("__i") + 1).alias("probability"), "value")
+            )
+        if high:
+            parts.append(_sorted_quantiles(unpivot_values(df, high), ["column_name"], probs))
+    else:
+        long = unpivot_values(df, cols, group_cols)
+        keys = [*group_cols, "column_name"]
+        biggest = long.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0]
+        if biggest is None:
+            return _empty(spark, group_cols)
+        if biggest <= max_rows:
+            parts = [
+                long.groupBy(*keys).agg(F.percentile("value", parr).alias("__q"))
+                .select(*keys, F.posexplode("__q").alias("__i", "value"))
+                .select(*keys, F.element_at(parr, F.col("__i") + 1).alias("probability"), "value")
+            ]
+        else:
+            parts = [_sorted_quantiles(long, keys, probs)]
     if not parts:
-        schema = ", ".join([f"`{g}` string" for g in group_cols] + ["column_name string", "probability double", "value double"])
-        return spark.createDataFrame([], schema)
+        return _empty(spark, group_cols)
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
