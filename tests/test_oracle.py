@@ -4,7 +4,8 @@ import pytest
 
 from conftest import data_dir
 from helpers import duck_rows, rows_of
-from tidepool.plans import customers, flowers, properties
+from tidepool.plans import customers, flowers, properties, survey
+from tidepool.streaming.sales import upsert_latest_sales_job
 
 CASES = {
     "latest_sale_by_county": (properties.latest_sale_by_county_job, properties.LATEST_SALE_BY_COUNTY_SQL),
@@ -25,6 +26,15 @@ CASES = {
     "group_mean_ci": (customers.group_mean_ci_job, customers.GROUP_MEAN_CI_SQL),
     "scatter_density": (customers.scatter_density_job, customers.SCATTER_DENSITY_SQL),
     "group_aggregate": (flowers.group_aggregate_job, flowers.GROUP_AGGREGATE_SQL),
+    "nulls_by_column": (properties.nulls_by_column_job, properties.NULLS_BY_COLUMN_SQL),
+    "nulls_by_row": (properties.nulls_by_row_job, properties.NULLS_BY_ROW_SQL),
+    "describe": (properties.describe_job, properties.DESCRIBE_SQL),
+    "iqr_fences": (properties.iqr_fences_job, properties.IQR_FENCES_SQL),
+    "outlier_counts": (properties.outlier_counts_job, properties.OUTLIER_COUNTS_SQL),
+    "quantiles": (properties.logerror_quantiles_job, properties.QUANTILES_SQL),
+    "train_validate_test_split": (properties.split_properties_job, properties.SPLIT_PROPERTIES_SQL),
+    "upsert_latest_sales": (upsert_latest_sales_job, properties.LATEST_SALES_SQL),
+    "column_mode": (survey.column_mode_job, survey.COLUMN_MODE_SQL),
 }
 
 

@@ -543,3 +543,81 @@ def impute_iterative_job(spark: SparkSession, base_dir: str) -> DataFrame:
     feats = [c for c in numeric_columns(split) if c not in ("id", "sale_id", "logerror")]
     imputer = IterativeImputer.fit(split.where(F.col("split") == "train"), feats)
     return imputer.transform(split).select("id", "sale_id", "split", *feats)
+
+
+# ---------------------------------------------------------------- reference SQL for the profiles (DuckDB)
+
+_NUMERIC_PROPS = [n for n, t in PROPERTY_COLUMNS if t.typeName() in ("long", "double")]
+_DOUBLE_PROPS = [n for n, t in PROPERTY_COLUMNS if t.typeName() == "double"]
+
+
+def _union(parts: list[str]) -> str:
+    return "\nUNION ALL\n".join(parts)
+
+
+NULLS_BY_COLUMN_SQL = _union([
+    f"""SELECT '{c}' AS column_name, count(*) FILTER (WHERE "{c}" IS NULL) AS num_rows_missing,
+       count(*) FILTER (WHERE "{c}" IS NULL) / count(*) AS null_fraction,
+       100.0 * count(*) FILTER (WHERE "{c}" IS NULL) / count(*) AS null_percent FROM properties_2017"""
+    for c, _ in PROPERTY_COLUMNS
+])
+
+NULLS_BY_ROW_SQL = (
+    "SELECT id, CAST(" + " + ".join(f'("{c}" IS NULL)::INTEGER' for c, _ in PROPERTY_COLUMNS)
+    + " AS INTEGER) AS num_features_missing, 100.0 * ("
+    + " + ".join(f'("{c}" IS NULL)::INTEGER' for c, _ in PROPERTY_COLUMNS)
+    + f") / {len(PROPERTY_COLUMNS)} AS percent_features_missing FROM properties_2017"
+)
+
+DESCRIBE_SQL = _union([
+    f"""SELECT '{c}' AS column_name, count("{c}") AS count, avg("{c}") AS mean,
+       CASE WHEN count("{c}") >= 2 THEN stddev_samp("{c}") END AS std, min("{c}")::DOUBLE AS min,
+       quantile_cont("{c}"::DOUBLE, 0.25) AS p25, quantile_cont("{c}"::DOUBLE, 0.5) AS p50,
+       quantile_cont("{c}"::DOUBLE, 0.75) AS p75, max("{c}")::DOUBLE AS max,
+       (max("{c}") - min("{c}"))::DOUBLE AS range FROM properties_2017"""
+    for c in _NUMERIC_PROPS
+])
+
+IQR_FENCES_SQL = "WITH q AS (" + _union([
+    f"""SELECT '{c}' AS column_name, quantile_cont("{c}", 0.25) AS q1, quantile_cont("{c}", 0.75) AS q3 FROM properties_2017"""
+    for c in _DOUBLE_PROPS
+]) + ") SELECT column_name, q1, q3, q3 - q1 AS iqr, q1 - 1.5 * (q3 - q1) AS lower, q3 + 1.5 * (q3 - q1) AS upper FROM q"
+
+OUTLIER_COUNTS_SQL = "WITH f AS (" + IQR_FENCES_SQL + "), c AS (" + _union([
+    f"""SELECT '{c}' AS feature, (SELECT upper FROM f WHERE column_name = '{c}') AS upper_bound,
+       (SELECT count(*) FROM properties_2017 WHERE "{c}" > (SELECT upper FROM f WHERE column_name = '{c}')) AS outlier_count"""
+    for c in _DOUBLE_PROPS
+]) + """) SELECT feature, upper_bound, outlier_count,
+   CAST(row_number() OVER (ORDER BY outlier_count DESC, feature) AS INTEGER) AS rank FROM c WHERE outlier_count > 0"""
+
+QUANTILES_SQL = """
+WITH q AS (SELECT quantile_cont(logerror, [0, 0.01, 0.1, 0.25, 0.5, 0.75, 0.9, 0.99, 1.0]) AS v FROM predictions_2017)
+SELECT unnest([0, 0.01, 0.1, 0.25, 0.5, 0.75, 0.9, 0.99, 1.0]::DOUBLE[]) AS probability, unnest(v) AS value FROM q
+"""
+
+SPLIT_PROPERTIES_SQL = """
+WITH h AS (SELECT id, ('0x' || substr(md5('123:' || CAST(id AS VARCHAR)), 1, 15))::BIGINT AS hv FROM properties_2017),
+r AS (SELECT id, row_number() OVER (ORDER BY hv, id) - 1 AS rk, count(*) OVER () AS n FROM h),
+s AS (SELECT *, CAST(ceil(0.2 * n) AS BIGINT) AS n_test FROM r)
+SELECT id, CASE WHEN rk < n_test THEN 'test'
+                WHEN rk < n_test + CAST(ceil(0.3 * (n - n_test)) AS BIGINT) THEN 'validate'
+                ELSE 'train' END AS split
+FROM s
+"""
+
+LATEST_SALES_SQL = f"""
+WITH s AS (SELECT id, parcelid, logerror, recorded_at,
+             coalesce(try_strptime(transactiondate, '%Y-%m-%d'), try_strptime(transactiondate, '%Y/%m/%d'))::DATE AS d
+           FROM predictions_2017),
+mx AS (SELECT parcelid, max(d) AS d FROM s GROUP BY parcelid)
+SELECT DISTINCT s.parcelid, s.id AS sale_id, s.logerror, s.d AS transactiondate, s.recorded_at
+FROM s JOIN mx ON s.parcelid = mx.parcelid AND s.d = mx.d
+"""
+
+INGESTED_SALES_SQL = """
+SELECT DISTINCT id, parcelid, logerror,
+  coalesce(try_strptime(transactiondate, '%Y-%m-%d'), try_strptime(transactiondate, '%Y/%m/%d'))::DATE AS transactiondate,
+  recorded_at
+FROM predictions_2017
+WHERE coalesce(try_strptime(transactiondate, '%Y-%m-%d'), try_strptime(transactiondate, '%Y/%m/%d')) IS NOT NULL
+"""

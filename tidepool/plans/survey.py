@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidepool.operators import missing, outliers, profile
-from tidepool.sources.tables import read_table
+from tidepool.sources.tables import SURVEY_COLUMNS, read_table
 
 
 def survey(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -81,3 +81,14 @@ def clean_survey(df: DataFrame, seed: int = SURVEY_SPLIT_SEED) -> DataFrame:
 
 def clean_survey_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return clean_survey(survey(spark, base_dir))
+
+
+def _mode_sql(c: str) -> str:
+    return f"""SELECT '{c}' AS column_name,
+  (SELECT "{c}" FROM survey_responses WHERE "{c}" IS NOT NULL GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1) AS mode_value,
+  coalesce((SELECT count(*) FROM survey_responses WHERE "{c}" IS NOT NULL GROUP BY "{c}" ORDER BY count(*) DESC LIMIT 1), 0) AS mode_count"""
+
+
+COLUMN_MODE_SQL = "\nUNION ALL\n".join(_mode_sql(n) for n, t in SURVEY_COLUMNS if t.typeName() == "string")
+
+SURVEY_AS_STORED_SQL = "SELECT * FROM survey_responses"
