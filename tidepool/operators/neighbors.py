@@ -6,7 +6,7 @@ Spark applies before the shuffle), so a coordinate shared by a third of all
 rows costs no more than any other.  Queries join the donor coordinates in
 their 3^d neighbouring grid cells (an equi-join on the cell key); a query is
 finished once its k-th best candidate lies within the searched radius, and
-the rest retry with twice the radius.  Candidates outside the cell block are
+the rest retry with a four times larger radius.  Candidates outside the cell block are
 provably farther than the radius, so the result is exact.
 
 A query may search several subspaces (null patterns), each with its own
@@ -26,6 +26,7 @@ from tidepool.functions.columns import col
 from tidepool.session import cut_lineage
 
 MAX_ROUNDS = 64
+GROWTH = 4.0  # radius factor between rounds
 
 
 def coords(cols: Sequence[str]) -> Column:
@@ -42,32 +43,38 @@ def donor_table(donors: DataFrame, sub: int, dims: Sequence[str], key: str, payl
     ).select(F.lit(sub).alias("sub"), "xs", "cands")
 
 
-def _offsets(d: int) -> Column:
-    return F.array(*[F.array(*[F.lit(v) for v in combo]) for combo in itertools.product((-1, 0, 1), repeat=d)])
+def _offsets(d: int, width: int) -> Column:
+    """All {-1, 0, 1}^d cell offsets, padded with zeros to ``width``."""
+    return F.array(*[
+        F.array(*[F.lit(v) for v in combo], *[F.lit(0)] * (width - d))
+        for combo in itertools.product((-1, 0, 1), repeat=d)
+    ])
 
 
-def _cell(xs: Column, size: Column) -> Column:
-    return F.transform(xs, lambda x: F.floor(x / size))
+def _cell(xs: Column, size: Column, width: int) -> Column:
+    """Grid cell of a coordinate array, padded with zeros to ``width`` (code-generated, no lambdas)."""
+    return F.array(*[F.coalesce(F.floor(F.get(xs, i) / size), F.lit(0)) for i in range(width)])
 
 
-def _distance(a: Column, b: Column, scale: Column) -> Column:
-    sq = F.aggregate(F.zip_with(a, b, lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda acc, v: acc + v)
+def _distance(a: Column, b: Column, scale: Column, width: int) -> Column:
+    sq = sum((F.coalesce((F.get(a, i) - F.get(b, i)) * (F.get(a, i) - F.get(b, i)), F.lit(0.0)) for i in range(width)), F.lit(0.0))
     return scale * F.sqrt(sq)
 
 
 def exact_knn(queries: DataFrame, donors: DataFrame, k: int, r0: float, max_radius: float) -> DataFrame:
     """Top ``k`` candidates per query by (scaled distance, donor key).
 
-    queries: (qkey, sub, xs, scale); donors: (sub, xs, cands).  Returns
+    queries: (qkey long, sub, xs, scale); donors: (sub, xs, cands).  Returns
     (qkey, rank, id, payload, dist).  ``max_radius`` bounds every scaled
     distance in the data, so the search always ends.
     """
     dims = sorted(r["d"] for r in donors.select(F.size("xs").alias("d")).distinct().collect())
+    if not dims:
+        return queries.sparkSession.createDataFrame([], "qkey long, rank int, id long, payload double, dist double")
+    width = max(dims)
     offsets = None
     for d in dims:
-        offsets = F.when(F.size("xs") == d, _offsets(d)) if offsets is None else offsets.when(F.size("xs") == d, _offsets(d))
-    if offsets is None:
-        return queries.sparkSession.createDataFrame([], "qkey string, rank int, id long, payload double, dist double")
+        offsets = F.when(F.size("xs") == d, _offsets(d, width)) if offsets is None else offsets.when(F.size("xs") == d, _offsets(d, width))
     donors = donors.persist()
     pending = queries
     found = []
@@ -75,18 +82,18 @@ def exact_knn(queries: DataFrame, donors: DataFrame, k: int, r0: float, max_radi
     for _ in range(MAX_ROUNDS):
         last = radius >= max_radius
         size = F.lit(radius) / F.col("scale")
-        q = pending.select("qkey", "sub", "xs", "scale", _cell(F.col("xs"), size).alias("__base"))
+        q = pending.select("qkey", "sub", "xs", "scale", _cell(F.col("xs"), size, width).alias("__base"))
         q = q.select("*", F.explode(offsets).alias("__off")).select(
             "qkey", "sub", F.col("xs").alias("qx"), "scale",
-            F.zip_with("__base", "__off", lambda a, b: a + b).alias("cell"),
+            F.array(*[F.get(F.col("__base"), i) + F.get(F.col("__off"), i) for i in range(width)]).alias("cell"),
         )
         scales = pending.select("sub", "scale").distinct()
         # one row per subspace: bounded by the number of null patterns
         d = donors.join(F.broadcast(scales), "sub").select(
-            "sub", "xs", "cands", _cell(F.col("xs"), F.lit(radius) / F.col("scale")).alias("cell")
+            "sub", "xs", "cands", _cell(F.col("xs"), F.lit(radius) / F.col("scale"), width).alias("cell")
         )
         cand = q.join(d, ["sub", "cell"]).select(
-            "qkey", _distance(F.col("qx"), F.col("xs"), F.col("scale")).alias("dist"), F.explode("cands").alias("c")
+            "qkey", _distance(F.col("qx"), F.col("xs"), F.col("scale"), width).alias("dist"), F.explode("cands").alias("c")
         ).select("qkey", "dist", F.col("c.id").alias("id"), F.col("c.payload").alias("payload"))
         w = Window.partitionBy("qkey").orderBy("dist", "id")
         top = cand.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
@@ -100,7 +107,7 @@ def exact_knn(queries: DataFrame, donors: DataFrame, k: int, r0: float, max_radi
         pending = cut_lineage(pending.join(ok, "qkey", "left_anti"))
         if pending.isEmpty():
             break
-        radius *= 2
+        radius *= GROWTH
     donors.unpersist()
     out = found[0]
     for f in found[1:]:
@@ -120,7 +127,7 @@ def bounding_radius(df: DataFrame, dims: Sequence[str], scale: float = 1.0) -> f
     return scale * math.sqrt(sq) + 1.0
 
 
-def nearest_neighbors(df: DataFrame, key: str, dims: Sequence[str], k: int = 2, r0: float = 2.0) -> DataFrame:
+def nearest_neighbors(df: DataFrame, key: str, dims: Sequence[str], k: int = 2, r0: float = 4.0) -> DataFrame:
     """Each point's ``k`` nearest points, itself first at rank 1, then by distance and key.
 
     Rows with a null coordinate are left out.  Returns (key, rank, neighbor_id, distance).
@@ -129,12 +136,14 @@ def nearest_neighbors(df: DataFrame, key: str, dims: Sequence[str], k: int = 2,
     for c in dims:
         cond = cond & col(c).isNotNull()
     pts = df.where(cond).select(col(key).cast("long").alias("__id"), coords(dims).alias("xs"))
-    donors = donor_table(df.where(cond), 0, dims, key, F.lit(0.0), k)
-    queries = donors.select(F.col("xs").alias("qkey"), "sub", "xs", F.lit(1.0).alias("scale"))
+    donors = donor_table(df.where(cond), 0, dims, key, F.lit(0.0), k).persist()
+    # the smallest key at a coordinate identifies that coordinate's query
+    queries = donors.select(F.col("cands")[0]["id"].alias("qkey"), "sub", "xs", F.lit(1.0).alias("scale"))
     top = exact_knn(queries, donors, k, r0, bounding_radius(df.where(cond), dims))
-    lists = top.groupBy("qkey").agg(F.sort_array(F.collect_list(F.struct("rank", "id", "dist"))).alias("cands"))
-    joined = pts.join(lists, pts["xs"] == lists["qkey"])
-    others = F.slice(F.filter("cands", lambda c: c["id"] != F.col("__id")), 1, k - 1)
+    lists = top.groupBy("qkey").agg(F.sort_array(F.collect_list(F.struct("rank", "id", "dist"))).alias("nbrs"))
+    by_coord = queries.select("qkey", "xs").join(lists, "qkey")
+    joined = pts.join(by_coord, "xs")
+    others = F.slice(F.filter("nbrs", lambda c: c["id"] != F.col("__id")), 1, k - 1)
     out = joined.select(
         "__id",
         F.concat(F.array(F.struct(F.lit(0).alias("rank"), F.col("__id").alias("id"), F.lit(0.0).alias("dist"))), others).alias("nb"),
@@ -181,10 +190,9 @@ def knn_impute(df: DataFrame, key: str, target: str, features: Sequence[str], k:
                     scale = math.sqrt(d_total / len(S))
                     donor_parts.append(donor_table(donors.where(d_cond), sub_id, S, key, col(target), k))
                     query_parts.append(
-                        needy.where(t_cond).select(
-                            F.struct(F.lit(pattern).alias("p"), coords(T).alias("x")).alias("qkey"),
-                            F.lit(sub_id).alias("sub"), coords(S).alias("xs"), F.lit(scale).alias("scale"),
-                        ).distinct()
+                        needy.where(t_cond).groupBy(coords(T).alias("__x")).agg(F.min(col(key)).cast("long").alias("qkey"))
+                        .select("qkey", F.lit(sub_id).alias("sub"),
+                                F.array(*[F.col("__x")[T.index(f)] for f in S]).alias("xs"), F.lit(scale).alias("scale"))
                     )
                     subs.append((sub_id, T, S))
                     sub_id += 1
@@ -200,10 +208,10 @@ def knn_impute(df: DataFrame, key: str, target: str, features: Sequence[str], k:
     top = exact_knn(q_all, d_all, k, r0, max_r)
     fills = top.groupBy("qkey").agg(F.avg("payload").alias("__fill"))
     pattern_expr = F.concat(*[F.when(col(f).isNotNull(), F.lit("1")).otherwise(F.lit("0")) for f in feats])
-    keyed = df.withColumn("__qkey", F.when(
-        col(target).isNull(),
-        F.struct(pattern_expr.alias("p"), F.filter(coords(feats), lambda x: x.isNotNull()).alias("x")),
-    ))
-    out = keyed.join(fills, keyed["__qkey"] == fills["qkey"], "left")
+    present = F.filter(coords(feats), lambda x: x.isNotNull())
+    # each row with a missing target finds its query: the smallest key with the same pattern and values
+    qid = needy.groupBy(pattern_expr.alias("__p"), present.alias("__x")).agg(F.min(col(key)).cast("long").alias("qkey"))
+    keyed = df.withColumns({"__p": F.when(col(target).isNull(), pattern_expr), "__x": F.when(col(target).isNull(), present)})
+    out = keyed.join(qid, ["__p", "__x"], "left").join(fills, "qkey", "left")
     filled = F.coalesce(col(target).cast("double"), F.col("__fill"), F.lit(mean_all))
     return out.select(*[filled.alias(c) if c == target else col(c) for c in df.columns])
