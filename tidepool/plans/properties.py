@@ -215,7 +215,9 @@ def sale_months(sales: DataFrame) -> DataFrame:
         .select(F.trunc("transactiondate", "month").alias("m"))
         .distinct()
     )
-    return relational.top_k(months, [F.col("m")], 1 << 30, "position").select(
+    from tidepool.operators.ordering import with_position
+
+    return with_position(months, [F.col("m")], "position").select(
         F.col("position").cast("int").alias("position"), month_year(F.col("m")).alias("month")
     )
 
