@@ -26,6 +26,9 @@ from tidepool.functions.columns import col
 DEFAULT_SEEDS = tuple(range(10))
 MAX_POLISH_STEPS = 100
 RESTART_THREADS = 8
+# Restarts stop early; only the best one is then polished to an exact fixed point.
+RESTART_TOL = 1e-4
+RESTART_MAX_ITER = 40
 
 
 @dataclass(frozen=True)
@@ -63,7 +66,7 @@ def weighted_points(df: DataFrame, features: Sequence[str]) -> DataFrame:
 
 def _mllib_fit(pts: DataFrame, features, k: int, seed: int, max_iter: int):
     vec = VectorAssembler(inputCols=list(features), outputCol="__features").transform(pts)
-    km = KMeans(k=k, seed=seed, maxIter=max_iter, tol=1e-9, featuresCol="__features", weightCol="__w")
+    km = KMeans(k=k, seed=seed, maxIter=max_iter, tol=RESTART_TOL, featuresCol="__features", weightCol="__w")
     model = km.fit(vec)
     return model.summary.trainingCost, [tuple(float(x) for x in c) for c in model.clusterCenters()]
 
@@ -101,7 +104,7 @@ def polish(pts: DataFrame, features: Sequence[str], centres) -> KMeansModel:
 
 
 def fit_kmeans_many(df: DataFrame, features: Sequence[str], ks: Sequence[int], seeds: Sequence[int] = DEFAULT_SEEDS,
-                    max_iter: int = 100) -> dict[int, KMeansModel]:
+                    max_iter: int = RESTART_MAX_ITER) -> dict[int, KMeansModel]:
     """Best polished k-means model for each k, over ``seeds`` restarts each."""
     pts = weighted_points(df, features).persist()
     try:
