@@ -35,6 +35,12 @@ CASES = {
     "train_validate_test_split": (properties.split_properties_job, properties.SPLIT_PROPERTIES_SQL),
     "upsert_latest_sales": (upsert_latest_sales_job, properties.LATEST_SALES_SQL),
     "column_mode": (survey.column_mode_job, survey.COLUMN_MODE_SQL),
+    "acquire_latest_enriched": (properties.acquire_latest_enriched_table, properties.ACQUIRE_LATEST_ENRICHED_SQL),
+    "drop_nulls": (properties.drop_nulls_table_job, properties.DROP_NULLS_SQL),
+    "data_prep": (properties.data_prep_job, properties.DATA_PREP_SQL),
+    "null_mask": (properties.null_mask_job, properties.NULL_MASK_SQL),
+    "handle_missing_values": (survey.handle_missing_values_job, survey.HANDLE_MISSING_VALUES_SQL),
+    "box_stats": (customers.box_stats_job, customers.BOX_STATS_SQL),
 }
 
 

@@ -255,3 +255,17 @@ def impute_knn_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
     df = customers(spark, base_dir).select("customer_id", "age", "annual_income", "spending_score")
     return knn_impute(df, "customer_id", "age", ["annual_income", "spending_score"], k=3)
+
+BOX_STATS_SQL = """
+WITH b AS (SELECT CASE WHEN age > 0 AND age <= 40 THEN '(0, 40]' WHEN age > 40 AND age <= 80 THEN '(40, 80]' END AS age_bin,
+                  spending_score::DOUBLE AS v FROM mall_customers),
+d AS (SELECT * FROM b WHERE age_bin IS NOT NULL AND v IS NOT NULL),
+q AS (SELECT age_bin, count(*) AS n, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS median,
+             quantile_cont(v, 0.75) AS q3 FROM d GROUP BY age_bin),
+w AS (SELECT q.age_bin, q.n, q.q1, q.median, q.q3,
+             min(v) FILTER (WHERE v >= q1 - 1.5 * (q3 - q1)) AS whisker_low,
+             max(v) FILTER (WHERE v <= q3 + 1.5 * (q3 - q1)) AS whisker_high
+      FROM q JOIN d ON q.age_bin = d.age_bin GROUP BY ALL)
+SELECT w.*, (SELECT count(*) FROM d WHERE d.age_bin = w.age_bin AND (v < whisker_low OR v > whisker_high)) AS flier_count
+FROM w
+"""

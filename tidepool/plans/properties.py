@@ -623,3 +623,60 @@ SELECT DISTINCT id, parcelid, logerror,
 FROM predictions_2017
 WHERE coalesce(try_strptime(transactiondate, '%Y-%m-%d'), try_strptime(transactiondate, '%Y/%m/%d')) IS NOT NULL
 """
+
+_LOOKUP_JOINS = "\n".join(
+    f"LEFT JOIN {name} ON p.{key} = {name}.{key}" for name, (key, _) in LOOKUPS.items()
+)
+
+ACQUIRE_LATEST_ENRICHED_SQL = f"""
+WITH s AS ({SALES_TYPED_SQL}),
+mx AS (SELECT parcelid, max(transactiondate) AS d FROM s GROUP BY parcelid),
+latest AS (SELECT DISTINCT s.* FROM s JOIN mx ON s.parcelid = mx.parcelid AND s.transactiondate = mx.d)
+SELECT p.*, l.logerror, l.transactiondate, l.id AS sale_id,
+       {", ".join(f"{name}.{desc}" for name, (_, desc) in LOOKUPS.items())}
+FROM properties_2017 p
+JOIN latest l ON p.parcelid = l.parcelid
+{_LOOKUP_JOINS}
+WHERE propertylandusetype.propertylandusedesc = 'Single Family Residential'
+  AND l.transactiondate <= DATE '2017-12-31'
+  AND p.latitude IS NOT NULL AND p.longitude IS NOT NULL
+"""
+
+
+def _non_null_sum(cols) -> str:
+    return " + ".join(f'("{c}" IS NOT NULL)::INTEGER' for c in cols)
+
+
+# Columns that survive the 0.8 / 0.8 thresholds on the project's tables, besides sale_id.
+DROP_NULLS_COLUMNS = [
+    "id", "parcelid", "bathroomcnt", "bedroomcnt", "calculatedbathnbr", "calculatedfinishedsquarefeet",
+    "finishedsquarefeet12", "fips", "fullbathcnt", "latitude", "longitude", "lotsizesquarefeet",
+    "propertycountylandusecode", "propertylandusetypeid", "rawcensustractandblock", "regionidcity",
+    "regionidcounty", "regionidzip", "roomcnt", "yearbuilt", "structuretaxvaluedollarcnt", "taxvaluedollarcnt",
+    "assessmentyear", "landtaxvaluedollarcnt", "taxamount", "censustractandblock", "logerror", "transactiondate",
+    "propertylandusedesc",
+]
+
+DROP_NULLS_SQL = f"""
+WITH a AS ({ACQUIRE_LATEST_ENRICHED_SQL})
+SELECT sale_id, {", ".join(DROP_NULLS_COLUMNS)} FROM a
+WHERE {_non_null_sum(DROP_NULLS_COLUMNS)} >= {int(0.8 * len(DROP_NULLS_COLUMNS))}
+"""
+
+# Columns of the sales-before-2018 table kept at a 0.5 column share on the project's tables.
+DATA_PREP_COLUMNS = [
+    "parcelid", "bathroomcnt", "bedroomcnt", "buildingqualitytypeid", "calculatedbathnbr",
+    "calculatedfinishedsquarefeet", "finishedsquarefeet12", "fips", "fullbathcnt", "heatingorsystemtypeid",
+    "latitude", "longitude", "lotsizesquarefeet", "propertycountylandusecode", "propertylandusetypeid",
+    "propertyzoningdesc", "rawcensustractandblock", "regionidcity", "regionidcounty", "regionidzip", "roomcnt",
+    "unitcnt", "yearbuilt", "structuretaxvaluedollarcnt", "taxvaluedollarcnt", "assessmentyear",
+    "landtaxvaluedollarcnt", "taxamount", "censustractandblock", "logerror", "transactiondate", "sale_id",
+]
+
+DATA_PREP_SQL = f"""
+WITH t AS ({ACQUIRE_TRANSACTIONS_SQL})
+SELECT {", ".join(DATA_PREP_COLUMNS)} FROM t
+WHERE {_non_null_sum(DATA_PREP_COLUMNS)} >= {round(0.75 * len(DATA_PREP_COLUMNS))}
+"""
+
+NULL_MASK_SQL = "SELECT id, " + ", ".join(f'"{c}" IS NULL AS "{c}"' for c, _ in PROPERTY_COLUMNS if c != "id") + " FROM properties_2017"

@@ -92,3 +92,12 @@ def _mode_sql(c: str) -> str:
 COLUMN_MODE_SQL = "\nUNION ALL\n".join(_mode_sql(n) for n, t in SURVEY_COLUMNS if t.typeName() == "string")
 
 SURVEY_AS_STORED_SQL = "SELECT * FROM survey_responses"
+
+# Survey columns kept at a 0.5 column share on the project's tables.
+HANDLE_MISSING_COLUMNS = [n for n, _ in SURVEY_COLUMNS if n not in ("NEWOvertime", "PurchaseWhat")]
+
+HANDLE_MISSING_VALUES_SQL = (
+    f"SELECT {', '.join(HANDLE_MISSING_COLUMNS)} FROM survey_responses WHERE "
+    + " + ".join(f'("{c}" IS NOT NULL)::INTEGER' for c in HANDLE_MISSING_COLUMNS)
+    + f" >= {round(0.75 * len(HANDLE_MISSING_COLUMNS))}"
+)
