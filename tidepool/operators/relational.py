@@ -99,10 +99,21 @@ def latest_per_key(df: DataFrame, key: str, date_col: str) -> DataFrame:
 def lookup_enrich(
     df: DataFrame, lookups: Sequence[tuple[DataFrame, str]], *, max_rows: int = BROADCAST_MAX_ROWS
 ) -> DataFrame:
-    """Left-join each (lookup, key) pair; unmatched rows keep a null description."""
+    """Left-join each (lookup, key) pair; unmatched rows keep a null description.
+
+    All lookups are sized in one job; each is broadcast only when it holds at
+    most ``max_rows`` rows and joins by shuffle otherwise.
+    """
+    if not lookups:
+        return df
+    sized = None
+    for i, (lookup, _) in enumerate(lookups):
+        part = lookup.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n")).select(F.lit(i).alias("i"), "n")
+        sized = part if sized is None else sized.unionByName(part)
+    rows = {r["i"]: r["n"] for r in sized.collect()}
     out = df
-    for lookup, key in lookups:
-        out = out.join(broadcast_if_small(lookup, max_rows), key, "left")
+    for i, (lookup, key) in enumerate(lookups):
+        out = out.join(F.broadcast(lookup) if rows[i] <= max_rows else lookup, key, "left")
     return out
 
 
