@@ -12,6 +12,7 @@ sorted centre so labels do not depend on the seed.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -26,6 +27,8 @@ from tidepool.functions.columns import col
 DEFAULT_SEEDS = tuple(range(10))
 MAX_POLISH_STEPS = 100
 RESTART_THREADS = 8
+POINTS_PER_PARTITION = 250_000
+INIT_STEPS = 5  # k-means|| oversampling rounds
 # Restarts stop early; only the best one is then polished to an exact fixed point.
 RESTART_TOL = 1e-4
 RESTART_MAX_ITER = 40
@@ -66,7 +69,7 @@ def weighted_points(df: DataFrame, features: Sequence[str]) -> DataFrame:
 
 def _mllib_fit(pts: DataFrame, features, k: int, seed: int, max_iter: int):
     vec = VectorAssembler(inputCols=list(features), outputCol="__features").transform(pts)
-    km = KMeans(k=k, seed=seed, maxIter=max_iter, tol=RESTART_TOL, featuresCol="__features", weightCol="__w")
+    km = KMeans(k=k, seed=seed, maxIter=max_iter, tol=RESTART_TOL, initSteps=INIT_STEPS, featuresCol="__features", weightCol="__w")
     model = km.fit(vec)
     return model.summary.trainingCost, [tuple(float(x) for x in c) for c in model.clusterCenters()]
 
@@ -106,7 +109,12 @@ def polish(pts: DataFrame, features: Sequence[str], centres) -> KMeansModel:
 def fit_kmeans_many(df: DataFrame, features: Sequence[str], ks: Sequence[int], seeds: Sequence[int] = DEFAULT_SEEDS,
                     max_iter: int = RESTART_MAX_ITER) -> dict[int, KMeansModel]:
     """Best polished k-means model for each k, over ``seeds`` restarts each."""
-    pts = weighted_points(df, features).persist()
+    raw = weighted_points(df, features).persist()
+    # size partitions to the number of distinct points: many tiny tasks per Lloyd step cost more than the work
+    n = raw.count()
+    pts = raw.coalesce(max(1, math.ceil(n / POINTS_PER_PARTITION))).persist()
+    pts.count()
+    raw.unpersist()
     try:
         jobs = [(k, s) for k in ks for s in seeds]
         with ThreadPoolExecutor(max_workers=RESTART_THREADS) as pool:
