@@ -41,6 +41,8 @@ CASES = {
     "null_mask": (properties.null_mask_job, properties.NULL_MASK_SQL),
     "handle_missing_values": (survey.handle_missing_values_job, survey.HANDLE_MISSING_VALUES_SQL),
     "box_stats": (customers.box_stats_job, customers.BOX_STATS_SQL),
+    "cap_outliers": (properties.cap_outliers_job, properties.CAP_OUTLIERS_SQL),
+    "coerce_numeric_text": (survey.coerce_years_job, survey.COERCE_YEARS_SQL),
 }
 
 

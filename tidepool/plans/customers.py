@@ -269,3 +269,11 @@ w AS (SELECT q.age_bin, q.n, q.q1, q.median, q.q3,
 SELECT w.*, (SELECT count(*) FROM d WHERE d.age_bin = w.age_bin AND (v < whisker_low OR v > whisker_high)) AS flier_count
 FROM w
 """
+
+
+def name_and_encode_clusters_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Shopper segments with the scaled features dropped and the segment name expanded to dummies."""
+    from tidepool.operators.encode import one_hot
+
+    seg = segment_customers_job(spark, base_dir).select("customer_id", "cluster_name")
+    return one_hot(seg, "cluster_name", prefix="segment").drop("cluster_name")

@@ -680,3 +680,18 @@ WHERE {_non_null_sum(DATA_PREP_COLUMNS)} >= {round(0.75 * len(DATA_PREP_COLUMNS)
 """
 
 NULL_MASK_SQL = "SELECT id, " + ", ".join(f'"{c}" IS NULL AS "{c}"' for c, _ in PROPERTY_COLUMNS if c != "id") + " FROM properties_2017"
+
+
+def cap_outliers_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every double property column clipped at its own upper Tukey fence, renamed ``<col>-capped``."""
+    from tidepool.operators.outliers import cap_outliers, fit_fences
+
+    p = _props(spark, base_dir)
+    cols = _double_cols(p)
+    return cap_outliers(p.select("id", *[col(c) for c in cols]), fit_fences(p, cols))
+
+CAP_OUTLIERS_SQL = "WITH f AS (" + IQR_FENCES_SQL + ") SELECT id, " + ", ".join(
+    f"""CASE WHEN "{c}" > (SELECT upper FROM f WHERE column_name = '{c}')
+         THEN (SELECT upper FROM f WHERE column_name = '{c}') ELSE "{c}" END AS "{c}-capped\""""
+    for c in _DOUBLE_PROPS
+) + " FROM properties_2017"

@@ -101,3 +101,16 @@ HANDLE_MISSING_VALUES_SQL = (
     + " + ".join(f'("{c}" IS NOT NULL)::INTEGER' for c in HANDLE_MISSING_COLUMNS)
     + f" >= {round(0.75 * len(HANDLE_MISSING_COLUMNS))}"
 )
+
+
+def coerce_years_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The survey's three year columns as whole numbers (phrases replaced), one row per stored row."""
+    return coerce_numeric_text(survey(spark, base_dir).select("Respondent", *YEAR_COLUMNS), YEAR_COLUMNS)
+
+
+def _year_sql(c: str) -> str:
+    cases = " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in YEAR_PHRASES.items())
+    return f'CAST(CASE "{c}" {cases} ELSE "{c}" END AS BIGINT) AS "{c}"'
+
+
+COERCE_YEARS_SQL = "SELECT Respondent, " + ", ".join(_year_sql(c) for c in YEAR_COLUMNS) + " FROM survey_responses"
