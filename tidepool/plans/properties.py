@@ -488,8 +488,10 @@ def csv_export_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the cleaned sales table as a headered CSV folder and read it back typed."""
     from tidepool.sources.csv import read_csv, write_csv
 
+    from tidepool.sources.stored import new_attempt
+
     clean = clean_dataset_job(spark, base_dir)
-    path = default_store_path(spark, "csv_export", base_dir)
+    path = new_attempt(default_store_path(spark, "csv_export", base_dir))
     write_csv(clean, path)
     return read_csv(spark, path, clean.schema)
 

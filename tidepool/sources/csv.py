@@ -19,7 +19,11 @@ _OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": "", "emp
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as headered CSV files in ``path``, replacing the folder's content."""
+    """Write ``df`` as headered CSV files in ``path``, replacing the folder's content.
+
+    Replacing is what a caller asks for by naming the folder again; the jobs
+    in this library always write to a fresh folder.
+    """
     df.write.mode("overwrite").options(**_OPTIONS).option("quoteAll", "false").csv(path)
 
 

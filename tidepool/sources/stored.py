@@ -1,13 +1,19 @@
 """Stored tables: read a finished Parquet table, or build and store it.
 
-A table counts as stored only when its ``_SUCCESS`` marker exists, so a build
-that died half-way is rebuilt rather than read.  A refresh replaces the
-folder whole.
+Nothing is ever deleted.  Every build writes a fresh attempt folder named
+``attempt=<time>-<id>`` below the table folder; an attempt counts only when
+its ``_SUCCESS`` marker exists, and readers take the newest complete one.  A
+build that died half-way is therefore ignored, and a refresh replaces the
+table as read without touching earlier files (their retention is up to the
+operator of the shared folder).
 """
 
 from __future__ import annotations
 
 import hashlib
+import re
+import time
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,21 +36,43 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, path.rstrip("/") + "/_SUCCESS")
 
 
+def subfolders(spark: SparkSession, path: str, pattern: str) -> list[tuple[str, re.Match]]:
+    """(full path, match) for each direct subfolder whose name matches ``pattern``."""
+    if not path_exists(spark, path):
+        return []
+    fs, hpath = _fs(spark, path)
+    out = []
+    for st in fs.listStatus(hpath):
+        if st.isDirectory():
+            m = re.fullmatch(pattern, st.getPath().getName())
+            if m:
+                out.append((f"{path.rstrip('/')}/{st.getPath().getName()}", m))
+    return sorted(out, key=lambda t: t[0])
+
+
+def new_attempt(path: str) -> str:
+    """A fresh attempt folder below ``path``; names sort by creation time."""
+    return f"{path.rstrip('/')}/attempt={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def newest_complete_attempt(spark: SparkSession, path: str) -> str | None:
+    done = [p for p, _ in subfolders(spark, path, r"attempt=.+") if is_complete(spark, p)]
+    return done[-1] if done else None
+
+
 def stored_table(
     spark: SparkSession,
     path: str,
     build: Callable[[], DataFrame],
     *,
     refresh: bool = False,
-    partition_by: list[str] | None = None,
 ) -> DataFrame:
-    """Return the table at ``path``, building and writing it first when needed."""
-    if refresh or not is_complete(spark, path):
-        writer = build().write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
-    return spark.read.parquet(path)
+    """Return the newest complete build at ``path``, building a new one when asked or missing."""
+    current = None if refresh else newest_complete_attempt(spark, path)
+    if current is None:
+        current = new_attempt(path)
+        build().write.mode("errorifexists").parquet(current)
+    return spark.read.parquet(current)
 
 
 def default_store_path(spark: SparkSession, job: str, source_dir: str) -> str:

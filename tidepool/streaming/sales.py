@@ -1,13 +1,16 @@
 """Incremental sales jobs: validated ingest and each parcel's latest sales.
 
-Both are exactly-once under restarts without relying on in-memory state:
+Both are exactly-once under restarts without relying on in-memory state,
+and neither deletes anything:
 
-* Ingest writes each micro-batch to its own ``batch_id=<n>`` folder with
-  overwrite, and removes copies only against batches before ``n``.  A batch
-  replayed after a crash therefore rewrites the same rows.
+* Ingest writes each micro-batch to a fresh attempt folder below
+  ``batch_id=<n>`` and removes copies only against batches before ``n``.
+  Readers take one complete attempt per batch, so a batch replayed after a
+  crash contributes its rows once.
 * The latest-sales table is versioned: merging batch ``n`` reads version
-  ``n - 1`` and writes version ``n`` whole.  Rerunning a batch rebuilds the
-  same version; a version without its ``_SUCCESS`` marker is ignored.
+  ``n - 1`` and writes version ``n`` whole, again as a fresh attempt.
+  Rerunning a batch rebuilds the same content; an attempt without its
+  ``_SUCCESS`` marker is ignored.
 
 The merge keeps, per parcel, every sale on the greatest non-null date seen so
 far (ties kept, copies once), so the result does not depend on how the feed
@@ -24,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidepool.functions.dates import parse_date
-from tidepool.sources.stored import is_complete, path_exists
+from tidepool.sources.stored import new_attempt, newest_complete_attempt, subfolders
 from tidepool.sources.tables import SCHEMAS
 
 LATEST_COLUMNS = ["parcelid", "sale_id", "logerror", "transactiondate", "recorded_at"]
@@ -55,16 +58,28 @@ def validate_sales(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, bad
 
 
+def batch_paths(spark: SparkSession, path: str, before: int | None = None) -> list[str]:
+    """One complete attempt per ``batch_id=<n>`` folder (batches below ``before`` when given)."""
+    out = []
+    for folder, m in subfolders(spark, path, r"batch_id=(\d+)"):
+        if before is not None and int(m.group(1)) >= before:
+            continue
+        attempt = newest_complete_attempt(spark, folder)
+        if attempt is not None:
+            out.append(attempt)
+    return out
+
+
 def ingest_batch(batch: DataFrame, batch_id: int, sales_path: str, quarantine_path: str) -> None:
     """Append one batch's valid sales once per id and quarantine the rest (idempotent per batch id)."""
     spark = batch.sparkSession
     good, bad = validate_sales(batch)
-    bad.write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}")
+    bad.write.parquet(new_attempt(f"{quarantine_path}/batch_id={batch_id}"))
     fresh = good.dropDuplicates(["id"])
-    if path_exists(spark, sales_path):
-        earlier = spark.read.parquet(sales_path).where(F.col("batch_id") < batch_id).select("id")
-        fresh = fresh.join(earlier, "id", "left_anti")
-    fresh.write.mode("overwrite").parquet(f"{sales_path}/batch_id={batch_id}")
+    earlier = batch_paths(spark, sales_path, before=batch_id)
+    if earlier:
+        fresh = fresh.join(spark.read.parquet(*earlier).select("id"), "id", "left_anti")
+    fresh.write.parquet(new_attempt(f"{sales_path}/batch_id={batch_id}"))
 
 
 def start_sales_ingest(stream: DataFrame, sales_path: str, quarantine_path: str, checkpoint: str,
@@ -78,7 +93,15 @@ def start_sales_ingest(stream: DataFrame, sales_path: str, quarantine_path: str,
 
 
 def read_ingested(spark: SparkSession, sales_path: str) -> DataFrame:
-    return spark.read.parquet(sales_path).select("id", "parcelid", "logerror", "transactiondate", "recorded_at")
+    paths = batch_paths(spark, sales_path)
+    if not paths:
+        return spark.createDataFrame([], "id long, parcelid long, logerror double, transactiondate date, recorded_at timestamp_ntz")
+    return spark.read.parquet(*paths).select("id", "parcelid", "logerror", "transactiondate", "recorded_at")
+
+
+def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame | None:
+    paths = batch_paths(spark, quarantine_path)
+    return spark.read.parquet(*paths) if paths else None
 
 
 # ---------------------------------------------------------------- latest sales per parcel
@@ -94,33 +117,29 @@ def merge_latest(current: DataFrame | None, batch: DataFrame) -> DataFrame:
     return both.join(latest, ["parcelid", "transactiondate"]).dropDuplicates(["sale_id"]).select(*LATEST_COLUMNS)
 
 
-def _versions(spark: SparkSession, table_path: str) -> list[int]:
-    if not path_exists(spark, table_path):
-        return []
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(table_path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    out = []
-    for st in fs.listStatus(hpath):
-        m = re.fullmatch(r"v=(\d+)", st.getPath().getName())
-        if m and is_complete(spark, f"{table_path}/v={m.group(1)}"):
-            out.append(int(m.group(1)))
-    return sorted(out)
+def _versions(spark: SparkSession, table_path: str) -> dict[int, str]:
+    """Version number -> a complete attempt folder holding it."""
+    out = {}
+    for folder, m in subfolders(spark, table_path, r"v=(\d+)"):
+        attempt = newest_complete_attempt(spark, folder)
+        if attempt is not None:
+            out[int(m.group(1))] = attempt
+    return out
 
 
 def read_latest(spark: SparkSession, table_path: str, before: int | None = None) -> DataFrame | None:
     """The newest complete version (below ``before`` when given), or None."""
-    vs = [v for v in _versions(spark, table_path) if before is None or v < before]
+    vs = {v: p for v, p in _versions(spark, table_path).items() if before is None or v < before}
     if not vs:
         return None
-    return spark.read.parquet(f"{table_path}/v={vs[-1]}").select(*LATEST_COLUMNS)
+    return spark.read.parquet(vs[max(vs)]).select(*LATEST_COLUMNS)
 
 
 def merge_latest_batch(batch: DataFrame, batch_no: int, table_path: str) -> None:
     """Write version ``batch_no`` = previous complete version merged with ``batch``."""
     spark = batch.sparkSession
     prev = read_latest(spark, table_path, before=batch_no)
-    merge_latest(prev, batch).write.mode("overwrite").parquet(f"{table_path}/v={batch_no}")
+    merge_latest(prev, batch).write.parquet(new_attempt(f"{table_path}/v={batch_no}"))
 
 
 def upsert_latest_sales(sales: DataFrame, table_path: str, cuts: Sequence) -> DataFrame:
