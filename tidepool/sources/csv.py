@@ -10,9 +10,10 @@ then read by one task, so writers keep many files for parallel reads.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": "", "emptyValue": '""',
+_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": "",
             "dateFormat": "yyyy-MM-dd", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "encoding": "UTF-8",
             # Spark trims text on write by default; keep leading and trailing spaces as they are
             "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
@@ -27,13 +28,26 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").options(**_OPTIONS).option("quoteAll", "false").csv(path)
 
 
+# Marker a quoted empty field is read as, so it can be told apart from a null (an unquoted empty field).
+_EMPTY_MARK = "\u0000empty\u0000"
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a headered CSV folder with a declared schema (no type inference)."""
-    return (
+    """Read a headered CSV folder with a declared schema (no type inference).
+
+    An unquoted empty field is null; a quoted empty field is empty text.
+    """
+    raw = (
         spark.read.schema(schema)
         .options(**_OPTIONS)
+        .option("emptyValue", _EMPTY_MARK)
         .option("multiLine", "true")
         .option("mode", "FAILFAST")
         .option("enforceSchema", "false")
         .csv(path)
     )
+    return raw.select(*[
+        F.when(F.col(f"`{f.name}`") == _EMPTY_MARK, F.lit("")).otherwise(F.col(f"`{f.name}`")).alias(f.name)
+        if isinstance(f.dataType, T.StringType) else F.col(f"`{f.name}`")
+        for f in schema.fields
+    ])
