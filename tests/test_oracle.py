@@ -43,6 +43,11 @@ CASES = {
     "box_stats": (customers.box_stats_job, customers.BOX_STATS_SQL),
     "cap_outliers": (properties.cap_outliers_job, properties.CAP_OUTLIERS_SQL),
     "coerce_numeric_text": (survey.coerce_years_job, survey.COERCE_YEARS_SQL),
+    "nearest_neighbors": (customers.nearest_neighbors_job, customers.NEAREST_NEIGHBORS_SQL),
+    "k_distance_curve": (customers.k_distance_curve_job, customers.K_DISTANCE_CURVE_SQL),
+    "impute_knn": (customers.impute_knn_job, customers.IMPUTE_KNN_SQL),
+    "histogram": (properties.logerror_histogram_job, properties.LOGERROR_HISTOGRAM_SQL),
+    "binned_counts": (properties.living_area_bins_job, properties.LIVING_AREA_BINS_SQL),
 }
 
 

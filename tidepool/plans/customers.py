@@ -277,3 +277,37 @@ def name_and_encode_clusters_job(spark: SparkSession, base_dir: str) -> DataFram
 
     seg = segment_customers_job(spark, base_dir).select("customer_id", "cluster_name")
     return one_hot(seg, "cluster_name", prefix="segment").drop("cluster_name")
+
+_POINTS_SQL = """SELECT customer_id AS id, spending_score::DOUBLE AS x, annual_income::DOUBLE AS y FROM mall_customers
+                 WHERE spending_score IS NOT NULL AND annual_income IS NOT NULL"""
+
+NEAREST_NEIGHBORS_SQL = f"""
+WITH p AS ({_POINTS_SQL}),
+o AS (SELECT a.id, b.id AS neighbor_id, sqrt((a.x - b.x) ^ 2 + (a.y - b.y) ^ 2) AS distance,
+             row_number() OVER (PARTITION BY a.id ORDER BY sqrt((a.x - b.x) ^ 2 + (a.y - b.y) ^ 2), b.id) AS r
+      FROM p a JOIN p b ON a.id <> b.id)
+SELECT id AS customer_id, 1 AS rank, id AS neighbor_id, 0.0 AS distance FROM p
+UNION ALL
+SELECT id, CAST(r + 1 AS INTEGER), neighbor_id, distance FROM o WHERE r = 1
+"""
+
+K_DISTANCE_CURVE_SQL = f"""
+WITH p AS ({_POINTS_SQL}),
+d AS (SELECT a.id, min(sqrt((a.x - b.x) ^ 2 + (a.y - b.y) ^ 2)) AS distance FROM p a JOIN p b ON a.id <> b.id GROUP BY a.id)
+SELECT row_number() OVER (ORDER BY distance) - 1 AS position, distance FROM d
+"""
+
+IMPUTE_KNN_SQL = """
+WITH t AS (SELECT * FROM mall_customers WHERE age IS NULL),
+d AS (SELECT * FROM mall_customers WHERE age IS NOT NULL),
+pairs AS (
+  SELECT t.customer_id AS tid, d.customer_id AS did, d.age,
+         (t.annual_income IS NOT NULL AND d.annual_income IS NOT NULL)::INTEGER
+           + (t.spending_score IS NOT NULL AND d.spending_score IS NOT NULL)::INTEGER AS m,
+         coalesce((t.annual_income - d.annual_income) ^ 2, 0) + coalesce((t.spending_score - d.spending_score) ^ 2, 0) AS sq
+  FROM t, d),
+ranked AS (SELECT tid, age, row_number() OVER (PARTITION BY tid ORDER BY sqrt(3.0 / m * sq), did) AS r FROM pairs WHERE m > 0),
+fill AS (SELECT tid, avg(age) AS a FROM ranked WHERE r <= 3 GROUP BY tid)
+SELECT c.customer_id, coalesce(c.age::DOUBLE, f.a, (SELECT avg(age) FROM d)) AS age, c.annual_income, c.spending_score
+FROM mall_customers c LEFT JOIN fill f ON c.customer_id = f.tid
+"""

@@ -697,3 +697,25 @@ CAP_OUTLIERS_SQL = "WITH f AS (" + IQR_FENCES_SQL + ") SELECT id, " + ", ".join(
          THEN (SELECT upper FROM f WHERE column_name = '{c}') ELSE "{c}" END AS "{c}-capped\""""
     for c in _DOUBLE_PROPS
 ) + " FROM properties_2017"
+
+LOGERROR_HISTOGRAM_SQL = """
+WITH mm AS (SELECT min(logerror) AS a, max(logerror) AS b FROM predictions_2017),
+e AS (SELECT i, a + i * ((b - a) / 20) AS lo, CASE WHEN i = 19 THEN b ELSE a + (i + 1) * ((b - a) / 20) END AS hi
+      FROM mm, range(20) t(i)),
+v AS (SELECT logerror AS x FROM predictions_2017 WHERE logerror IS NOT NULL)
+SELECT CAST(e.i + 1 AS INTEGER) AS bin, e.lo AS lower, e.hi AS upper,
+       (SELECT count(*) FROM v WHERE x >= e.lo AND (x < e.hi OR (e.i = 19 AND x <= e.hi))) AS count
+FROM e
+"""
+
+LIVING_AREA_BINS_SQL = """
+WITH mm AS (SELECT min(calculatedfinishedsquarefeet) AS a, max(calculatedfinishedsquarefeet) AS b FROM properties_2017),
+e AS (SELECT i,
+        CASE WHEN i = 0 THEN a - (b - a) * 0.001 ELSE a + i * ((b - a) / 10) END AS lo,
+        CASE WHEN i = 9 THEN b ELSE a + (i + 1) * ((b - a) / 10) END AS hi
+      FROM mm, range(10) t(i)),
+v AS (SELECT calculatedfinishedsquarefeet AS x FROM properties_2017 WHERE calculatedfinishedsquarefeet IS NOT NULL)
+SELECT CAST(e.i + 1 AS INTEGER) AS bin, e.lo AS lower, e.hi AS upper,
+       (SELECT count(*) FROM v WHERE x > e.lo AND x <= e.hi) AS count
+FROM e
+"""
