@@ -4,6 +4,11 @@
 Instead the rows are range-partitioned and sorted by Spark's ordinary sort;
 each task numbers its own rows, and a tiny table of per-partition counts
 (one row per partition) turns those local numbers into global positions.
+
+The sorted, numbered rows are checkpointed once before counting: a range
+shuffle samples its bounds when it runs, so two evaluations could split the
+rows differently, and the counts must describe exactly the rows they offset.
+The checkpoint also lets a lost executor resume from the sorted data.
 """
 
 from __future__ import annotations
@@ -13,12 +18,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidepool.session import cut_lineage
+
 _SHIFT = 1 << 33  # monotonically_increasing_id packs the partition index above bit 33
 
 
 def with_position(df: DataFrame, order: Sequence[Column], name: str = "position", start: int = 1) -> DataFrame:
     """``df`` sorted by ``order`` with a global ``name`` column counting from ``start``."""
-    tagged = (
+    tagged = cut_lineage(
         df.orderBy(*order)
         .withColumn("__pid", F.spark_partition_id())
         .withColumn("__mid", F.monotonically_increasing_id())
