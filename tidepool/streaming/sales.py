@@ -1,12 +1,15 @@
 """Incremental sales jobs: validated ingest and each parcel's latest sales.
 
-Both are exactly-once under restarts without relying on in-memory state,
-and neither deletes anything:
-
-* Ingest writes each micro-batch to a fresh attempt folder below
-  ``batch_id=<n>`` and removes copies only against batches before ``n``.
-  Readers take one complete attempt per batch, so a batch replayed after a
-  crash contributes its rows once.
+Both are exactly-once under restarts and neither deletes anything:
+
+* Ingest is two Structured Streaming queries over the same source: valid
+  rows pass ``dropDuplicates("id")`` (the state store remembers every id
+  written, so each batch costs lookups for its own rows only, never a scan
+  of the history) into a Parquet file sink; invalid rows go with a reason
+  to a second file sink.  File sinks commit through their metadata log, so
+  a restart from the checkpoints neither loses nor repeats rows.  Use the
+  RocksDB state store provider on a cluster, since the id set grows with
+  the data.
 * The latest-sales table is versioned: merging batch ``n`` reads version
   ``n - 1`` and writes version ``n`` whole, again as a fresh attempt.
   Rerunning a batch rebuilds the same content; an attempt without its
@@ -58,50 +61,28 @@ def validate_sales(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, bad
 
 
-def batch_paths(spark: SparkSession, path: str, before: int | None = None) -> list[str]:
-    """One complete attempt per ``batch_id=<n>`` folder (batches below ``before`` when given)."""
-    out = []
-    for folder, m in subfolders(spark, path, r"batch_id=(\d+)"):
-        if before is not None and int(m.group(1)) >= before:
-            continue
-        attempt = newest_complete_attempt(spark, folder)
-        if attempt is not None:
-            out.append(attempt)
-    return out
-
-
-def ingest_batch(batch: DataFrame, batch_id: int, sales_path: str, quarantine_path: str) -> None:
-    """Append one batch's valid sales once per id and quarantine the rest (idempotent per batch id)."""
-    spark = batch.sparkSession
-    good, bad = validate_sales(batch)
-    bad.write.parquet(new_attempt(f"{quarantine_path}/batch_id={batch_id}"))
-    fresh = good.dropDuplicates(["id"])
-    earlier = batch_paths(spark, sales_path, before=batch_id)
-    if earlier:
-        fresh = fresh.join(spark.read.parquet(*earlier).select("id"), "id", "left_anti")
-    fresh.write.parquet(new_attempt(f"{sales_path}/batch_id={batch_id}"))
+INGESTED_SCHEMA = "id long, parcelid long, logerror double, transactiondate date, recorded_at timestamp_ntz"
 
 
 def start_sales_ingest(stream: DataFrame, sales_path: str, quarantine_path: str, checkpoint: str,
-                       available_now: bool = True) -> StreamingQuery:
-    """Run validated, de-duplicated ingest of a sales stream into ``sales_path``."""
-    writer = stream.writeStream.foreachBatch(
-        lambda b, i: ingest_batch(b, i, sales_path, quarantine_path)
-    ).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+                       available_now: bool = True) -> tuple[StreamingQuery, StreamingQuery]:
+    """Start validated, de-duplicated ingest of a sales stream; returns (sales query, quarantine query)."""
+    good, bad = validate_sales(stream)
 
+    def sink(df: DataFrame, path: str, ckpt: str) -> StreamingQuery:
+        w = df.writeStream.format("parquet").outputMode("append").option("path", path).option("checkpointLocation", ckpt)
+        w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
+        return w.start()
 
-def read_ingested(spark: SparkSession, sales_path: str) -> DataFrame:
-    paths = batch_paths(spark, sales_path)
-    if not paths:
-        return spark.createDataFrame([], "id long, parcelid long, logerror double, transactiondate date, recorded_at timestamp_ntz")
-    return spark.read.parquet(*paths).select("id", "parcelid", "logerror", "transactiondate", "recorded_at")
+    return (
+        sink(good.dropDuplicates(["id"]), sales_path, f"{checkpoint}/sales"),
+        sink(bad, quarantine_path, f"{checkpoint}/quarantine"),
+    )
 
 
-def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame | None:
-    paths = batch_paths(spark, quarantine_path)
-    return spark.read.parquet(*paths) if paths else None
+def read_ingested(spark: SparkSession, sales_path: str) -> DataFrame:
+    """Committed rows of the sales sink (the sink's metadata log hides uncommitted files)."""
+    return spark.read.schema(INGESTED_SCHEMA).parquet(sales_path)
 
 
 # ---------------------------------------------------------------- latest sales per parcel
