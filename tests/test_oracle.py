@@ -48,9 +48,26 @@ CASES = {
     "impute_knn": (customers.impute_knn_job, customers.IMPUTE_KNN_SQL),
     "histogram": (properties.logerror_histogram_job, properties.LOGERROR_HISTOGRAM_SQL),
     "binned_counts": (properties.living_area_bins_job, properties.LIVING_AREA_BINS_SQL),
+    "pairwise_density": (flowers.pairwise_density_job, flowers.PAIRWISE_DENSITY_SQL),
 }
 
 
+def test_per_feature_tests_equal_single_tests(spark):
+    from pyspark.sql import functions as F
+
+    from tidepool.operators.stats import student_t_test
+
+    df = flowers.flowers(spark, data_dir())
+    a, b = F.col("species") == "riparia", F.col("species") == "litoralis"
+    grouped = {r.feature: r for r in flowers.cluster_difference_test_job(spark, data_dir()).collect()}
+    for f in flowers.MEASURES:
+        one = student_t_test(df, f, a, b).first()
+        g = grouped[f]
+        assert (g.n_a, g.n_b) == (one.n_a, one.n_b)
+        assert g.statistic == pytest.approx(one.statistic) and g.p_value == pytest.approx(one.p_value)
+        assert g.reject == (one.p_value < 0.05)
+
+
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_matches_duckdb(spark, duck, name):
     job, sql = CASES[name]

@@ -68,3 +68,18 @@ def compare_labelings_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Contingency table of species against k-means cluster (matched by flower_id)."""
     labels = kmeans_flowers_job(spark, base_dir).select("flower_id", "cluster")
     return flowers(spark, base_dir).join(labels, "flower_id").groupBy("species", "cluster").agg(F.count(F.lit(1)).alias("count"))
+
+
+def _pair_sql(x: str, y: str | None) -> str:
+    if y is None:
+        return f"""SELECT '{x}' AS feature_x, '{x}' AS feature_y, species, 0.5 * floor({x} / 0.5) AS x_bin,
+       CAST(NULL AS DOUBLE) AS y_bin, count(*) AS count FROM flower_measurements WHERE {x} IS NOT NULL GROUP BY ALL"""
+    return f"""SELECT '{x}' AS feature_x, '{y}' AS feature_y, species, 0.5 * floor({x} / 0.5) AS x_bin,
+       0.5 * floor({y} / 0.5) AS y_bin, count(*) AS count FROM flower_measurements
+       WHERE {x} IS NOT NULL AND {y} IS NOT NULL GROUP BY ALL"""
+
+
+PAIRWISE_DENSITY_SQL = "\nUNION ALL\n".join(
+    [_pair_sql(m, None) for m in MEASURES]
+    + [_pair_sql(a, b) for i, a in enumerate(MEASURES) for b in MEASURES[i + 1:]]
+)
