@@ -94,3 +94,11 @@ def sentinel_to_null(df: DataFrame, sentinel: str = "?") -> DataFrame:
             for f in df.schema.fields
         ]
     )
+
+
+def impute_mode(df: DataFrame, column: str) -> DataFrame:
+    """Fill nulls in a column with its most frequent value (the smallest on a tie)."""
+    from tidepool.operators.profile import column_mode
+
+    mode = column_mode(df, [column]).first()["mode_value"]
+    return df.withColumn(column, F.coalesce(col(column), F.lit(mode)))

@@ -91,16 +91,6 @@ def exact_quantiles(
     return out
 
 
-def _key_filter(long: DataFrame, keys: Sequence[str], wanted: list[tuple]) -> DataFrame:
-    cond = F.lit(False)
-    for tup in wanted:
-        c = F.lit(True)
-        for k, v in zip(keys, tup):
-            c = c & (F.col(k).isNull() if v is None else (F.col(k) == F.lit(v)))
-        cond = cond | c
-    return long.where(cond)
-
-
 def _sorted_quantiles(long: DataFrame, keys: Sequence[str], probs: Sequence[float]) -> DataFrame:
     """Quantiles by global sorted position; only a small target table is broadcast."""
     order = [F.col(k).asc_nulls_first() for k in keys] + [F.col("value").asc()]

@@ -69,8 +69,7 @@ def clean_survey(df: DataFrame, seed: int = SURVEY_SPLIT_SEED) -> DataFrame:
     once = df.dropDuplicates(["Respondent"])
     dense = missing.handle_missing_values(once, 0.5, 0.75)
     dense = missing.drop_null_rows(dense, ["YearsCode", "YearsCodePro", "Age1stCode"])
-    mode = profile.column_mode(dense, ["Gender"]).first()["mode_value"]
-    dense = dense.withColumn("Gender", F.coalesce(F.col("Gender"), F.lit(mode)))
+    dense = missing.impute_mode(dense, "Gender")
     typed = coerce_numeric_text(dense, YEAR_COLUMNS)
     split = assign_splits(typed, "Respondent", seed, lambda n: sizes_test_first(n, 0.2, 0.25))
     split = split.persist()

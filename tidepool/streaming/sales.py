@@ -22,7 +22,6 @@ is cut into batches or on arrival order.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
