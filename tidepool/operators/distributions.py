@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tidepool.functions.columns import col
 from tidepool.operators.quantiles import exact_quantiles
+from tidepool.operators.relational import broadcast_if_small
 
 
 def histogram(df: DataFrame, column: str, bins: int = 20) -> DataFrame:
@@ -44,15 +45,16 @@ def box_stats(df: DataFrame, group: str, value: str, k: float = 1.5) -> DataFram
     q = exact_quantiles(data, ["__v"], (0.25, 0.5, 0.75), ["__g"]).groupBy("__g").agg(
         *[F.max(F.when(F.col("probability") == p, F.col("value"))).alias(n) for p, n in ((0.25, "q1"), (0.5, "median"), (0.75, "q3"))]
     )
-    # one row per group: bounded by the number of groups
+    # one row per group: broadcast only after its size is checked
     fenced = q.withColumns({"__lo": F.col("q1") - k * (F.col("q3") - F.col("q1")), "__hi": F.col("q3") + k * (F.col("q3") - F.col("q1"))})
-    j = data.join(F.broadcast(fenced), "__g")
+    fenced = broadcast_if_small(fenced)
+    j = data.join(fenced, "__g")
     agg = j.groupBy("__g", "q1", "median", "q3").agg(
         F.count(F.lit(1)).alias("n"),
         F.min(F.when(F.col("__v") >= F.col("__lo"), F.col("__v"))).alias("whisker_low"),
         F.max(F.when(F.col("__v") <= F.col("__hi"), F.col("__v"))).alias("whisker_high"),
     )
-    fl = j.join(F.broadcast(agg.select("__g", "whisker_low", "whisker_high")), "__g").groupBy("__g").agg(
+    fl = j.join(agg.select("__g", "whisker_low", "whisker_high"), "__g").groupBy("__g").agg(
         F.count_if((F.col("__v") < F.col("whisker_low")) | (F.col("__v") > F.col("whisker_high"))).alias("flier_count")
     )
     return agg.join(fl, "__g").select(
@@ -82,8 +84,8 @@ def group_density(df: DataFrame, group: Column, value: str, points: int = 100, g
         (F.col("lo") - 2 * F.col("h") + (F.col("hi") - F.col("lo") + 4 * F.col("h")) * F.col("grid_index") / F.lit(points - 1)).alias("x"),
     )
     distinct = data.groupBy(group_name, "__v").agg(F.count(F.lit(1)).alias("w"))
-    # the grid has a fixed number of points per group, so it is broadcast
-    j = distinct.join(F.broadcast(grid), group_name)
+    # the grid has a fixed number of points per group; broadcast unless there are very many groups
+    j = distinct.join(broadcast_if_small(grid), group_name)
     contrib = F.col("w") * F.exp(-((F.col("x") - F.col("__v")) ** 2) / (2 * F.col("h") * F.col("h")))
     return j.groupBy(group_name, "grid_index", "x", "n", "h").agg(F.sum(contrib).alias("__s")).select(
         group_name, "grid_index", "x",

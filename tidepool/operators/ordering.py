@@ -35,6 +35,7 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "position"
         "__pid",
         (F.sum("__n").over(Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1))).alias("__off"),
     )
+    # one row per partition
     out = tagged.join(F.broadcast(offsets), "__pid").select(
         "*",
         (F.coalesce(F.col("__off"), F.lit(0)) + F.col("__mid") - F.col("__pid").cast("long") * _SHIFT + start)

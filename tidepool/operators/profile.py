@@ -42,6 +42,7 @@ def table_info(df: DataFrame) -> DataFrame:
             F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"__c{i}").alias("non_null_count")) for i, c in enumerate(cols)])
         ).alias("kv"),
     ).select("kv.column_name", "kv.non_null_count", "row_count")
+    # one row per column of the schema
     return meta.join(F.broadcast(long), "column_name").select(
         "column_name", "position", "data_type", "non_null_count", "row_count",
         F.lit(len(cols)).cast("int").alias("column_count"),

@@ -22,6 +22,8 @@ from tidepool.operators.ordering import with_position
 # percentile aggregate, whose buffer holds one counter per distinct value and
 # so never more entries than this; larger ones take the sort path.
 PERCENTILE_MAX_ROWS = 2_000_000
+# Largest target table (two rows per key and probability) that is broadcast.
+BROADCAST_MAX_TARGETS = 1_000_000
 
 
 def unpivot_values(df: DataFrame, cols: Sequence[str], group_cols: Sequence[str] = ()) -> DataFrame:
@@ -72,7 +74,8 @@ def exact_quantiles(
     else:
         long = unpivot_values(df, cols, group_cols)
         keys = [*group_cols, "column_name"]
-        biggest = long.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0]
+        stats = long.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).agg(F.max("n"), F.count(F.lit(1))).first()
+        biggest, n_keys = stats[0], stats[1]
         if biggest is None:
             return _empty(spark, group_cols)
         if biggest <= max_rows:
@@ -82,7 +85,7 @@ def exact_quantiles(
                 .select(*keys, F.element_at(parr, F.col("__i") + 1).alias("probability"), "value")
             ]
         else:
-            parts = [_sorted_quantiles(long, keys, probs)]
+            parts = [_sorted_quantiles(long, keys, probs, broadcast_targets=n_keys * len(probs) * 2 <= BROADCAST_MAX_TARGETS)]
     if not parts:
         return _empty(spark, group_cols)
     out = parts[0]
@@ -91,8 +94,14 @@ def exact_quantiles(
     return out
 
 
-def _sorted_quantiles(long: DataFrame, keys: Sequence[str], probs: Sequence[float]) -> DataFrame:
-    """Quantiles by global sorted position; only a small target table is broadcast."""
+def _sorted_quantiles(long: DataFrame, keys: Sequence[str], probs: Sequence[float], *,
+                      broadcast_targets: bool = True) -> DataFrame:
+    """Quantiles by global sorted position.
+
+    The target table holds two rows per (key, probability); it is broadcast
+    when the caller has checked that this is small, and joined by shuffle
+    otherwise.
+    """
     order = [F.col(k).asc_nulls_first() for k in keys] + [F.col("value").asc()]
     positioned = with_position(long, order, "__pos", start=0)
     sizes = long.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
@@ -115,7 +124,8 @@ def _sorted_quantiles(long: DataFrame, keys: Sequence[str], probs: Sequence[floa
     )
     ends = targets.select(*keys, "probability", "frac", F.explode(F.array("lo_pos", "hi_pos")).alias("__pos"),
                           F.col("lo_pos"))
-    picked = positioned.join(F.broadcast(ends.dropDuplicates([*keys, "probability", "__pos"])), [*keys, "__pos"])
+    ends = ends.dropDuplicates([*keys, "probability", "__pos"])
+    picked = positioned.join(F.broadcast(ends) if broadcast_targets else ends, [*keys, "__pos"])
     return picked.groupBy(*keys, "probability").agg(
         F.max(F.when(F.col("__pos") == F.col("lo_pos"), F.col("value"))).alias("v0"),
         F.max(F.when(F.col("__pos") != F.col("lo_pos"), F.col("value"))).alias("v1"),

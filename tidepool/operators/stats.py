@@ -96,6 +96,7 @@ def levene_test(df: DataFrame, value: str, group: Column) -> DataFrame:
         F.col("__g").isin("a", "b") & F.col("__v").isNotNull()
     )
     med = exact_quantiles(g, ["__v"], (0.5,), ["__g"]).select("__g", F.col("value").alias("__m"))
+    # two rows, one median per group
     z = g.join(F.broadcast(med), "__g").select("__g", F.abs(F.col("__v") - F.col("__m")).alias("z"))
     per = z.groupBy("__g").agg(F.count(F.lit(1)).alias("n"), F.avg("z").alias("zm"), F.var_samp("z").alias("zv"))
     tot = per.agg(
