@@ -35,6 +35,7 @@ def test_cuts_rerun_and_resume(spark):
 
 
 def test_late_earlier_date_changes_nothing(spark):
+    # made-up sales: a late row with an earlier date, a tie in the other date format, a null date
     rows = [(1, 7, 0.1, "2017-05-01", dt.datetime(2017, 5, 2)), (2, 7, 0.2, "2017-01-01", dt.datetime(2018, 1, 1)),
             (3, 7, 0.3, "2017/05/01", dt.datetime(2018, 2, 1)), (4, 8, 0.4, None, dt.datetime(2017, 1, 1))]
     sales = spark.createDataFrame(rows, "id long, parcelid long, logerror double, transactiondate string, recorded_at timestamp_ntz")
