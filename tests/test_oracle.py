@@ -49,9 +49,17 @@ CASES = {
     "histogram": (properties.logerror_histogram_job, properties.LOGERROR_HISTOGRAM_SQL),
     "binned_counts": (properties.living_area_bins_job, properties.LIVING_AREA_BINS_SQL),
     "pairwise_density": (flowers.pairwise_density_job, flowers.PAIRWISE_DENSITY_SQL),
+    "upper_outlier_excess": (customers.upper_outlier_excess_job, customers.UPPER_OUTLIER_EXCESS_SQL),
+    "outlier_excess_summary": (customers.outlier_excess_summary_job, customers.OUTLIER_EXCESS_SUMMARY_SQL),
+    "outlier_rows": (survey.age_outlier_rows_job, survey.AGE_OUTLIER_ROWS_SQL),
 }
 
 
+def test_welch_matches_sql(spark, duck):
+    got = customers.welch_t_age_job(spark, data_dir()).drop("p_value")
+    assert rows_of(got) == duck_rows(duck, customers.WELCH_T_SQL)
+
+
 def test_per_feature_tests_equal_single_tests(spark):
     from pyspark.sql import functions as F
 

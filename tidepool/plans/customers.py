@@ -311,3 +311,37 @@ fill AS (SELECT tid, avg(age) AS a FROM ranked WHERE r <= 3 GROUP BY tid)
 SELECT c.customer_id, coalesce(c.age::DOUBLE, f.a, (SELECT avg(age) FROM d)) AS age, c.annual_income, c.spending_score
 FROM mall_customers c LEFT JOIN fill f ON c.customer_id = f.tid
 """
+
+_FENCES_SQL = """SELECT quantile_cont(age, 0.75) + 1.5 * (quantile_cont(age, 0.75) - quantile_cont(age, 0.25)) AS ua,
+       quantile_cont(annual_income, 0.75) + 1.5 * (quantile_cont(annual_income, 0.75) - quantile_cont(annual_income, 0.25)) AS ui,
+       quantile_cont(spending_score, 0.75) + 1.5 * (quantile_cont(spending_score, 0.75) - quantile_cont(spending_score, 0.25)) AS us
+FROM mall_customers"""
+
+UPPER_OUTLIER_EXCESS_SQL = f"""
+WITH f AS ({_FENCES_SQL})
+SELECT customer_id, age, annual_income, spending_score,
+       CASE WHEN age IS NOT NULL THEN greatest(age - ua, 0.0) END AS age_outliers_upper,
+       CASE WHEN annual_income IS NOT NULL THEN greatest(annual_income - ui, 0.0) END AS annual_income_outliers_upper,
+       CASE WHEN spending_score IS NOT NULL THEN greatest(spending_score - us, 0.0) END AS spending_score_outliers_upper
+FROM mall_customers, f
+"""
+
+OUTLIER_EXCESS_SUMMARY_SQL = f"""
+WITH e AS ({UPPER_OUTLIER_EXCESS_SQL}),
+l AS (SELECT 'age' AS column_name, age_outliers_upper AS v FROM e
+      UNION ALL SELECT 'annual_income', annual_income_outliers_upper FROM e
+      UNION ALL SELECT 'spending_score', spending_score_outliers_upper FROM e)
+SELECT column_name, count(*) AS count, avg(v) AS mean, CASE WHEN count(*) >= 2 THEN stddev_samp(v) END AS std,
+       min(v) AS min, quantile_cont(v, 0.25) AS p25, quantile_cont(v, 0.5) AS p50, quantile_cont(v, 0.75) AS p75, max(v) AS max
+FROM l WHERE v > 0 GROUP BY column_name
+"""
+
+WELCH_T_SQL = """
+WITH m AS (SELECT count(spending_score) FILTER (WHERE age <= 40) AS n_a, count(spending_score) FILTER (WHERE age > 40) AS n_b,
+                  avg(spending_score) FILTER (WHERE age <= 40) AS mean_a, avg(spending_score) FILTER (WHERE age > 40) AS mean_b,
+                  var_samp(spending_score) FILTER (WHERE age <= 40) AS va, var_samp(spending_score) FILTER (WHERE age > 40) AS vb
+           FROM mall_customers)
+SELECT n_a, n_b, mean_a, mean_b, (mean_a - mean_b) / sqrt(va / n_a + vb / n_b) AS statistic,
+       (va / n_a + vb / n_b) ^ 2 / ((va / n_a) ^ 2 / (n_a - 1) + (vb / n_b) ^ 2 / (n_b - 1)) AS df
+FROM m
+"""

@@ -113,3 +113,9 @@ def _year_sql(c: str) -> str:
 
 
 COERCE_YEARS_SQL = "SELECT Respondent, " + ", ".join(_year_sql(c) for c in YEAR_COLUMNS) + " FROM survey_responses"
+
+AGE_OUTLIER_ROWS_SQL = """
+WITH f AS (SELECT quantile_cont(Age, 0.75) + 1.5 * (quantile_cont(Age, 0.75) - quantile_cont(Age, 0.25)) AS upper_bound
+           FROM survey_responses)
+SELECT s.*, f.upper_bound FROM survey_responses s, f WHERE s.Age >= f.upper_bound
+"""
