@@ -115,3 +115,15 @@ def test_clean_dataset_names_a_dropped_column(spark):
     enriched = properties.acquire_latest_enriched_table(spark, data_dir(SF))
     with pytest.raises(ValueError, match="lotsizesquarefeet"):
         properties.clean_dataset(enriched.withColumn("lotsizesquarefeet", F.lit(None).cast("double")))
+
+
+def test_prepare_features_laws(spark):
+    out = properties.prepare_features_job(spark, data_dir(SF)).cache()
+    capped = [c for c in out.columns if c.endswith("-capped")]
+    assert capped and out.where(" OR ".join(f"`{c}` IS NULL" for c in capped)).count() == 0
+    n = out.count()
+    assert out.select("id", "sale_id").distinct().count() == n
+    sizes = {r.split: r["count"] for r in out.groupBy("split").count().collect()}
+    test = math.ceil(0.2 * n)
+    assert sizes["test"] == test and sizes["validate"] == math.ceil(0.3 * (n - test))
+    assert "logerror" in out.columns and "transaction_month" in out.columns

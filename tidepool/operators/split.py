@@ -42,13 +42,17 @@ def sizes_train_first(n: int, train_size: float, train_share_of_rest: float) ->
     return {"test": test, "validate": m - train, "train": train}
 
 
-def assign_splits(df: DataFrame, key: str, seed: int, sizes_fn, split_col: str = "split",
+def assign_splits(df: DataFrame, key: str | Sequence[str], seed: int, sizes_fn, split_col: str = "split",
                   order: Sequence[str] = ("test", "validate", "train")) -> DataFrame:
     """Add ``split_col``: the first rows in hash order go to ``order[0]``, and so on.
 
+    ``key`` names a column, or several columns that together identify a row;
     ``sizes_fn(n)`` returns the exact size of each split.
     """
-    h = df.withColumn("__h", seeded_hash(col(key), seed)).withColumn("__b", F.shiftright("__h", BUCKET_SHIFT))
+    keys = [key] if isinstance(key, str) else list(key)
+    key_text = col(keys[0]).cast("string") if len(keys) == 1 else F.concat_ws(":", *[col(k).cast("string") for k in keys])
+    h = df.withColumn("__key", key_text).withColumn("__h", seeded_hash(F.col("__key"), seed))
+    h = h.withColumn("__b", F.shiftright("__h", BUCKET_SHIFT))
     counts = h.groupBy("__b").agg(F.count(F.lit(1)).alias("__n"))
     cum = counts.select(
         "__b", "__n",
@@ -80,7 +84,7 @@ def assign_splits(df: DataFrame, key: str, seed: int, sizes_fn, split_col: str =
     plain = plain.join(bucket_first, "__b").withColumn(split_col, by_rank(F.col("__off")))
     parts = [plain]
     if cut_offsets:
-        w = Window.partitionBy("__b").orderBy("__h", key)
+        w = Window.partitionBy("__b").orderBy("__h", "__key")
         inside = (
             h.where(F.col("__b").isin(list(cut_offsets)))
             .join(bucket_first, "__b")
@@ -90,7 +94,7 @@ def assign_splits(df: DataFrame, key: str, seed: int, sizes_fn, split_col: str =
         )
         parts.append(inside)
     out = parts[0].unionByName(parts[1]) if len(parts) > 1 else parts[0]
-    return out.drop("__h", "__b", "__off")
+    return out.drop("__key", "__h", "__b", "__off")
 
 
 SPLIT_SQL_TEMPLATE = """

@@ -519,7 +519,7 @@ def prepare_features(enriched: DataFrame, seed: int = SPLIT_SEED, impute: bool =
         "transaction_month": month_label(F.col("transaction_date")),
         "home_age": F.lit(float(REFERENCE_YEAR)) - F.col("year_built"),
     }).drop("transaction_date")
-    split = assign_splits(derived, "sale_id", seed, lambda n: sizes_test_first(n, 0.2, 0.3))
+    split = assign_splits(derived, ["id", "sale_id"], seed, lambda n: sizes_test_first(n, 0.2, 0.3))
     key = ["id", "sale_id", "split", "logerror"]
     features = [c for c in numeric_columns(split) if c not in key]
     train = split.where(F.col("split") == "train")
@@ -543,7 +543,7 @@ def impute_iterative_job(spark: SparkSession, base_dir: str) -> DataFrame:
     from tidepool.functions.columns import numeric_columns
 
     clean = clean_dataset(acquire_latest_enriched_job(spark, base_dir))
-    split = assign_splits(clean, "sale_id", SPLIT_SEED, lambda n: sizes_test_first(n, 0.2, 0.3))
+    split = assign_splits(clean, ["id", "sale_id"], SPLIT_SEED, lambda n: sizes_test_first(n, 0.2, 0.3))
     feats = [c for c in numeric_columns(split) if c not in ("id", "sale_id", "logerror")]
     imputer = IterativeImputer.fit(split.where(F.col("split") == "train"), feats)
     return imputer.transform(split).select("id", "sale_id", "split", *feats)
