@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,13 +14,19 @@ def work_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Stored tables, stream checkpoints and lineage cuts live under it, so every
-    executor of a cluster sees the same files.
+    executor of a cluster sees the same files.  Only in local mode, when the
+    setting is absent, a fresh local folder is used (and recorded in the
+    session).
     """
     path = spark.conf.get(CHECKPOINT_CONF, None)
     if not path:
-        raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set; point it at a folder shared by the cluster"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                f"{CHECKPOINT_CONF} is not set; point it at a folder shared by the cluster"
+            )
+        # local mode: the one machine is the whole cluster, so a fresh local folder is shared
+        path = tempfile.mkdtemp(prefix="tidepool-work-")
+        spark.conf.set(CHECKPOINT_CONF, path)
     sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(path.rstrip("/") + "/rdd")
