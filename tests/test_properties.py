@@ -34,3 +34,20 @@ def test_positions_are_dense_and_ordered(spark, n, parts):
     assert sorted(r.pos for r in rows) == list(range(1, n + 1))
     ordered = sorted(rows, key=lambda r: r.pos)
     assert [(r.v, r.id) for r in ordered] == sorted((r.v, r.id) for r in rows)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(n=st.integers(0, 300), parts=st.integers(1, 7), seed=st.integers(0, 10**6))
+def test_split_sizes_exact_for_any_count(spark, n, parts, seed):
+    import math
+
+    from tidepool.operators.split import assign_splits, sizes_test_first
+
+    df = spark.range(n).withColumnRenamed("id", "key").repartition(parts)
+    out = assign_splits(df, "key", seed, lambda m: sizes_test_first(m, 0.2, 0.3))
+    sizes = {r.split: r["count"] for r in out.groupBy("split").count().collect()}
+    test = math.ceil(0.2 * n)
+    validate = math.ceil(0.3 * (n - test))
+    want = {"test": test, "validate": validate, "train": n - test - validate}
+    assert sizes == {k: v for k, v in want.items() if v}
+    assert out.select("key").distinct().count() == n
