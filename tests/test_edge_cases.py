@@ -137,3 +137,26 @@ def test_levene_against_formula(spark):
     den = sum((z - ma) ** 2 for z in za) + sum((z - mb) ** 2 for z in zb)
     assert r.statistic == pytest.approx((len(zall) - 2) * num / den)
     assert 0 <= r.p_value <= 1 and not math.isnan(r.p_value)
+
+
+def test_impute_mode_and_feature_target_split(spark):
+    from tidepool.operators.relational import feature_target_split
+
+    df = spark.createDataFrame([(1, "b", 1.0), (2, "a", 2.0), (3, "b", None), (4, None, 4.0)], "k long, s string, y double")
+    filled = {r.k: r.s for r in missing.impute_mode(df, "s").collect()}
+    assert filled == {1: "b", 2: "a", 3: "b", 4: "b"}
+    x, y = feature_target_split(df, "y", ["k"])
+    assert x.columns == ["k", "s"] and y.columns == ["k", "y"]
+
+
+def test_one_hot_all_levels_and_recode(spark):
+    from tidepool.functions.columns import map_values, recode_values
+
+    df = spark.createDataFrame([("M",), ("F",), (None,)], "g string")
+    out = one_hot(df, "g")
+    assert out.columns == ["g", "g_F", "g_M"]
+    assert [(r.g_F, r.g_M) for r in out.collect()] == [(0, 1), (1, 0), (0, 0)]
+    codes = spark.createDataFrame([(6037.0,), (6000.0,), (None,)], "f double")
+    rec = [r[0] for r in codes.select(recode_values(F.col("f"), {6037.0: "LA County"})).collect()]
+    mapped = [r[0] for r in codes.select(map_values(F.col("f"), {6037.0: "LA County"})).collect()]
+    assert rec == ["LA County", "6000.0", None] and mapped == ["LA County", None, None]
