@@ -160,3 +160,12 @@ def test_one_hot_all_levels_and_recode(spark):
     rec = [r[0] for r in codes.select(recode_values(F.col("f"), {6037.0: "LA County"})).collect()]
     mapped = [r[0] for r in codes.select(map_values(F.col("f"), {6037.0: "LA County"})).collect()]
     assert rec == ["LA County", "6000.0", None] and mapped == ["LA County", None, None]
+
+
+def test_data_prep_rejects_unknown_names(spark):
+    from tidepool.plans.properties import data_prep
+
+    df = spark.createDataFrame([(1, 2.0)], "a long, b double")
+    with pytest.raises(KeyError, match="nope"):
+        data_prep(df, ["nope"])
+    assert data_prep(df, ["b"]).columns == ["a"]
