@@ -8,7 +8,9 @@ a longer prefix with more required matches cheaper than many candidates.
 
 Documents that share a prefix shingle meet in the group of the smallest
 signature among them, so a document visits a few groups and not one for each
-shingle.  A group compares its members block by block and returns only links
+shingle.  As a pair shares at least k shingles, each side may stay away from
+groups that account for less than half of k, which spares it the groups of
+passing resemblances.  A group compares its members block by block and returns only links
 that join parts not joined before, never all its pairs.  The components of these
 links are those of all links.
 """
@@ -19,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidepool.llm.components import component_roots
@@ -30,7 +32,8 @@ SHINGLE_WORDS = 5
 PERCENT = 80
 FREQUENT_SHARE = 200  # a shingle in one of so many documents is frequent
 BLOCK_SHINGLES = 1 << 21  # shingles that one comparison task holds at most, on average
-MATCHES = (2, 4, 8, 16)  # numbers of required matches to choose from
+MATCH_PART = 20  # one more match is required for so many shingles
+LENGTHEN = (1, 2, 4)  # times that number, to choose from
 CHECK_COST = 0.2  # of comparing one shingle of a candidate, in units of reading one posting
 
 
@@ -40,6 +43,15 @@ def signature(shingles: np.ndarray) -> int:
     return int(mix(np.array([total], dtype=np.uint64)).view(np.int64)[0])
 
 
+def least_matches(n):
+    """Prefix shingles that a set of ``n`` shares with any similar set, at least."""
+    return 1 + n // MATCH_PART
+
+
+def least_matches_column(n: Column) -> Column:
+    return 1 + F.floor(n / MATCH_PART)
+
+
 def prefix(shingles: np.ndarray, frequent: np.ndarray, counts: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
     """The prefix of a sorted set and how many of its shingles a similar set shares.
 
@@ -61,7 +73,7 @@ def prefix(shingles: np.ndarray, frequent: np.ndarray, counts: np.ndarray, perce
         end = n - overlap + k - 1
         return read[end] + CHECK_COST * n * others[end] / k, k
 
-    best = min({min(k, overlap) for k in MATCHES}, key=cost)
+    best = min({min(k * least_matches(n), overlap) for k in LENGTHEN}, key=cost)
     return shingles[: n - overlap + best], best
 
 
@@ -156,34 +168,46 @@ def near_duplicates(docs: DataFrame, *, words: int = SHINGLE_WORDS, percent: int
     frequent, counts = frequent_shingles(docs, words)
     order = spark.sparkContext.broadcast((frequent, counts))
 
-    @F.arrow_udf("struct<n:bigint,signature:bigint,prefix:array<bigint>>")
+    @F.arrow_udf("struct<n:bigint,signature:bigint,rare:array<bigint>,frequent:array<bigint>>")
     def describe(texts: pa.Array) -> pa.Array:
-        sizes, signs, heads = [], [], []
+        sizes, signs, rare, common = [], [], [], []
         for _, part in slices(texts):
             for own in shingle_sets(part, words):
                 sizes.append(len(own))
                 signs.append(signature(own) if len(own) else None)
-                heads.append(prefix(own, *order.value, percent)[0].view(np.int64) if len(own) else None)
+                head = prefix(own, *order.value, percent)[0] if len(own) else own
+                often = np.isin(head, order.value[0])
+                rare.append(head[~often].view(np.int64))
+                common.append(head[often].view(np.int64))
         return pa.StructArray.from_arrays(
-            [pa.array(sizes, pa.int64()), pa.array(signs, pa.int64()), pa.array(heads, pa.list_(pa.int64()))],
-            names=["n", "signature", "prefix"],
+            [pa.array(sizes, pa.int64()), pa.array(signs, pa.int64()),
+             pa.array(rare, pa.list_(pa.int64())), pa.array(common, pa.list_(pa.int64()))],
+            names=["n", "signature", "rare", "frequent"],
         )
 
     docs.select("doc_id", describe("text").alias("set")).select("doc_id", "set.*").write.parquet(path + "/sets")
     sets = spark.read.parquet(path + "/sets")
     known = sets.where("signature is not null and doc_id is not null")
 
-    # shingles in the prefixes of different sets, with the smallest signature as the place to meet
-    postings = known.select("signature", "n", F.explode("prefix").alias("shingle"))
-    meeting = postings.groupBy("shingle").agg(F.min("signature").alias("place"), F.max("signature").alias("last"))
-    meeting.where("place <> last").select("shingle", "place").write.parquet(path + "/meeting")
-    shared = postings.join(spark.read.parquet(path + "/meeting"), "shingle")
-    least = min(MATCHES)
+    # the smallest signature with a prefix shingle is the place to meet, if there is another one
+    alike = Window.partitionBy("shingle")
+    rare = known.select("signature", "n", F.explode("rare").alias("shingle")).select(
+        "signature", "n", F.min("signature").over(alike).alias("place"), F.max("signature").over(alike).alias("last")
+    )
+    frequent_ones = known.select("signature", "n", F.explode("frequent").alias("shingle"))
+    places = frequent_ones.groupBy("shingle").agg(F.min("signature").alias("place"), F.max("signature").alias("last"))
+    # as few rows as there are frequent shingles
+    often = frequent_ones.join(F.broadcast(places), "shingle").select("signature", "n", "place", "last")
+    spared = F.floor((least_matches_column(F.ceil(F.col("n") * percent / 100)) - 1) / 2)
+    by_weight = Window.partitionBy("signature").orderBy("shingles", "place")
     visits = (
-        shared.groupBy("signature", "n")
-        .agg(F.size(F.collect_set("shingle")).alias("matches"), F.collect_set("place").alias("places"))
-        .where(F.col("matches") >= F.least(F.lit(least), F.ceil(F.col("n") * percent * percent / 10_000)))
-        .select("signature", "n", F.explode("places").alias("place"))
+        rare.union(often)
+        .where("place <> last")
+        .groupBy("signature", "n", "place")
+        .agg(F.count(F.lit(1)).alias("shingles"))
+        .withColumn("so_far", F.sum("shingles").over(by_weight))
+        .where(F.col("so_far") > spared)
+        .select("signature", "n", "place")
     )
     visits.write.parquet(path + "/visits")
     visits = spark.read.parquet(path + "/visits")
