@@ -194,7 +194,8 @@ def near_duplicates(docs: DataFrame, *, words: int = SHINGLE_WORDS, percent: int
     rare = known.select("signature", "n", F.explode("rare").alias("shingle")).select(
         "signature", "n", F.min("signature").over(alike).alias("place"), F.max("signature").over(alike).alias("last")
     )
-    frequent_ones = known.select("signature", "n", F.explode("frequent").alias("shingle"))
+    # copies of a set count once, or the frequent shingles of a text with many copies would flood the join
+    frequent_ones = known.select("signature", "n", F.explode("frequent").alias("shingle")).distinct()
     places = frequent_ones.groupBy("shingle").agg(F.min("signature").alias("place"), F.max("signature").alias("last"))
     # as few rows as there are frequent shingles
     often = frequent_ones.join(F.broadcast(places), "shingle").select("signature", "n", "place", "last")
