@@ -112,9 +112,9 @@ def _shard(key: Column) -> Column:
 class LineIndex:
     """Line references and filters in a folder; each change returns a new index."""
 
-    def __init__(self, spark: SparkSession, references: list[str], filters: str | None, *, min_chars: int,
+    def __init__(self, spark: SparkSession, references: list[str], state: str | None, *, min_chars: int,
                  min_documents: int):
-        self.spark, self.references, self.filters = spark, references, filters
+        self.spark, self.references, self.state = spark, references, state
         self.min_chars, self.min_documents = min_chars, min_documents
 
     @classmethod
@@ -131,9 +131,10 @@ class LineIndex:
 
     def common(self) -> DataFrame:
         """Lines found in enough documents: key, documents, keep_id (the largest doc_id)."""
-        return self._common(self.references)
+        schema = "key binary, documents long, keep_id long"
+        return self.spark.read.parquet(self.state + "/common") if self.state else self.spark.createDataFrame([], schema)
 
-    def _common(self, references: list[str]) -> DataFrame:
+    def _count(self, references: list[str]) -> DataFrame:
         held = (
             self.spark.read.parquet(*references)
             .groupBy("key", "doc_id")
@@ -163,14 +164,14 @@ class LineIndex:
         ).write.parquet(path + "/references")
         references = [*self.references, path + "/references"]
 
-        now = self._common(references).select("key", F.lit(1).alias("is"))
-        was = self._common(self.references).select("key", F.lit(1).alias("was")) if self.references else None
-        turned = now.withColumn("was", F.lit(None)) if was is None else now.join(was, "key", "full")
-        turned = turned.where("is is null or was is null").select(
+        self._count(references).write.parquet(path + "/common")
+        now = self.spark.read.parquet(path + "/common").select("key", F.lit(1).alias("is"))
+        was = self.common().select("key", F.lit(1).alias("was"))
+        turned = now.join(was, "key", "full").where("is is null or was is null").select(
             _shard(F.col("key")).alias("shard"), "key", F.col("is").isNotNull().alias("add")
         )
         schema = "shard int, tables array<binary>"
-        stored = self.spark.read.parquet(self.filters) if self.filters else self.spark.createDataFrame([], schema)
+        stored = self.spark.read.parquet(self.state + "/filters") if self.state else self.spark.createDataFrame([], schema)
 
         def update(changed: pa.Table, old: pa.Table) -> pa.Table:
             tables = old["tables"].to_pylist()
@@ -185,14 +186,14 @@ class LineIndex:
         turned.groupBy("shard").cogroup(stored.groupBy("shard")).applyInArrow(update, schema).write.parquet(
             path + "/filters"
         )
-        return LineIndex(self.spark, references, path + "/filters", min_chars=least,
+        return LineIndex(self.spark, references, path, min_chars=least,
                          min_documents=self.min_documents)
 
     def _candidates(self) -> DataFrame:
         """References that the filters hold possible; all of them if the filters are too large to send."""
         references = self.spark.read.parquet(*self.references).where("change > 0").select("key", "doc_id")
         size = F.aggregate("tables", F.lit(0).cast("long"), lambda n, t: n + F.length(t))
-        rows = self.spark.read.parquet(self.filters)
+        rows = self.spark.read.parquet(self.state + "/filters")
         if (rows.agg(F.sum(size)).first()[0] or 0) > FILTER_BYTES:
             return references
         shared = self.spark.sparkContext.broadcast({r["shard"]: r["tables"] for r in rows.collect()})
