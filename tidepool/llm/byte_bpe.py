@@ -1,86 +1,164 @@
-"""Byte-level BPE encoding and decoding with Spark's higher-order functions.
+"""Byte-level BPE encoding and decoding.
 
-Texts are split into words by the vocabulary's pattern.  Each distinct word is
-an array of its bytes, and a fold over it merges the neighbouring pair with the
-lowest rank until none has a rank.  Ranks come from a literal table in the plan.
+Texts are split into words by the vocabulary's pattern.  The distinct words of
+a slice of texts are folded together as byte arrays: each round merges, in every
+word, the neighbouring pair with the lowest rank, until no pair has one.
 Decoding puts the tokens' bytes together again.
 """
 
 from __future__ import annotations
 
-import json
-import zlib
+import heapq
 from collections.abc import Mapping
 
+import numpy as np
+import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SPLIT_PATTERN = r"(?U)'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-RANK_BUCKETS = 1 << 16
+from tidepool.llm.words import slices
 
+SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+LONG_WORD = 64  # bytes; longer words are merged one by one
+NO_RANK = np.iinfo(np.int64).max
 
-def rank_table(ranks: Mapping[bytes, int]) -> Column:
-    """Ranks by token, as a literal array of small maps so that a lookup reads one of them.
 
-    Bytes are written as hexadecimal text, two digits each.
-    """
-    buckets: list[dict[str, int]] = [{} for _ in range(RANK_BUCKETS)]
-    for token, rank in ranks.items():
-        name = token.hex().upper()
-        buckets[zlib.crc32(name.encode()) % RANK_BUCKETS][name] = rank
-    return F.from_json(F.lit(json.dumps(buckets)), "array<map<string,int>>")
+class Merges:
+    """Ranks of neighbouring tokens: the rank of the token that both make together."""
 
+    def __init__(self, ranks: Mapping[bytes, int]):
+        self.ranks = dict(ranks)
+        pairs = sorted(
+            (ranks[token[:i]] << 32 | ranks[token[i:]], rank)
+            for token, rank in ranks.items()
+            for i in range(1, len(token))
+            if token[:i] in ranks and token[i:] in ranks
+        )
+        self.keys = np.array([k for k, _ in pairs] + [NO_RANK], dtype=np.int64)
+        self.merged = np.array([r for _, r in pairs] + [NO_RANK], dtype=np.int64)
+        self.single = np.array([ranks[bytes([b])] for b in range(256)], dtype=np.int64)
+
+    def rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        keys = left << 32 | right
+        at = np.searchsorted(self.keys, keys)
+        return np.where(self.keys[at] == keys, self.merged[at], NO_RANK)
+
+    def encode(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words in a row, and how many each word has."""
+        out: list[np.ndarray | None] = [None] * len(words)
+        short = []
+        for i, word in enumerate(words):
+            if word in self.ranks:
+                out[i] = np.array([self.ranks[word]])
+            elif len(word) > LONG_WORD:
+                out[i] = self._encode_long(word)
+            else:
+                short.append(i)
+        if short:
+            for i, ids in zip(short, self._fold([words[i] for i in short])):
+                out[i] = ids
+        return np.concatenate([*out, np.zeros(0, dtype=np.int64)]), np.array([len(ids) for ids in out], dtype=np.int64)
+
+    def _fold(self, words: list[bytes]) -> list[np.ndarray]:
+        """One merge in each word and round; words without a ranked pair drop out."""
+        out: list = [None] * len(words)
+        ids = self.single[np.frombuffer(b"".join(words), dtype=np.uint8)]
+        sizes = np.array([len(w) for w in words])
+        number = np.arange(len(words))
+        starts = np.cumsum(sizes) - sizes
+        pair = np.full(len(ids), NO_RANK)  # rank of each token with the next one of its word
+        pair[:-1] = self.rank(ids[:-1], ids[1:])
+        pair[starts + sizes - 1] = NO_RANK
+        while len(number):
+            least = np.minimum.reduceat(pair, starts)
+            done = least == NO_RANK
+            if done.any():
+                for i in np.flatnonzero(done):
+                    out[number[i]] = ids[starts[i] : starts[i] + sizes[i]].copy()
+                left = np.repeat(~done, sizes)
+                ids, pair = ids[left], pair[left]
+                number, sizes, least = number[~done], sizes[~done], least[~done]
+                starts = np.cumsum(sizes) - sizes
+                if not len(number):
+                    break
+            hits = np.flatnonzero(pair == np.repeat(least, sizes))
+            word = np.searchsorted(starts, hits, side="right") - 1
+            at = hits[np.concatenate(([True], word[1:] != word[:-1]))]  # the first of each word
+            ids[at] = least
+            last = at + 1 == starts + sizes - 1
+            keep = np.ones(len(ids), dtype=bool)
+            keep[at + 1] = False
+            ids, pair = ids[keep], pair[keep]
+            at = at - np.arange(len(at))
+            sizes = sizes - 1
+            starts = np.cumsum(sizes) - sizes
+            pair[at] = np.where(last, NO_RANK, self.rank(ids[at], ids[np.minimum(at + 1, len(ids) - 1)]))
+            before = at[at > starts]
+            pair[before - 1] = self.rank(ids[before - 1], ids[before])
+        return out
+
+    def _encode_long(self, word: bytes) -> np.ndarray:
+        """The same merges for one long word, from a heap of its ranked pairs."""
+        ids = self.single[np.frombuffer(word, dtype=np.uint8)].tolist()
+        after, before = list(range(1, len(ids) + 1)), list(range(-1, len(ids) - 1))
+        first = self.rank(np.array(ids[:-1]), np.array(ids[1:])).tolist()
+        heap = [(rank, i, ids[i], ids[i + 1]) for i, rank in enumerate(first) if rank != NO_RANK]
+        heapq.heapify(heap)
+        while heap:
+            rank, i, left, right = heapq.heappop(heap)
+            j = after[i]
+            if ids[i] != left or j >= len(ids) or ids[j] != right:
+                continue  # one side has changed since
+            ids[i], ids[j], after[i] = rank, -1, after[j]
+            if after[i] < len(ids):
+                before[after[i]] = i
+            for a, b in ((before[i], i), (i, after[i])):
+                if a >= 0 and b < len(ids):
+                    new = int(self.rank(np.array([ids[a]]), np.array([ids[b]]))[0])
+                    if new != NO_RANK:
+                        heapq.heappush(heap, (new, a, ids[a], ids[b]))
+        return np.array([i for i in ids if i >= 0])
+
+
+def encode_texts(texts: Column, ranks: Mapping[bytes, int]) -> Column:
+    """The token ids of a text column; null and empty texts have none."""
+    merges = Merges(ranks)
+    pattern = regex.compile(SPLIT_PATTERN)
+
+    @F.arrow_udf("array<int>")
+    def encode(column: pa.Array) -> pa.Array:
+        parts = []
+        for _, part in slices(column):
+            number: dict[str, int] = {}
+            places, ends = [], [0]
+            for text in part.to_pylist():
+                places.extend([number.setdefault(word, len(number)) for word in pattern.findall(text or "")])
+                ends.append(len(places))
+            ids, sizes = merges.encode([word.encode() for word in number])
+            starts, used = np.cumsum(sizes) - sizes, np.array(places, dtype=np.int64)
+            lengths = sizes[used]
+            total = np.concatenate(([0], np.cumsum(lengths)))
+            flat = ids[np.repeat(starts[used] - total[:-1], lengths) + np.arange(total[-1])]
+            parts.append(pa.ListArray.from_arrays(pa.array(total[ends], pa.int32()), pa.array(flat, pa.int32())))
+        return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
+
+    return encode(texts)
 
-def encode_word(word: Column, table: Column) -> Column:
-    """The token ids of one word, given in hexadecimal."""
 
-    def rank(token: Column) -> Column:
-        return F.element_at(F.element_at(table, (F.crc32(token) % RANK_BUCKETS + 1).cast("int")), token)
+def decode_ids(ids: Column, ranks: Mapping[bytes, int]) -> Column:
+    """The bytes that token ids stand for; null for null."""
+    tokens = {rank: token for token, rank in ranks.items()}
 
-    def merge(parts: Column, _: Column) -> Column:
-        pairs = F.transform(
-            F.sequence(F.lit(1), F.size(parts) - 1),
-            lambda i: F.struct(rank(F.concat(F.element_at(parts, i), F.element_at(parts, i + 1))).alias("r"), i.alias("i")),
-        )
-        best = F.array_min(F.filter(pairs, lambda pair: pair["r"].isNotNull()))
-        merged = F.transform(
-            F.array(best["i"]),  # binds the place, so that it is found once
-            lambda i: F.when(i.isNull(), parts).otherwise(
-                F.concat(
-                    F.slice(parts, 1, i - 1),
-                    F.array(F.concat(F.element_at(parts, i), F.element_at(parts, i + 1))),
-                    F.slice(parts, i + 2, F.size(parts)),
-                )
-            ),
+    @F.arrow_udf("binary")
+    def decode(column: pa.Array) -> pa.Array:
+        return pa.array(
+            [None if own is None else b"".join(map(tokens.__getitem__, own)) for own in column.to_pylist()], pa.binary()
         )
-        return F.when(F.size(parts) < 2, parts).otherwise(F.element_at(merged, 1))
-
-    single = F.regexp_extract_all(word, F.lit("(..)"), 1)
-    folded = F.aggregate(F.sequence(F.lit(1), F.size(single)), single, merge)
-    return F.when(rank(word).isNotNull(), F.array(rank(word))).otherwise(F.transform(folded, rank))
-
-
-def encode_texts(docs: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
-    """doc_id and ids of every text; each distinct word is encoded once."""
-    pieces = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row")).select(
-        "row",
-        "doc_id",
-        F.posexplode_outer(F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(SPLIT_PATTERN), 0)).alias("place", "piece"),
-    ).select("row", "doc_id", "place", F.hex(F.encode("piece", "UTF-8")).alias("word"))
-    words = pieces.where("word is not null").select("word").distinct()
-    encoded = words.withColumn("ids", encode_word(F.col("word"), rank_table(ranks)))
-    return (
-        pieces.join(encoded, "word", "left")
-        .groupBy("row", "doc_id")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "ids"))).alias("parts"))
-        .select("doc_id", F.flatten(F.filter("parts.ids", lambda ids: ids.isNotNull())).alias("ids"))
-    )
 
+    return decode(ids)
 
-def decode_ids(ids: Column, ranks: Mapping[bytes, int]) -> Column:
-    """The bytes that token ids stand for."""
-    tokens = [b""] * (max(ranks.values(), default=-1) + 1)
-    for token, rank in ranks.items():
-        tokens[rank] = token
-    names = F.from_json(F.lit(json.dumps([t.hex() for t in tokens])), "array<string>")
-    return F.unhex(F.array_join(F.transform(ids, lambda i: F.element_at(names, i + 1)), ""))
+
+def encoded_documents(docs: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
+    """doc_id and ids of every document; repeated rows and null ids get a row each."""
+    return docs.select("doc_id", encode_texts(F.coalesce("text", F.lit("")), ranks).alias("ids"))

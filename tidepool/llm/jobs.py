@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.llm.byte_bpe import decode_ids, encode_texts
+from tidepool.llm.byte_bpe import decode_ids, encoded_documents
 from tidepool.llm.exact_dedup import exact_duplicates
 from tidepool.llm.jaccard_join import near_duplicates
 from tidepool.llm.license_scan import scan_licences
@@ -89,7 +89,7 @@ def licence_notices(spark: SparkSession, base_dir: str) -> DataFrame:
 def round_trip_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
     """Encode every document, decode the ids, and return digests of both."""
     ranks = read_ranks(ranks_file())
-    encoded = encode_texts(table(spark, base_dir, "documents"), ranks)
+    encoded = encoded_documents(table(spark, base_dir, "documents"), ranks)
     return encoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
