@@ -89,10 +89,11 @@ def write_archive(
     rows.join(groups, "sha256").select("sha256", F.encode(header, "UTF-8").alias("header")).write.parquet(
         folder + "/headers"
     )
-    first = keyed.select("page_id", "sha256", "payload").join(
-        groups, keyed["page_id"].eqNullSafe(groups["first_id"]) & (keyed["sha256"] == groups["sha256"]), "left_semi"
-    )
-    first.dropDuplicates(["page_id", "sha256"]).select("sha256", "payload").write.parquet(folder + "/payloads")
+    # one of the rows that hold a payload under its first id; both steps share one exchange
+    owner = lambda page: F.coalesce(page, F.lit(-(2**63))).alias("owner")
+    keyed.select("sha256", owner(F.col("page_id")), "payload").join(
+        groups.select("sha256", owner(F.col("first_id"))), ["sha256", "owner"]
+    ).dropDuplicates(["sha256", "owner"]).select("sha256", "payload").write.parquet(folder + "/payloads")
 
 
 def _field(name: str) -> Column:
