@@ -1,8 +1,8 @@
 """Byte-level BPE encoding and decoding.
 
-Texts are split into words by the vocabulary's pattern.  The distinct words of
-a slice of texts are folded together as byte arrays: each round merges, in every
-word, the neighbouring pair with the lowest rank, until no pair has one.
+Texts are split into words by the vocabulary's pattern.  Each task
+folds its distinct words together as byte arrays: a round merges, in every word,
+the neighbouring pair with the lowest rank, until no pair has one.
 Decoding puts the tokens' bytes together again.
 """
 
@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Mapping
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,7 @@ from tidepool.llm.words import slices
 
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 LONG_WORD = 64  # bytes; longer words are merged one by one
+MOST_WORDS = 300_000  # encoded words that a task remembers
 NO_RANK = np.iinfo(np.int64).max
 
 
@@ -121,26 +123,51 @@ class Merges:
         return np.array([i for i in ids if i >= 0])
 
 
+class Numbers(dict):
+    """Numbers keys in the order in which they are first asked for."""
+
+    def __missing__(self, key: str) -> int:
+        self[key] = number = len(self)
+        return number
+
+
+class WordIds:
+    """Encoded words by number, each encoded once until the memory is full."""
+
+    def __init__(self, merges: Merges):
+        self.merges = merges
+        self.clear()
+
+    def clear(self) -> None:
+        self.number = Numbers()
+        self.ids = self.sizes = np.zeros(0, dtype=np.int64)
+
+    def encode(self, texts: list[list[str]]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of texts given as words, and where each text's ids start and end."""
+        if len(self.number) > MOST_WORDS:
+            self.clear()
+        known = len(self.number)
+        ends = np.cumsum([0, *map(len, texts)])
+        used = np.fromiter(map(self.number.__getitem__, chain.from_iterable(texts)), dtype=np.int64, count=ends[-1])
+        ids, sizes = self.merges.encode([word.encode() for word in islice(self.number, known, None)])
+        self.ids, self.sizes = np.concatenate((self.ids, ids)), np.concatenate((self.sizes, sizes))
+        starts = np.cumsum(self.sizes) - self.sizes
+        lengths = self.sizes[used]
+        total = np.concatenate(([0], np.cumsum(lengths)))
+        return self.ids[np.repeat(starts[used] - total[:-1], lengths) + np.arange(total[-1])], total[ends]
+
+
 def encode_texts(texts: Column, ranks: Mapping[bytes, int]) -> Column:
     """The token ids of a text column; null and empty texts have none."""
-    merges = Merges(ranks)
+    words = WordIds(Merges(ranks))
     pattern = regex.compile(SPLIT_PATTERN)
 
     @F.arrow_udf("array<int>")
     def encode(column: pa.Array) -> pa.Array:
         parts = []
         for _, part in slices(column):
-            number: dict[str, int] = {}
-            places, ends = [], [0]
-            for text in part.to_pylist():
-                places.extend([number.setdefault(word, len(number)) for word in pattern.findall(text or "")])
-                ends.append(len(places))
-            ids, sizes = merges.encode([word.encode() for word in number])
-            starts, used = np.cumsum(sizes) - sizes, np.array(places, dtype=np.int64)
-            lengths = sizes[used]
-            total = np.concatenate(([0], np.cumsum(lengths)))
-            flat = ids[np.repeat(starts[used] - total[:-1], lengths) + np.arange(total[-1])]
-            parts.append(pa.ListArray.from_arrays(pa.array(total[ends], pa.int32()), pa.array(flat, pa.int32())))
+            ids, bounds = words.encode([pattern.findall(text or "") for text in part.to_pylist()])
+            parts.append(pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids, pa.int32())))
         return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
 
     return encode(texts)
@@ -148,13 +175,26 @@ def encode_texts(texts: Column, ranks: Mapping[bytes, int]) -> Column:
 
 def decode_ids(ids: Column, ranks: Mapping[bytes, int]) -> Column:
     """The bytes that token ids stand for; null for null."""
-    tokens = {rank: token for token, rank in ranks.items()}
+    tokens = [b""] * (max(ranks.values(), default=-1) + 1)
+    for token, rank in ranks.items():
+        tokens[rank] = token
+    content = np.frombuffer(b"".join(tokens), dtype=np.uint8)
+    sizes = np.array([len(t) for t in tokens])
+    starts = np.cumsum(sizes) - sizes
 
     @F.arrow_udf("binary")
     def decode(column: pa.Array) -> pa.Array:
-        return pa.array(
-            [None if own is None else b"".join(map(tokens.__getitem__, own)) for own in column.to_pylist()], pa.binary()
-        )
+        out = []
+        for own in column:
+            if own.is_valid:
+                used = own.values.to_numpy()
+                lengths = sizes[used]
+                ends = np.cumsum(lengths)
+                shift = np.repeat(starts[used] - ends + lengths, lengths)
+                out.append(content[shift + np.arange(len(shift))].tobytes())
+            else:
+                out.append(None)
+        return pa.array(out, pa.binary())
 
     return decode(ids)
 
