@@ -10,10 +10,11 @@ Both are exactly-once under restarts and neither deletes anything:
   a restart from the checkpoints neither loses nor repeats rows.  Use the
   RocksDB state store provider on a cluster, since the id set grows with
   the data.
-* The latest-sales table is versioned: merging batch ``n`` reads version
-  ``n - 1`` and writes version ``n`` whole, again as a fresh attempt.
-  Rerunning a batch rebuilds the same content; an attempt without its
-  ``_SUCCESS`` marker is ignored.
+* The latest-sales table is versioned: a merge reads the newest version and
+  writes the next one whole, again as a fresh attempt.  Merging rows twice
+  changes nothing, so a replayed batch does no harm; an attempt without its
+  ``_SUCCESS`` marker is ignored.  A version's name says up to which
+  ``recorded_at`` the sales are merged, so later calls take up from there.
 
 The merge keeps, per parcel, every sale on the greatest non-null date seen so
 far (ties kept, copies once), so the result does not depend on how the feed
@@ -22,6 +23,7 @@ is cut into batches or on arrival order.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +34,7 @@ from tidepool.functions.dates import parse_date
 from tidepool.sources.stored import new_attempt, newest_complete_attempt, subfolders
 from tidepool.sources.tables import SCHEMAS
 
+TIME_FORMAT = "%Y%m%dT%H%M%S%f"
 LATEST_COLUMNS = ["parcelid", "sale_id", "logerror", "transactiondate", "recorded_at"]
 
 
@@ -97,57 +100,66 @@ def merge_latest(current: DataFrame | None, batch: DataFrame) -> DataFrame:
     return both.join(latest, ["parcelid", "transactiondate"]).dropDuplicates(["sale_id"]).select(*LATEST_COLUMNS)
 
 
-def _versions(spark: SparkSession, table_path: str) -> dict[int, str]:
-    """Version number -> a complete attempt folder holding it."""
-    out = {}
-    for folder, m in subfolders(spark, table_path, r"v=(\d+)"):
+def _newest_version(spark: SparkSession, table_path: str) -> tuple[int, str | None, dt.datetime | None]:
+    """Number, complete attempt folder and merged-until time of the newest version; number -1 if there is none."""
+    newest: tuple[int, str | None, dt.datetime | None] = (-1, None, None)
+    for folder, m in subfolders(spark, table_path, r"v=(\d+)(?:-until=(\w+))?"):
         attempt = newest_complete_attempt(spark, folder)
-        if attempt is not None:
-            out[int(m.group(1))] = attempt
-    return out
+        if attempt is not None and int(m.group(1)) > newest[0]:
+            until = m.group(2) and dt.datetime.strptime(m.group(2), TIME_FORMAT)
+            newest = int(m.group(1)), attempt, until or None
+    return newest
 
 
-def read_latest(spark: SparkSession, table_path: str, before: int | None = None) -> DataFrame | None:
-    """The newest complete version (below ``before`` when given), or None."""
-    vs = {v: p for v, p in _versions(spark, table_path).items() if before is None or v < before}
-    if not vs:
-        return None
-    return spark.read.parquet(vs[max(vs)]).select(*LATEST_COLUMNS)
+def read_latest(spark: SparkSession, table_path: str) -> DataFrame | None:
+    """The newest complete version, or None."""
+    _, attempt, _ = _newest_version(spark, table_path)
+    return None if attempt is None else spark.read.parquet(attempt).select(*LATEST_COLUMNS)
 
 
-def merge_latest_batch(batch: DataFrame, batch_no: int, table_path: str) -> None:
-    """Write version ``batch_no`` = previous complete version merged with ``batch``."""
+def merge_latest_batch(batch: DataFrame, table_path: str, until: dt.datetime | None = None) -> None:
+    """Write the next version: the newest one merged with ``batch``.
+
+    ``until`` says that all sales recorded before then are merged now; without
+    it the statement of the newest version stays.
+    """
     spark = batch.sparkSession
-    prev = read_latest(spark, table_path, before=batch_no)
-    merge_latest(prev, batch).write.parquet(new_attempt(f"{table_path}/v={batch_no}"))
+    number, _, before = _newest_version(spark, table_path)
+    until = until or before
+    name = f"v={number + 1}" + (f"-until={until.strftime(TIME_FORMAT)}" if until else "")
+    merge_latest(read_latest(spark, table_path), batch).write.parquet(new_attempt(f"{table_path}/{name}"))
 
 
 def upsert_latest_sales(sales: DataFrame, table_path: str, cuts: Sequence) -> DataFrame:
     """Merge ``sales`` into the stored table in batches cut at ``recorded_at``.
 
     Batch ``i`` holds rows with ``cuts[i-1] <= recorded_at < cuts[i]`` (open
-    ends).  Completed batches are skipped, so a rerun after a stop resumes
-    where it left off.
+    ends).  Sales recorded before the time that the stored table has reached
+    are not merged again, so a call after a stop, with other cuts or with a
+    table that has grown takes up where the last one ended.
     """
     spark = sales.sparkSession
-    bounds = [None, *cuts, None]
-    done = set(_versions(spark, table_path))
-    for i in range(len(bounds) - 1):
-        if i in done:
+    last = sales.agg(F.max("recorded_at")).first()[0]
+    bounds = [None, *sorted(cuts), None]
+    for lo, hi in zip(bounds[:-1], bounds[1:]):
+        reached = _newest_version(spark, table_path)[2]
+        if reached is not None and hi is not None and hi <= reached:
             continue
-        lo, hi = bounds[i], bounds[i + 1]
+        lo = max((t for t in (lo, reached) if t is not None), default=None)
         cond = F.lit(True)
         if lo is not None:
             cond = cond & (F.col("recorded_at") >= F.lit(lo))
         if hi is not None:
             cond = cond & (F.col("recorded_at") < F.lit(hi))
-        merge_latest_batch(sales.where(cond), i, table_path)
+        # a cut beyond the last sale says nothing about sales still to come before it
+        until = min((t for t in (hi, last) if t is not None), default=None)
+        merge_latest_batch(sales.where(cond), table_path, until)
     return read_latest(spark, table_path)
 
 
 def start_latest_sales(stream: DataFrame, table_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Keep the latest-sales table current from a sales stream."""
-    writer = stream.writeStream.foreachBatch(lambda b, i: merge_latest_batch(b, i, table_path)).option(
+    writer = stream.writeStream.foreachBatch(lambda batch, _: merge_latest_batch(batch, table_path)).option(
         "checkpointLocation", checkpoint
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -159,9 +171,7 @@ def yearly_cuts(sales: DataFrame) -> list:
     row = sales.agg(F.min("recorded_at").alias("lo"), F.max("recorded_at").alias("hi")).first()
     if row["lo"] is None:
         return []
-    import datetime as _dt
-
-    return [_dt.datetime(y, 1, 1) for y in range(row["lo"].year + 1, row["hi"].year + 1)]
+    return [dt.datetime(y, 1, 1) for y in range(row["lo"].year + 1, row["hi"].year + 1)]
 
 
 def upsert_latest_sales_job(spark: SparkSession, base_dir: str) -> DataFrame:
