@@ -56,6 +56,7 @@ class IterativeImputer:
         cols = list(cols)
         stats = train.agg(
             *[F.avg(col(c)).alias(f"m{i}") for i, c in enumerate(cols)],
+            *[F.stddev_pop(col(c)).alias(f"s{i}") for i, c in enumerate(cols)],
             *[F.count_if(col(c).isNull()).alias(f"n{i}") for i, c in enumerate(cols)],
             *[F.max(F.abs(col(c))).alias(f"a{i}") for i, c in enumerate(cols)],
         ).first()
@@ -66,8 +67,11 @@ class IterativeImputer:
         limit = tol * max(float(stats[f"a{i}"] or 0.0) for i in range(len(cols)))
         cur = cut_lineage(model._start(train.select(*[col(c) for c in cols])))
         d = len(cols)
+        # centred and scaled columns, so that large ones do not drown the others and the intercept
+        mean = np.array([model.means[c] for c in cols])
+        scale = np.array([float(stats[f"s{i}"] or 1.0) for i in range(d)])
         for _ in range(max_iter):
-            z = [F.lit(1.0)] + [F.col(f"__f_{c}") for c in cols]
+            z = [F.lit(1.0)] + [(F.col(f"__f_{c}") - float(m)) / float(s) for c, m, s in zip(cols, mean, scale)]
             sums = []
             for j in incomplete:
                 obs = F.col(f"__o_{j}")
@@ -87,7 +91,10 @@ class IterativeImputer:
                 y = full[keep, jj]
                 reg = ridge * np.eye(len(keep))
                 reg[0, 0] = 0.0
-                models[j] = np.linalg.lstsq(A + reg, y, rcond=None)[0]
+                fit = np.linalg.lstsq(A + reg, y, rcond=None)[0]
+                others = np.array(keep[1:], dtype=int) - 1
+                slopes = fit[1:] * scale[jj - 1] / scale[others]
+                models[j] = np.concatenate(([mean[jj - 1] + fit[0] * scale[jj - 1] - slopes @ mean[others]], slopes))
             stepped = model._round(cur.withColumns({f"__prev_{c}": F.col(f"__f_{c}") for c in incomplete}), models)
             moved = F.greatest(F.lit(0.0), *[F.abs(F.col(f"__f_{c}") - F.col(f"__prev_{c}")) for c in incomplete])
             nxt = cut_lineage(stepped.withColumn("__moved", moved).drop(*[f"__prev_{c}" for c in incomplete]))
