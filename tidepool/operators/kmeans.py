@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 from tidepool.functions.columns import col
 
 DEFAULT_SEEDS = tuple(range(10))
-MAX_POLISH_STEPS = 100
 RESTART_THREADS = 8
 POINTS_PER_PARTITION = 250_000
 INIT_STEPS = 5  # k-means|| oversampling rounds
@@ -79,28 +78,32 @@ def _canonical(centres):
 
 
 def polish(pts: DataFrame, features: Sequence[str], centres) -> KMeansModel:
-    """Lloyd steps on weighted points until the centres stop changing.
+    """Lloyd steps on weighted points until no point changes its cluster.
 
     Each step is one aggregate returning k rows; clusters keep canonical
     (sorted-centre) numbering, so tie-breaking by lower number is stable.
     """
     features = tuple(features)
     cur = _canonical(centres)
-    for _ in range(MAX_POLISH_STEPS):
-        m = KMeansModel(features, cur, 0.0)
+    before = moved_to = None
+    while True:  # ends when no point changes its cluster
+        here = KMeansModel(features, cur, 0.0).nearest()
+        there = F.lit(-1) if before is None else F.get(F.array(*map(F.lit, moved_to)), before.nearest())
         rows = (
-            pts.withColumn("__c", m.nearest())
+            pts.withColumns({"__c": here, "__moved": here != there})
             .groupBy("__c")
-            .agg(*[(F.sum(F.col("__w") * col(f)) / F.sum("__w")).alias(f"__m{j}") for j, f in enumerate(features)])
+            .agg(F.count_if("__moved").alias("__moved"),
+                 *[(F.sum(F.col("__w") * col(f)) / F.sum("__w")).alias(f"__m{j}") for j, f in enumerate(features)])
             .collect()
         )
+        if not any(r["__moved"] for r in rows):
+            break
         new = list(cur)
         for r in rows:
             new[r["__c"]] = tuple(r[f"__m{j}"] for j in range(len(features)))
-        new = _canonical(new)
-        if new == cur:
-            break
-        cur = new
+        before, order = KMeansModel(features, cur, 0.0), sorted(range(len(new)), key=lambda i: new[i])
+        moved_to = [order.index(i) for i in range(len(new))]
+        cur = _canonical(new)
     m = KMeansModel(features, cur, 0.0)
     inertia = pts.agg(F.sum(F.col("__w") * m.min_sq_distance()).alias("s")).first()["s"]
     return KMeansModel(features, cur, float(inertia or 0.0))

@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 from tidepool.functions.columns import col
 from tidepool.session import cut_lineage
 
-MAX_ROUNDS = 64
 GROWTH = 4.0  # radius factor between rounds
 
 
@@ -79,7 +78,7 @@ def exact_knn(queries: DataFrame, donors: DataFrame, k: int, r0: float, max_radi
     pending = queries
     found = []
     radius = float(r0)
-    for _ in range(MAX_ROUNDS):
+    while True:  # the radius grows until it spans all points
         last = radius >= max_radius
         size = F.lit(radius) / F.col("scale")
         q = pending.select("qkey", "sub", "xs", "scale", _cell(F.col("xs"), size, width).alias("__base"))
@@ -211,7 +210,9 @@ def knn_impute(df: DataFrame, key: str, target: str, features: Sequence[str], k:
     present = F.filter(coords(feats), lambda x: x.isNotNull())
     # each row with a missing target finds its query: the smallest key with the same pattern and values
     qid = needy.groupBy(pattern_expr.alias("__p"), present.alias("__x")).agg(F.min(col(key)).cast("long").alias("qkey"))
-    keyed = df.withColumns({"__p": F.when(col(target).isNull(), pattern_expr), "__x": F.when(col(target).isNull(), present)})
+    # only rows without a target look for a fill
+    keyed = needy.withColumns({"__p": pattern_expr, "__x": present})
     out = keyed.join(qid, ["__p", "__x"], "left").join(fills, "qkey", "left")
+    out = out.unionByName(df.where(col(target).isNotNull()), allowMissingColumns=True)
     filled = F.coalesce(col(target).cast("double"), F.col("__fill"), F.lit(mean_all))
     return out.select(*[filled.alias(c) if c == target else col(c) for c in df.columns])
