@@ -53,11 +53,9 @@ def box_stats(df: DataFrame, group: str, value: str, k: float = 1.5) -> DataFram
         F.count(F.lit(1)).alias("n"),
         F.min(F.when(F.col("__v") >= F.col("__lo"), F.col("__v"))).alias("whisker_low"),
         F.max(F.when(F.col("__v") <= F.col("__hi"), F.col("__v"))).alias("whisker_high"),
+        F.count_if((F.col("__v") < F.col("__lo")) | (F.col("__v") > F.col("__hi"))).alias("flier_count"),
     )
-    fl = j.join(agg.select("__g", "whisker_low", "whisker_high"), "__g").groupBy("__g").agg(
-        F.count_if((F.col("__v") < F.col("whisker_low")) | (F.col("__v") > F.col("whisker_high"))).alias("flier_count")
-    )
-    return agg.join(fl, "__g").select(
+    return agg.select(
         F.col("__g").alias(group), "n", "q1", "median", "q3", "whisker_low", "whisker_high", "flier_count"
     )
 

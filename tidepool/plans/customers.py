@@ -246,8 +246,9 @@ def nearest_neighbors_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def k_distance_curve_job(spark: SparkSession, base_dir: str) -> DataFrame:
     from tidepool.operators.ordering import with_position
 
-    nn = nearest_neighbors_job(spark, base_dir).where(F.col("rank") == 2).select("distance")
-    return with_position(nn, [F.col("distance").asc()], "position", start=0).select("position", "distance")
+    nn = nearest_neighbors_job(spark, base_dir).where(F.col("rank") == 2).select("customer_id", "distance")
+    # most distances are equal; the id spreads them over the sorted partitions
+    return with_position(nn, [F.col("distance").asc(), F.col("customer_id").asc()], "position", start=0).select("position", "distance")
 
 
 def impute_knn_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -14,9 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 def read_jdbc_ranges(spark: SparkSession, url: str, table: str, column: str, num_partitions: int,
                      properties: dict[str, str] | None = None) -> DataFrame:
     props = dict(properties or {})
+    dialect = spark.sparkContext._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url)
+    quoted = dialect.quoteIdentifier(column)
     bounds = (
         spark.read.format("jdbc").option("url", url).options(**props)
-        .option("query", f'SELECT MIN("{column}") AS LO, MAX("{column}") AS HI FROM {table}')
+        .option("query", f'SELECT MIN({quoted}) AS LO, MAX({quoted}) AS HI FROM {table}')
         .load().first()
     )
     lo, hi = bounds[0], bounds[1]
