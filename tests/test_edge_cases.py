@@ -24,12 +24,12 @@ def test_quartiles_and_fences(nine):
     assert (f.q1, f.q3, f.lower, f.upper) == (2.75, 6.25, -2.5, 11.5)
 
 
-@pytest.mark.parametrize("max_rows", [0, 1000])
-def test_quantile_paths_agree(nine, max_rows):
-    q = {r.probability: r.value for r in exact_quantiles(nine, ["x"], [0.25, 0.5, 0.75], max_rows=max_rows).collect()}
+@pytest.mark.parametrize("accuracy", [5, 10_000])
+def test_quantiles_with_and_without_groups(nine, accuracy):
+    q = {r.probability: r.value for r in exact_quantiles(nine, ["x"], [0.25, 0.5, 0.75], accuracy=accuracy).collect()}
     assert q == {0.25: 2.75, 0.5: 4.5, 0.75: 6.25}
     g = nine.withColumn("g", F.when(F.col("k") < 4, "a").otherwise("b"))
-    grouped = {(r.g, r.probability): r.value for r in exact_quantiles(g, ["x"], [0.5], ["g"], max_rows=max_rows).collect()}
+    grouped = {(r.g, r.probability): r.value for r in exact_quantiles(g, ["x"], [0.5], ["g"], accuracy=accuracy).collect()}
     assert grouped == {("a", 0.5): 2.5, ("b", 0.5): 6.5}
 
 

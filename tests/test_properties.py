@@ -17,8 +17,8 @@ def test_quantiles_match_numpy_any_partitioning(spark, vals, parts):
     df = spark.createDataFrame([(i, v) for i, v in enumerate(vals)], "k long, x double").repartition(parts)
     present = np.array([v for v in vals if v is not None])
     probs = [0.0, 0.1, 0.25, 0.5, 0.9, 1.0]
-    for max_rows in (0, 10**6):
-        got = {r.probability: r.value for r in exact_quantiles(df, ["x"], probs, max_rows=max_rows).collect()}
+    for accuracy in (10, 10_000):
+        got = {r.probability: r.value for r in exact_quantiles(df, ["x"], probs, accuracy=accuracy).collect()}
         if len(present) == 0:
             assert got == {}
         else:

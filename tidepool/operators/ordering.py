@@ -42,3 +42,25 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "position"
         .alias(name),
     )
     return out.drop("__pid", "__mid", "__off")
+
+
+def with_running_total(df: DataFrame, keys: Sequence[str], order: Sequence[str], amount: str, name: str) -> DataFrame:
+    """``df`` with ``name``, the sum of ``amount`` in its key's rows up to and including this one in ``order``.
+
+    Keys are not null.  A key's rows may span many partitions, as in ``with_position``.
+    """
+    tagged = cut_lineage(
+        df.orderBy(*keys, *order)
+        .withColumn("__pid", F.spark_partition_id())
+        .withColumn("__mid", F.monotonically_increasing_id())
+    )
+    parts = tagged.groupBy(*keys, "__pid").agg(F.sum(amount).alias("__sum"))
+    before = Window.partitionBy(*keys).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = parts.select(*keys, "__pid", F.coalesce(F.sum("__sum").over(before), F.lit(0)).alias("__off"))
+    here = Window.partitionBy(*keys, "__pid").orderBy("__mid").rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        tagged.withColumn(name, F.sum(amount).over(here))
+        .join(offsets, [*keys, "__pid"])
+        .withColumn(name, F.col(name) + F.col("__off"))
+        .drop("__pid", "__mid", "__off")
+    )

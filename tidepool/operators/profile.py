@@ -7,15 +7,17 @@ column, and the results are long-form DataFrames keyed by ``column_name``.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidepool.functions.columns import col, numeric_columns, string_columns
 from tidepool.operators.ordering import with_position
-from tidepool.operators.quantiles import exact_quantiles, unpivot_values
+from tidepool.operators.quantiles import quantiles_by_key, unpivot_values
+from tidepool.session import cut_lineage
 
 DESCRIBE_PROBS = (0.25, 0.5, 0.75)
 
@@ -52,26 +54,13 @@ def table_info(df: DataFrame) -> DataFrame:
 def describe(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """count, mean, sample std, min, exact quartiles, max and range per numeric column."""
     cols = list(numeric_columns(df) if cols is None else cols)
-    spark = df.sparkSession
-    long = unpivot_values(df, cols)
-    basic = long.groupBy("column_name").agg(
-        F.count(F.lit(1)).alias("count"),
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"),
-        F.min("value").alias("min"),
-        F.max("value").alias("max"),
-    )
-    q = exact_quantiles(df, cols, DESCRIBE_PROBS).groupBy("column_name").pivot("probability", list(DESCRIBE_PROBS)).agg(F.first("value"))
-    q = q.select("column_name", *[F.col(f"`{p}`").alias(n) for p, n in zip(DESCRIBE_PROBS, ("p25", "p50", "p75"))])
-    order = _rows_df(spark, [(c, i) for i, c in enumerate(cols)], "column_name string, __pos int")
-    out = order.join(basic, "column_name", "left").join(q, "column_name", "left")
-    return out.orderBy("__pos").select(
-        "column_name",
-        F.coalesce(F.col("count"), F.lit(0)).alias("count"),
-        "mean",
-        F.when(F.col("count") >= 2, F.col("std")).alias("std"),
-        "min", "p25", "p50", "p75", "max",
-        (F.col("max") - F.col("min")).alias("range"),
+    stats = quantiles_by_key(unpivot_values(df, cols), ["column_name"], DESCRIBE_PROBS, [
+        F.avg("value").alias("mean"), F.stddev_samp("value").alias("std"), F.min("value").alias("min"), F.max("value").alias("max"),
+    ])
+    order = _rows_df(df.sparkSession, [(c, i) for i, c in enumerate(cols)], "column_name string, __pos int")
+    return order.join(stats, "column_name", "left").orderBy("__pos").selectExpr(
+        "column_name", "coalesce(n, 0L) as count", "mean", "if(n >= 2, std, null) as std", "min",
+        "quantiles[0] as p25", "quantiles[1] as p50", "quantiles[2] as p75", "max", "max - min as range",
     )
 
 
@@ -115,9 +104,10 @@ def bin_edges(lo: float, hi: float, bins: int) -> list[float]:
     return [float(e) for e in edges]
 
 
-def _bin_index(c, edges: Sequence[float]):
-    """1-based index of the right-closed bin of ``c`` over ``edges``."""
-    return F.lit(1) + sum((F.when(c > F.lit(float(e)), 1).otherwise(0) for e in edges[1:-1]), F.lit(0))
+def _bin_index(column: str, edges: Sequence[float]) -> Column:
+    """1-based index of the right-closed bin of ``column`` over ``edges``; null stays null."""
+    name = "`" + column.replace("`", "``") + "`"
+    return F.expr(" + ".join(["1", *[f"int(double({name}) > double('{e!r}'))" for e in edges[1:-1]]]))
 
 
 def binned_counts(df: DataFrame, column: str, bins: int = 10) -> DataFrame:
@@ -129,7 +119,7 @@ def binned_counts(df: DataFrame, column: str, bins: int = 10) -> DataFrame:
     edges = bin_edges(float(mm["lo"]), float(mm["hi"]), bins)
     counts = (
         df.where(col(column).isNotNull())
-        .groupBy(_bin_index(col(column).cast("double"), edges).alias("bin"))
+        .groupBy(_bin_index(column, edges).alias("bin"))
         .agg(F.count(F.lit(1)).alias("count"))
     )
     frame = _rows_df(spark, [(i + 1, edges[i], edges[i + 1]) for i in range(bins)], "bin int, lower double, upper double")
@@ -225,53 +215,54 @@ def group_aggregate(df: DataFrame, key: str, cols: Sequence[str], aggs: Sequence
 
 
 def summarize(df: DataFrame, key: str, bins: int = 10) -> DataFrame:
-    """One long report (section, column_name, item, value) bundling the profiles."""
+    """One long report (section, column_name, item, value) bundling the profiles.
+
+    The table is read three times: twice for the statistics of its numeric
+    columns, and once to count text values, bins and nulls together.
+    """
     spark = df.sparkSession
-    info = table_info(df)
-    parts = [
-        info.select(F.lit("info").alias("section"), "column_name", F.lit("non_null_count").alias("item"), F.col("non_null_count").cast("double").alias("value")),
-        info.select(F.lit("info"), "column_name", F.lit("position"), F.col("position").cast("double")),
-        info.limit(1).select(F.lit("info"), F.lit("*"), F.lit("row_count"), F.col("row_count").cast("double")),
-        info.limit(1).select(F.lit("info"), F.lit("*"), F.lit("column_count"), F.col("column_count").cast("double")),
-    ]
     desc = describe(df)
-    items = ["count", "mean", "std", "min", "p25", "p50", "p75", "max", "range"]
-    parts.append(
-        desc.select(
-            F.lit("describe"), "column_name",
-            F.explode(F.array(*[F.struct(F.lit(i).alias("item"), F.col(i).cast("double").alias("value")) for i in items])).alias("kv"),
-        ).select("describe", "column_name", "kv.item", "kv.value")
-    )
+    edges = {r["column_name"]: bin_edges(r["min"], r["max"], bins)  # one row per column
+             for r in desc.select("column_name", "min", "max").collect() if r["min"] is not None}
     texts = string_columns(df)
-    if texts:
-        stacked = df.select(
-            F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), col(c).alias("v")) for c in texts])).alias("kv")
-        ).select("kv.*").where(F.col("v").isNotNull())
-        parts.append(stacked.groupBy("column_name", "v").agg(F.count(F.lit(1)).cast("double").alias("value"))
-                     .select(F.lit("value_counts"), "column_name", F.col("v").alias("item"), "value"))
-    nums = numeric_columns(df)
-    if nums:
-        mm = df.agg(*[F.min(col(c)).alias(f"__lo{i}") for i, c in enumerate(nums)], *[F.max(col(c)).alias(f"__hi{i}") for i, c in enumerate(nums)]).first()
-        structs = []
-        frames = []
-        for i, c in enumerate(nums):
-            if mm[f"__lo{i}"] is None:
-                continue
-            edges = bin_edges(float(mm[f"__lo{i}"]), float(mm[f"__hi{i}"]), bins)
-            structs.append(F.struct(F.lit(c).alias("column_name"), F.when(col(c).isNotNull(), _bin_index(col(c).cast("double"), edges)).alias("bin")))
-            frames += [(c, b) for b in range(1, bins + 1)]
-        if structs:
-            binned = df.select(F.explode(F.array(*structs)).alias("kv")).select("kv.*").where(F.col("bin").isNotNull())
-            counts = binned.groupBy("column_name", "bin").agg(F.count(F.lit(1)).alias("n"))
-            frame = spark.createDataFrame(frames, "column_name string, bin int")
-            parts.append(frame.join(counts, ["column_name", "bin"], "left").select(
-                F.lit("binned_counts"), "column_name", F.col("bin").cast("string"), F.coalesce(F.col("n"), F.lit(0)).cast("double")))
-    nbc = nulls_by_column(df)
-    parts.append(nbc.select(F.lit("nulls_by_column"), "column_name", F.lit("num_rows_missing"), F.col("num_rows_missing").cast("double")))
-    parts.append(nbc.select(F.lit("nulls_by_column"), "column_name", F.lit("null_fraction"), F.col("null_fraction")))
-    nbr = nulls_by_row(df, key).groupBy("num_features_missing").agg(F.count(F.lit(1)).cast("double").alias("value"))
-    parts.append(nbr.select(F.lit("nulls_by_row"), F.lit("*"), F.col("num_features_missing").cast("string"), "value"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.union(p)
-    return out.toDF("section", "column_name", "item", "value")
+
+    def item(c: str) -> Column:
+        if c in texts:
+            return col(c).cast("string")
+        return (_bin_index(c, edges[c]) if c in edges else F.when(col(c).isNotNull(), 1)).cast("string")
+
+    cells = [F.struct(F.lit(i).alias("position"), item(c).alias("item")) for i, c in enumerate(df.columns, 1)]
+    missing = F.size(F.filter(F.array(*[col(c).isNull() for c in df.columns]), lambda null: null))
+    cells.append(F.struct(F.lit(0).alias("position"), missing.cast("string").alias("item")))
+    # position 0 counts the rows by their number of nulls; a null item counts the nulls of a column
+    counts = cut_lineage(
+        df.select(F.explode(F.array(*cells)).alias("cell")).groupBy("cell.position", "cell.item").agg(F.count(F.lit(1)).alias("n"))
+    )
+    kinds = [(i, c, "value_counts" if c in texts else "binned_counts" if c in edges else None) for i, c in enumerate(df.columns, 1)]
+    columns = _rows_df(spark, kinds, "position int, column_name string, section string")
+    n_rows = counts.where("position = 0").agg(F.sum("n")).first()[0] or 0
+    by_column = (
+        columns.drop("section").join(counts.where("item is null"), "position", "left")
+        .select("column_name", "position", F.lit(n_rows).alias("n_rows"), F.coalesce("n", F.lit(0)).alias("n_null"))
+        .selectExpr("column_name", """stack(4,
+            'info', 'non_null_count', double(n_rows - n_null), 'info', 'position', double(position),
+            'nulls_by_column', 'num_rows_missing', double(n_null),
+            'nulls_by_column', 'null_fraction', try_divide(double(n_null), n_rows)) as (section, item, value)""")
+    )
+    size = _rows_df(spark, [("info", "*", "row_count", float(n_rows)), ("info", "*", "column_count", float(len(df.columns)))],
+                    "section string, column_name string, item string, value double")
+    items = ["count", "mean", "std", "min", "p25", "p50", "p75", "max", "range"]
+    described = desc.selectExpr("'describe' as section", "column_name", f"stack({len(items)}, "
+                                + ", ".join(f"'{i}', double({i})" for i in items) + ") as (item, value)")
+    empty_bins = _rows_df(spark, [(i, str(b), 0) for i, c, _ in kinds if c in edges for b in range(1, bins + 1)],
+                          "position int, item string, n long")
+    found = counts.where("item is not null")
+    binned = found.unionByName(empty_bins).join(F.broadcast(columns.where("section = 'binned_counts'")), "position")
+    valued = found.join(F.broadcast(columns.where("section = 'value_counts'")), "position")
+    parts = [
+        by_column, size, described,
+        valued.selectExpr("section", "column_name", "item", "double(n) as value"),
+        binned.groupBy("section", "column_name", "item").agg(F.sum("n").cast("double").alias("value")),
+        found.where("position = 0").selectExpr("'nulls_by_row' as section", "'*' as column_name", "item", "double(n) as value"),
+    ]
+    return reduce(DataFrame.unionByName, parts).select("section", "column_name", "item", "value")

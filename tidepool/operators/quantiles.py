@@ -1,29 +1,32 @@
 """Exact and approximate quantiles.
 
 Exact quantiles use linear interpolation at position ``(n - 1) p`` over the
-sorted non-null values.  Spark's ``percentile`` aggregate keeps one counter
-per *distinct* value, so it is used for columns whose distinct count is
-bounded; a column with very many distinct values is instead sorted (range
-partitioned, no single-task window) and the two values around each target
-position are picked out by a broadcast of the small target table.
+sorted non-null values.  A first pass brackets every wanted quantile between
+two values of ``percentile_approx``.  A second pass counts the values inside
+the brackets one by one and all others only by the gap they fall in.  The
+counts are exact, grow with the brackets instead of the table, and give the
+rank of every value that can be a quantile.  Repeated values are summed before
+the shuffle and counts are ranked by a distributed sort, so neither a constant
+column nor one without repeats burdens a single task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidepool.functions.columns import col
-from tidepool.operators.ordering import with_position
+from tidepool.operators.ordering import with_running_total
+from tidepool.operators.relational import broadcast_if_small
+from tidepool.session import cut_lineage
 
-# Columns (or groups) with at most this many non-null values use Spark's
-# percentile aggregate, whose buffer holds one counter per distinct value and
-# so never more entries than this; larger ones take the sort path.
-PERCENTILE_MAX_ROWS = 2_000_000
-# Largest target table (two rows per key and probability) that is broadcast.
-BROADCAST_MAX_TARGETS = 1_000_000
+# percentile_approx misses a rank by at most n / ACCURACY; a bracket reaches BRACKET_MARGIN times as far.
+ACCURACY = 10_000
+BRACKET_MARGIN = 4
 
 
 def unpivot_values(df: DataFrame, cols: Sequence[str], group_cols: Sequence[str] = ()) -> DataFrame:
@@ -37,104 +40,70 @@ def unpivot_values(df: DataFrame, cols: Sequence[str], group_cols: Sequence[str]
     return stacked.select(*group_cols, "__kv.column_name", "__kv.value").where(F.col("value").isNotNull())
 
 
-def _empty(spark, group_cols):
-    schema = ", ".join([f"`{g}` string" for g in group_cols] + ["column_name string", "probability double", "value double"])
-    return spark.createDataFrame([], schema)
+def quantiles_by_key(long: DataFrame, keys: Sequence[str], probs: Sequence[float], stats: Sequence[Column] = (),
+                     *, accuracy: int = ACCURACY) -> DataFrame:
+    """One row per key of a (keys..., value) table without null values: keys, ``n``,
+    ``stats`` (named aggregates, taken along in the first pass) and the exact
+    ``quantiles`` as an array in the order of ``probs``.
 
-
-def exact_quantiles(
-    df: DataFrame,
-    cols: Sequence[str],
-    probs: Sequence[float],
-    group_cols: Sequence[str] = (),
-    *,
-    max_rows: int = PERCENTILE_MAX_ROWS,
-) -> DataFrame:
-    """Rows of (group..., column_name, probability, value), exact and interpolated."""
-    probs = [float(p) for p in probs]
-    group_cols = list(group_cols)
-    spark = df.sparkSession
-    parr = F.array(*[F.lit(p) for p in probs])
-    if not group_cols:
-        counts = df.agg(*[F.count(col(c)).alias(f"__n{i}") for i, c in enumerate(cols)]).first()
-        low = [c for i, c in enumerate(cols) if 0 < counts[f"__n{i}"] <= max_rows]
-        high = [c for i, c in enumerate(cols) if counts[f"__n{i}"] > max_rows]
-        parts = []
-        if low:
-            wide = df.agg(*[F.percentile(col(c).cast("double"), parr).alias(f"__q{i}") for i, c in enumerate(low)])
-            parts.append(
-                wide.select(F.explode(F.array(*[
-                    F.struct(F.lit(c).alias("column_name"), F.col(f"__q{i}").alias("q")) for i, c in enumerate(low)
-                ])).alias("kv"))
-                .select("kv.column_name", F.posexplode("kv.q").alias("__i", "value"))
-                .select("column_name", F.element_at(parr, F.col("__i") + 1).alias("probability"), "value")
-            )
-        if high:
-            parts.append(_sorted_quantiles(unpivot_values(df, high), ["column_name"], probs))
-    else:
-        long = unpivot_values(df, cols, group_cols)
-        keys = [*group_cols, "column_name"]
-        stats = long.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).agg(F.max("n"), F.count(F.lit(1))).first()
-        biggest, n_keys = stats[0], stats[1]
-        if biggest is None:
-            return _empty(spark, group_cols)
-        if biggest <= max_rows:
-            parts = [
-                long.groupBy(*keys).agg(F.percentile("value", parr).alias("__q"))
-                .select(*keys, F.posexplode("__q").alias("__i", "value"))
-                .select(*keys, F.element_at(parr, F.col("__i") + 1).alias("probability"), "value")
-            ]
-        else:
-            parts = [_sorted_quantiles(long, keys, probs, broadcast_targets=n_keys * len(probs) * 2 <= BROADCAST_MAX_TARGETS)]
-    if not parts:
-        return _empty(spark, group_cols)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def _sorted_quantiles(long: DataFrame, keys: Sequence[str], probs: Sequence[float], *,
-                      broadcast_targets: bool = True) -> DataFrame:
-    """Quantiles by global sorted position.
-
-    The target table holds two rows per (key, probability); it is broadcast
-    when the caller has checked that this is small, and joined by shuffle
-    otherwise.
+    Null is a key like any other.
     """
-    order = [F.col(k).asc_nulls_first() for k in keys] + [F.col("value").asc()]
-    positioned = with_position(long, order, "__pos", start=0)
-    sizes = long.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-    starts = sizes.select(
-        *keys, "n",
-        F.coalesce(
-            F.sum("n").over(Window.orderBy(*[F.col(k).asc_nulls_first() for k in keys]).rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("start"),
+    reach = BRACKET_MARGIN / accuracy
+    ends = [e for p in probs for e in (p - reach, p + reach)]
+    near = long.groupBy(*map(col, keys)).agg(
+        F.count(F.lit(1)).alias("n"), *stats,
+        F.percentile_approx("value", [min(max(e, 0.0), 1.0) for e in ends], accuracy).alias("__near"),
     )
-    prob_tbl = F.explode(F.array(*[F.lit(p) for p in probs])).alias("probability")
-    targets = starts.select(*keys, "n", "start", prob_tbl).select(
-        *keys, "probability", "start",
-        ((F.col("n") - 1) * F.col("probability")).alias("r"),
-    ).select(
-        *keys, "probability",
-        (F.col("start") + F.floor("r")).alias("lo_pos"),
-        (F.col("start") + F.ceil("r")).alias("hi_pos"),
-        (F.col("r") - F.floor("r")).alias("frac"),
-    )
-    ends = targets.select(*keys, "probability", "frac", F.explode(F.array("lo_pos", "hi_pos")).alias("__pos"),
-                          F.col("lo_pos"))
-    ends = ends.dropDuplicates([*keys, "probability", "__pos"])
-    picked = positioned.join(F.broadcast(ends) if broadcast_targets else ends, [*keys, "__pos"])
-    return picked.groupBy(*keys, "probability").agg(
-        F.max(F.when(F.col("__pos") == F.col("lo_pos"), F.col("value"))).alias("v0"),
-        F.max(F.when(F.col("__pos") != F.col("lo_pos"), F.col("value"))).alias("v1"),
-        F.first("frac").alias("frac"),
-    ).select(
-        *keys, "probability",
-        F.when(F.col("v1").isNull() | (F.col("frac") == 0), F.col("v0"))
-        .otherwise(F.col("v0") + (F.col("v1") - F.col("v0")) * F.col("frac")).alias("value"),
+
+    def bracket_end(i: int, unbounded: str) -> str:
+        bounded = f"n > {accuracy}" if 0 < ends[i] < 1 else "false"
+        return f"if({bounded}, __near[{i}], double('{unbounded}'))"
+
+    # stored, since another run of the sketch may give other brackets; NaN sorts above every other value
+    los, his = [f"__lo{i}" for i in range(len(probs))], [f"__hi{i}" for i in range(len(probs))]
+    brackets = cut_lineage(near.selectExpr(
+        "*", "monotonically_increasing_id() as __key",
+        *[f"{bracket_end(2 * i, '-Infinity')} as {lo}" for i, lo in enumerate(los)],
+        *[f"{bracket_end(2 * i + 1, 'NaN')} as {hi}" for i, hi in enumerate(his)],
+    ))
+
+    names = [f"__k{i}" for i in range(len(keys))]
+    lookup = brackets.select(*[col(k).alias(n) for k, n in zip(keys, names)], "__key", "n", *los, *his)
+    inside = " or ".join(f"value between {lo} and {hi}" for lo, hi in zip(los, his))
+    gap = "greatest(double('-Infinity'), " + ", ".join(f"if(value > {hi}, {hi}, null)" for hi in his) + ")"
+    counts = (
+        long.join(broadcast_if_small(lookup), reduce(and_, [col(k).eqNullSafe(F.col(n)) for k, n in zip(keys, names)]))
+        .selectExpr("__key", "n", f"if({inside}, value, {gap}) as __at", f"not ({inside}) as __gap")
+        .groupBy("__key", "n", "__at", "__gap")
+        .agg(F.count(F.lit(1)).alias("__rows"))
     )
+    ranked = with_running_total(counts, ["__key"], ["__at", "__gap"], "__rows", "__upto")
+
+    positions = [f"(n - 1) * {p!r}D" for p in probs]
+    low, high = [[
+        f"min(if(__upto > {rounded}({position}), struct(__at, __gap), null)) as __{rounded}{i}"
+        for i, position in enumerate(positions)] for rounded in ("floor", "ceil")]
+    values = ", ".join(
+        f"""case when __floor{i}.__gap or __ceil{i}.__gap then raise_error('a quantile lies outside its bracket')
+                 when __floor{i}.__at = __ceil{i}.__at then __floor{i}.__at
+                 else __floor{i}.__at + (__ceil{i}.__at - __floor{i}.__at) * ({position} - floor({position})) end"""
+        for i, position in enumerate(positions))
+    found = ranked.groupBy("__key", "n").agg(*map(F.expr, low + high)).selectExpr("__key", f"array({values}) as quantiles")
+    return brackets.drop("__near", *los, *his).join(found, "__key").drop("__key")
+
+
+def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float], group_cols: Sequence[str] = (),
+                    *, accuracy: int = ACCURACY) -> DataFrame:
+    """Rows of (group..., column_name, probability, value), exact and interpolated.
+
+    Columns and groups without a value have no rows.
+    """
+    probs = [float(p) for p in probs]
+    keys = [*group_cols, "column_name"]
+    found = quantiles_by_key(unpivot_values(df, cols, group_cols), keys, probs, accuracy=accuracy)
+    labelled = F.arrays_zip(F.array(*map(F.lit, probs)).alias("probability"), F.col("quantiles").alias("value"))
+    return found.select(*map(col, keys), F.explode(labelled).alias("__q")).select(
+        *map(col, keys), F.col("__q")["probability"].alias("probability"), F.col("__q")["value"].alias("value"))
 
 
 def quantile_table(df: DataFrame, cols: Sequence[str], probs: Sequence[float], group_cols: Sequence[str] = ()) -> dict:
