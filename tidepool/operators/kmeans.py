@@ -1,36 +1,36 @@
 """k-means with restarts, a polishing fixed point and canonical numbering.
 
 Points with identical coordinates are collapsed into one weighted point
-(an exact rewrite for k-means), then MLlib's k-means (k-means|| starts) is
-fitted from several seeds.  The restarts are independent Spark jobs and are
-submitted concurrently from a thread pool, so they share the cluster instead
-of queueing.  The best fit is polished with DataFrame Lloyd steps until the
-assignment is a fixed point (every centre is the mean of its members and
-every point sits with its nearest centre), and clusters are numbered by
-sorted centre so labels do not depend on the seed.
+(an exact rewrite for k-means).  Every restart then runs as one row of a
+Spark job: it seeds and fits k-means on a sample of at most
+``START_SAMPLE_POINTS`` points, so that restarts cost no passes over the
+table.  One pass over all points finds the best restart for each k, which is
+polished on all points with Lloyd steps, all k in one pass each, until the assignment is a
+fixed point (every centre is the mean of its members and every point sits
+with its nearest centre).  Clusters are numbered by sorted centre, so labels
+do not depend on the seed.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidepool.functions.columns import col
 
 DEFAULT_SEEDS = tuple(range(10))
-RESTART_THREADS = 8
 POINTS_PER_PARTITION = 250_000
-INIT_STEPS = 5  # k-means|| oversampling rounds
-# Restarts stop early; only the best one is then polished to an exact fixed point.
-RESTART_TOL = 1e-4
-RESTART_MAX_ITER = 40
+# Points that restarts are fitted on; the choice between them and the final centres use all points.
+START_SAMPLE_POINTS = 100_000
+# A restart that has not settled by then is judged as it is; only the best one is polished to a fixed point.
+RESTART_MAX_ITER = 300
+SEED_TRIALS = 4  # candidates for each starting centre; the one that helps most is taken
 
 
 @dataclass(frozen=True)
@@ -66,71 +66,127 @@ def weighted_points(df: DataFrame, features: Sequence[str]) -> DataFrame:
     return df.where(cond).groupBy(*[col(f).cast("double").alias(f) for f in features]).agg(F.count(F.lit(1)).cast("double").alias("__w"))
 
 
-def _mllib_fit(pts: DataFrame, features, k: int, seed: int, max_iter: int):
-    vec = VectorAssembler(inputCols=list(features), outputCol="__features").transform(pts)
-    km = KMeans(k=k, seed=seed, maxIter=max_iter, tol=RESTART_TOL, initSteps=INIT_STEPS, featuresCol="__features", weightCol="__w")
-    model = km.fit(vec)
-    return model.summary.trainingCost, [tuple(float(x) for x in c) for c in model.clusterCenters()]
-
-
-def _canonical(centres):
-    return tuple(sorted(tuple(c) for c in centres))
+def _sq_distances(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return sum((x[:, j, None] - centres[None, :, j]) ** 2 for j in range(x.shape[1]))
+
+
+def _fit_sample(x: np.ndarray, weight: np.ndarray, k: int, seed: int) -> np.ndarray:
+    """k-means++ starts and Lloyd steps on weighted points; fewer centres if there are fewer points."""
+    rng = np.random.default_rng([seed, k])
+    centres = x[rng.choice(len(x), 1, p=weight / weight.sum())]
+    nearest = _sq_distances(x, centres)[:, 0]
+    while len(centres) < min(k, len(x)):
+        odds = weight * nearest
+        trials = rng.choice(len(x), SEED_TRIALS, p=odds / odds.sum())
+        reach = np.minimum(nearest[:, None], _sq_distances(x, x[trials]))
+        best = int(np.argmin(weight @ reach))
+        centres, nearest = np.vstack([centres, x[trials[best]]]), reach[:, best]
+    before = None
+    for _ in range(RESTART_MAX_ITER):
+        distances = _sq_distances(x, centres)
+        cluster = distances.argmin(axis=1)
+        if before is not None and (cluster == before).all():
+            break
+        before = cluster
+        size = np.bincount(cluster, weight, len(centres))
+        sums = np.stack([np.bincount(cluster, weight * x[:, j], len(centres)) for j in range(x.shape[1])], axis=1)
+        centres = np.where(size[:, None] > 0, sums / np.maximum(size, 1e-300)[:, None], centres)
+        for empty in np.flatnonzero(size == 0):
+            centres[empty] = x[distances.min(axis=1).argmax()]
+    return centres
+
+
+def _best_starts(pts: DataFrame, features: Sequence[str], ks: Sequence[int], seeds: Sequence[int]) -> dict[int, np.ndarray]:
+    """For each k the restart with the smallest squared distance over all points."""
+    spark, names = pts.sparkSession, [*features, "__w"]
+    sample = pts.orderBy(F.xxhash64(*map(col, features)), *map(col, features)).limit(START_SAMPLE_POINTS).toPandas()
+    if sample.empty:
+        raise ValueError("k-means needs at least one row without nulls")
+    shared = spark.sparkContext.broadcast(sample[names].to_numpy(dtype=float))  # bounded by START_SAMPLE_POINTS
+
+    def fit(batches):
+        data = shared.value
+        for batch in batches:
+            yield pd.DataFrame({"job": batch["job"], "centres": [
+                _fit_sample(data[:, :-1], data[:, -1], k, seed).ravel().tolist() for k, seed in zip(batch["k"], batch["seed"])]})
+
+    jobs = [(i, int(k), int(seed)) for i, (k, seed) in enumerate((k, seed) for k in ks for seed in seeds)]
+    table = spark.createDataFrame(jobs, "job int, k int, seed int").repartition(min(len(jobs), spark.sparkContext.defaultParallelism * 2))
+    fitted = {r["job"]: np.reshape(r["centres"], (-1, len(features)))
+              for r in table.mapInPandas(fit, "job int, centres array<double>").collect()}  # a few numbers a restart
+
+    total = _step(pts, features, {job: (centres, None) for job, centres in fitted.items()}).groupby("model")["cost"].sum()
+    return {k: fitted[min((total[i], i) for i, of_k, _ in jobs if of_k == k)[1]] for k in ks}
+
+
+def _step(pts: DataFrame, features: Sequence[str], models: Mapping[int, tuple[np.ndarray, tuple | None]]) -> pd.DataFrame:
+    """Members' weight, coordinate sums and squared distance per (model, cluster), from one pass over the points.
+
+    A model is its centres and, for counting the points that moved, the
+    centres before them with each one's present number.
+    """
+    sums = [f"__s{j}" for j in range(len(features))]
+    columns = ["moved", "weight", "cost", *sums]
+
+    def partial(batches):
+        for batch in batches:
+            data = batch.to_numpy(dtype=float)
+            x, weight = data[:, :-1], data[:, -1]
+            for model, (centres, last) in models.items():
+                distances = _sq_distances(x, centres)
+                cluster = distances.argmin(axis=1)
+                moved = np.ones(len(x)) if last is None else last[1][_sq_distances(x, last[0]).argmin(axis=1)] != cluster
+                amounts = [moved, weight, weight * distances.min(axis=1), *(weight * x[:, j] for j in range(x.shape[1]))]
+                yield pd.DataFrame({"model": model, "cluster": range(len(centres)),
+                                    **{c: np.bincount(cluster, v, len(centres)) for c, v in zip(columns, amounts)}})
+
+    schema = "model int, cluster int, " + ", ".join(f"{c} double" for c in columns)
+    parts = pts.select(*map(col, features), "__w").mapInPandas(partial, schema)
+    # a row per cluster of each model
+    return parts.groupBy("model", "cluster").agg(*[F.sum(c).alias(c) for c in columns]).toPandas().sort_values(["model", "cluster"])
+
+
+def polish_many(pts: DataFrame, features: Sequence[str], starts: Mapping[int, Sequence]) -> dict[int, KMeansModel]:
+    """Lloyd steps on weighted points until no point changes its cluster, for all models together.
+
+    Each step is one pass that returns a row per cluster; clusters keep canonical
+    (sorted-centre) numbering, so tie-breaking by lower number is stable.
+    """
+    moving = {k: (np.array(sorted(map(tuple, centres)), dtype=float), None) for k, centres in starts.items()}
+    done: dict[int, KMeansModel] = {}
+    while moving:  # a model leaves when no point changes its cluster
+        rows = _step(pts, features, moving)
+        for k, found in rows.groupby("model"):
+            centres = moving[k][0]
+            if not found["moved"].any():
+                done[k] = KMeansModel(tuple(features), tuple(map(tuple, centres.tolist())), float(found["cost"].sum()))
+                del moving[k]
+                continue
+            weight = found["weight"].to_numpy()[:, None]
+            sums = found[[f"__s{j}" for j in range(len(features))]].to_numpy()
+            means = np.where(weight > 0, sums / np.where(weight > 0, weight, 1), centres)
+            order = np.lexsort(means.T[::-1])
+            moving[k] = means[order], (centres, order.argsort())
+    return done
 
 
 def polish(pts: DataFrame, features: Sequence[str], centres) -> KMeansModel:
-    """Lloyd steps on weighted points until no point changes its cluster.
+    """``polish_many`` for one model."""
+    return polish_many(pts, features, {0: centres})[0]
 
-    Each step is one aggregate returning k rows; clusters keep canonical
-    (sorted-centre) numbering, so tie-breaking by lower number is stable.
-    """
-    features = tuple(features)
-    cur = _canonical(centres)
-    before = moved_to = None
-    while True:  # ends when no point changes its cluster
-        here = KMeansModel(features, cur, 0.0).nearest()
-        there = F.lit(-1) if before is None else F.get(F.array(*map(F.lit, moved_to)), before.nearest())
-        rows = (
-            pts.withColumns({"__c": here, "__moved": here != there})
-            .groupBy("__c")
-            .agg(F.count_if("__moved").alias("__moved"),
-                 *[(F.sum(F.col("__w") * col(f)) / F.sum("__w")).alias(f"__m{j}") for j, f in enumerate(features)])
-            .collect()
-        )
-        if not any(r["__moved"] for r in rows):
-            break
-        new = list(cur)
-        for r in rows:
-            new[r["__c"]] = tuple(r[f"__m{j}"] for j in range(len(features)))
-        before, order = KMeansModel(features, cur, 0.0), sorted(range(len(new)), key=lambda i: new[i])
-        moved_to = [order.index(i) for i in range(len(new))]
-        cur = _canonical(new)
-    m = KMeansModel(features, cur, 0.0)
-    inertia = pts.agg(F.sum(F.col("__w") * m.min_sq_distance()).alias("s")).first()["s"]
-    return KMeansModel(features, cur, float(inertia or 0.0))
-
-
-def fit_kmeans_many(df: DataFrame, features: Sequence[str], ks: Sequence[int], seeds: Sequence[int] = DEFAULT_SEEDS,
-                    max_iter: int = RESTART_MAX_ITER) -> dict[int, KMeansModel]:
+
+def fit_kmeans_many(df: DataFrame, features: Sequence[str], ks: Sequence[int],
+                    seeds: Sequence[int] = DEFAULT_SEEDS) -> dict[int, KMeansModel]:
     """Best polished k-means model for each k, over ``seeds`` restarts each."""
     raw = weighted_points(df, features).persist()
     # size partitions to the number of distinct points: many tiny tasks per Lloyd step cost more than the work
     n = raw.count()
     pts = raw.coalesce(max(1, math.ceil(n / POINTS_PER_PARTITION))).persist()
-    pts.count()
-    raw.unpersist()
     try:
-        jobs = [(k, s) for k in ks for s in seeds]
-        with ThreadPoolExecutor(max_workers=RESTART_THREADS) as pool:
-            results = list(pool.map(lambda ks_: (ks_[0], _mllib_fit(pts, features, ks_[0], ks_[1], max_iter)), jobs))
-        best: dict[int, tuple[float, list]] = {}
-        for k, (cost, centres) in results:
-            if k not in best or cost < best[k][0]:
-                best[k] = (cost, centres)
-        with ThreadPoolExecutor(max_workers=RESTART_THREADS) as pool:
-            models = dict(zip(best, pool.map(lambda k: polish(pts, features, best[k][1]), list(best))))
-        return models
+        return polish_many(pts, features, _best_starts(pts, features, ks, seeds))
     finally:
         pts.unpersist()
+        raw.unpersist()
 
 
 def fit_kmeans(df: DataFrame, features: Sequence[str], k: int, seeds: Sequence[int] = DEFAULT_SEEDS) -> KMeansModel:
