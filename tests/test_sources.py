@@ -32,3 +32,11 @@ def test_csv_keeps_text_exactly(spark):
     write_csv(df, path)
     back = read_csv(spark, path, df.schema)
     assert sorted(back.collect()) == sorted(df.collect())
+
+
+def test_csv_rewrite_replaces_the_rows(spark):
+    path = tempfile.mkdtemp(prefix="csv-") + "/out"
+    for rows in ([(1, "a"), (2, "b")], [(3, "c")]):
+        df = spark.createDataFrame(rows, "k long, a string")
+        write_csv(df, path)
+        assert sorted(read_csv(spark, path, df.schema).collect()) == rows

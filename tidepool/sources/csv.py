@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidepool.sources.stored import new_attempt, newest_complete_attempt
+
 _OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": "",
             "dateFormat": "yyyy-MM-dd", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "encoding": "UTF-8",
             # Spark trims text on write by default; keep leading and trailing spaces as they are
@@ -20,12 +22,13 @@ _OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": "",
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as headered CSV files in ``path``, replacing the folder's content.
+    """Write ``df`` as headered CSV files; ``read_csv`` of ``path`` then returns these rows and no earlier ones.
 
-    Replacing is what a caller asks for by naming the folder again; the jobs
-    in this library always write to a fresh folder.
+    The files go to a new ``attempt=...`` folder below ``path``.  Earlier
+    attempts are left alone, so a failed rewrite does no harm and readers
+    at work are not disturbed.
     """
-    df.write.mode("overwrite").options(**_OPTIONS).option("quoteAll", "false").csv(path)
+    df.write.options(**_OPTIONS).option("quoteAll", "false").csv(new_attempt(path))
 
 
 # Marker a quoted empty field is read as, so it can be told apart from a null (an unquoted empty field).
@@ -35,6 +38,7 @@ _EMPTY_MARK = "\u0000empty\u0000"
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a headered CSV folder with a declared schema (no type inference).
 
+    Of a folder filled by ``write_csv`` this is the last complete write.
     An unquoted empty field is null; a quoted empty field is empty text.
     """
     raw = (
@@ -44,7 +48,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
         .option("multiLine", "true")
         .option("mode", "FAILFAST")
         .option("enforceSchema", "false")
-        .csv(path)
+        .csv(newest_complete_attempt(spark, path) or path)
     )
     return raw.select(*[
         F.when(F.col(f"`{f.name}`") == _EMPTY_MARK, F.lit("")).otherwise(F.col(f"`{f.name}`")).alias(f.name)

@@ -10,11 +10,13 @@ Both are exactly-once under restarts and neither deletes anything:
   a restart from the checkpoints neither loses nor repeats rows.  Use the
   RocksDB state store provider on a cluster, since the id set grows with
   the data.
-* The latest-sales table is versioned: a merge reads the newest version and
-  writes the next one whole, again as a fresh attempt.  Merging rows twice
-  changes nothing, so a replayed batch does no harm; an attempt without its
-  ``_SUCCESS`` marker is ignored.  A version's name says up to which
-  ``recorded_at`` the sales are merged, so later calls take up from there.
+* The latest-sales table is a series of versions.  A batch stores only its
+  own latest sales, so its cost does not depend on the table's size; every
+  ``WHOLE_EVERY``-th version stores the whole table, and readers merge that
+  one with the versions after it.  Merging rows twice changes nothing, so a
+  replayed batch does no harm; an attempt without its ``_SUCCESS`` marker is
+  ignored.  A version's name says up to which ``recorded_at`` the sales are
+  merged, so later calls take up from there.
 
 The merge keeps, per parcel, every sale on the greatest non-null date seen so
 far (ties kept, copies once), so the result does not depend on how the feed
@@ -25,6 +27,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +38,7 @@ from tidepool.sources.stored import new_attempt, newest_complete_attempt, subfol
 from tidepool.sources.tables import SCHEMAS
 
 TIME_FORMAT = "%Y%m%dT%H%M%S%f"
+WHOLE_EVERY = 16
 LATEST_COLUMNS = ["parcelid", "sale_id", "logerror", "transactiondate", "recorded_at"]
 
 
@@ -89,45 +93,64 @@ def read_ingested(spark: SparkSession, sales_path: str) -> DataFrame:
 
 # ---------------------------------------------------------------- latest sales per parcel
 
-def merge_latest(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Merge raw sales rows into a latest-sales table (ties kept, copies once)."""
-    rows = batch.select(
-        "parcelid", F.col("id").alias("sale_id"), "logerror",
-        parse_date(F.col("transactiondate")).alias("transactiondate"), "recorded_at",
-    ).where(F.col("transactiondate").isNotNull())
-    both = rows if current is None else current.select(*LATEST_COLUMNS).unionByName(rows)
-    latest = both.groupBy("parcelid").agg(F.max("transactiondate").alias("transactiondate"))
-    return both.join(latest, ["parcelid", "transactiondate"]).dropDuplicates(["sale_id"]).select(*LATEST_COLUMNS)
+def keep_latest(rows: DataFrame) -> DataFrame:
+    """Of sales with ``LATEST_COLUMNS``, those on their parcel's latest date (ties kept, copies once)."""
+    latest = rows.groupBy("parcelid").agg(F.max("transactiondate").alias("transactiondate"))
+    return rows.join(latest, ["parcelid", "transactiondate"]).dropDuplicates(["sale_id"]).select(*LATEST_COLUMNS)
+
+
+@dataclass(frozen=True)
+class Version:
+    number: int
+    whole: bool
+    until: dt.datetime | None
+    path: str
 
 
-def _newest_version(spark: SparkSession, table_path: str) -> tuple[int, str | None, dt.datetime | None]:
-    """Number, complete attempt folder and merged-until time of the newest version; number -1 if there is none."""
-    newest: tuple[int, str | None, dt.datetime | None] = (-1, None, None)
-    for folder, m in subfolders(spark, table_path, r"v=(\d+)(?:-until=(\w+))?"):
+def _versions(spark: SparkSession, table_path: str) -> list[Version]:
+    """The complete versions that make up the table, oldest first: the last whole one and those after it."""
+    found = []
+    for folder, m in subfolders(spark, table_path, r"v=(\d+)(-whole)?(?:-until=(\w+))?"):
         attempt = newest_complete_attempt(spark, folder)
-        if attempt is not None and int(m.group(1)) > newest[0]:
-            until = m.group(2) and dt.datetime.strptime(m.group(2), TIME_FORMAT)
-            newest = int(m.group(1)), attempt, until or None
-    return newest
+        if attempt is not None:
+            until = dt.datetime.strptime(m.group(3), TIME_FORMAT) if m.group(3) else None
+            found.append(Version(int(m.group(1)), m.group(2) is not None, until, attempt))
+    found.sort(key=lambda v: v.number)
+    start = max((i for i, v in enumerate(found) if v.whole), default=0)
+    return found[start:]
+
+
+def _merged_until(versions: list[Version]) -> dt.datetime | None:
+    return versions[-1].until if versions else None
 
 
 def read_latest(spark: SparkSession, table_path: str) -> DataFrame | None:
-    """The newest complete version, or None."""
-    _, attempt, _ = _newest_version(spark, table_path)
-    return None if attempt is None else spark.read.parquet(attempt).select(*LATEST_COLUMNS)
+    """Each parcel's latest sales in the stored table, or None if nothing is stored."""
+    versions = _versions(spark, table_path)
+    if not versions:
+        return None
+    return keep_latest(spark.read.parquet(*[v.path for v in versions]).select(*LATEST_COLUMNS))
 
 
 def merge_latest_batch(batch: DataFrame, table_path: str, until: dt.datetime | None = None) -> None:
-    """Write the next version: the newest one merged with ``batch``.
+    """Store the raw sales in ``batch`` as the table's next version.
 
     ``until`` says that all sales recorded before then are merged now; without
     it the statement of the newest version stays.
     """
     spark = batch.sparkSession
-    number, _, before = _newest_version(spark, table_path)
-    until = until or before
-    name = f"v={number + 1}" + (f"-until={until.strftime(TIME_FORMAT)}" if until else "")
-    merge_latest(read_latest(spark, table_path), batch).write.parquet(new_attempt(f"{table_path}/{name}"))
+    versions = _versions(spark, table_path)
+    number = versions[-1].number + 1 if versions else 0
+    rows = batch.select(
+        "parcelid", F.col("id").alias("sale_id"), "logerror",
+        parse_date(F.col("transactiondate")).alias("transactiondate"), "recorded_at",
+    ).where(F.col("transactiondate").isNotNull())
+    whole = len(versions) >= WHOLE_EVERY
+    if whole:
+        rows = rows.unionByName(read_latest(spark, table_path))
+    until = until or _merged_until(versions)
+    name = f"v={number}" + ("-whole" if whole else "") + (f"-until={until.strftime(TIME_FORMAT)}" if until else "")
+    keep_latest(rows).write.parquet(new_attempt(f"{table_path}/{name}"))
 
 
 def upsert_latest_sales(sales: DataFrame, table_path: str, cuts: Sequence) -> DataFrame:
@@ -142,7 +165,7 @@ def upsert_latest_sales(sales: DataFrame, table_path: str, cuts: Sequence) -> Da
     last = sales.agg(F.max("recorded_at")).first()[0]
     bounds = [None, *sorted(cuts), None]
     for lo, hi in zip(bounds[:-1], bounds[1:]):
-        reached = _newest_version(spark, table_path)[2]
+        reached = _merged_until(_versions(spark, table_path))
         if reached is not None and hi is not None and hi <= reached:
             continue
         lo = max((t for t in (lo, reached) if t is not None), default=None)
