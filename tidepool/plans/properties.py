@@ -52,16 +52,17 @@ def acquire_latest_enriched(
 ) -> DataFrame:
     """Single-family properties with coordinates, joined to their latest sale up to
     2017-12-31 and to the seven lookup descriptions."""
-    latest = latest_sales(sales).withColumnRenamed("id", "sale_id")
-    props = properties.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
-    joined = props.join(latest, "parcelid", "inner")
-    enriched = relational.lookup_enrich(
-        joined, [(lookups[name], key) for name, (key, _) in LOOKUPS.items()]
-    )
-    out = enriched.where(
-        (F.col("propertylandusedesc") == F.lit(SINGLE_FAMILY))
-        & (F.col("transactiondate") <= F.lit(LATEST_SALE_CUTOFF).cast("date"))
+    latest = (
+        latest_sales(sales)
+        .where(F.col("transactiondate") <= F.lit(LATEST_SALE_CUTOFF).cast("date"))
+        .withColumnRenamed("id", "sale_id")
     )
+    # the land-use lookup comes first, so that only single-family records reach the join with the sales
+    use_key, use = LOOKUPS["propertylandusetype"]
+    single = relational.broadcast_if_small(lookups["propertylandusetype"].where(F.col(use) == SINGLE_FAMILY))
+    props = properties.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).join(single, use_key)
+    others = [(lookups[name], key) for name, (key, _) in LOOKUPS.items() if key != use_key]
+    out = relational.lookup_enrich(props.join(latest, "parcelid"), others)
     return out.select(
         *[col(c) for c in PROPERTY_NAMES], "logerror", "transactiondate", "sale_id",
         *[desc for _, desc in LOOKUPS.values()],
@@ -104,8 +105,8 @@ def latest_sale_by_county(enriched: DataFrame) -> DataFrame:
 def acquire_transactions(properties: DataFrame, sales: DataFrame) -> DataFrame:
     """Every sale dated before 2018 of a land-use 261 property, with the property
     columns except the record id.  A parcel with two records gives two rows per sale."""
-    s = typed_sales(sales.select("id", "parcelid", "logerror", "transactiondate")).dropDuplicates(["id"])
-    s = s.where(F.col("transactiondate") < F.lit("2018-01-01").cast("date")).withColumnRenamed("id", "sale_id")
+    s = typed_sales(sales.select("id", "parcelid", "logerror", "transactiondate"))
+    s = s.where(F.col("transactiondate") < F.lit("2018-01-01").cast("date")).dropDuplicates(["id"]).withColumnRenamed("id", "sale_id")
     props = properties.where(F.col("propertylandusetypeid") == SINGLE_FAMILY_CODE).drop("id")
     joined = props.join(s, "parcelid", "inner")
     return joined.select(
