@@ -4,11 +4,12 @@ import pytest
 
 from conftest import data_dir
 from helpers import duck_rows, rows_of
-from tidepool.plans import customers, flowers, properties, survey
+from tidepool.plans import customers, errors, flowers, properties, survey
 from tidepool.streaming.sales import upsert_latest_sales_job
 
 CASES = {
     "latest_sale_by_county": (properties.latest_sale_by_county_job, properties.LATEST_SALE_BY_COUNTY_SQL),
+    "join_audit": (errors.join_audit_job, errors.JOIN_AUDIT_SQL),
     "attach_sale_stats": (properties.attach_sale_stats_job, properties.ATTACH_SALE_STATS_SQL),
     "acquire_transactions": (properties.acquire_transactions_job, properties.ACQUIRE_TRANSACTIONS_SQL),
     "month_label": (properties.month_label_job, properties.MONTH_LABEL_SQL),
