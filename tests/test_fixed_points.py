@@ -14,6 +14,27 @@ def test_long_chain_is_one_cluster(spark):
     assert [r["count"] for r in clusters] == [600]
 
 
+def test_continuous_points_match_a_plain_search(spark):
+    rng = np.random.default_rng(5)
+    xy = np.concatenate([rng.normal(0, 0.3, (300, 2)), rng.normal((2, 1), 0.2, (200, 2)), rng.uniform(-3, 4, (150, 2))])
+    df = spark.createDataFrame([(i, *map(float, p)) for i, p in enumerate(xy)], "id long, x double, y double")
+    got = {r.id: (r.cluster, r.is_core) for r in dbscan(df, "id", ["x", "y"], eps=0.3, min_samples=5).collect()}
+    near = ((xy[:, None] - xy[None]) ** 2).sum(-1) <= 0.3 * 0.3
+    core = near.sum(1) >= 5
+    label = np.full(len(xy), -1)
+    for i in np.flatnonzero(core):
+        if label[i] < 0:
+            number, open_points = label.max() + 1, [i]
+            while open_points:
+                p = open_points.pop()
+                if label[p] < 0:
+                    label[p] = number
+                    open_points += np.flatnonzero(near[p] & core & (label < 0)).tolist()
+    for i in np.flatnonzero(~core):
+        label[i] = min(label[near[i] & core], default=-1)
+    assert got == {i: (label[i], core[i]) for i in range(len(xy))} and label.max() > 0
+
+
 def test_polished_centres_are_the_means_of_their_members(spark):
     rng = np.random.default_rng(8)
     df = spark.createDataFrame(rng.normal(size=(2000, 2)).round(3).tolist(), "x double, y double")
