@@ -167,6 +167,22 @@ def test_licence_places(spark):
     assert found == {(1, "GPL-3.0 header"): changed[:-1], (1, "MIT line"): "Released  under the MIT-License"}
 
 
+def test_short_and_repeated_licence_notices_are_found(spark):
+    texts = ["Released under an MIT License", "Released under MIT License", "Released under the MIT License. " * 3]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = sorted((r.doc_id, r.matched_words) for r in scan_licences(docs).collect() if r.template == "MIT line")
+    assert found == [(0, 4), (1, 4), (2, 5), (2, 5), (2, 5)]
+
+
+def test_copies_with_scattered_changes_are_found(spark):
+    # made-up copies: every fifth word changed, or six words more
+    notice = TEMPLATES["GPL-3.0 header"].split()
+    changed = " ".join("other" if i % 5 == 4 and w not in ("and/or", "3") else w for i, w in enumerate(notice))
+    longer = " ".join(w + " indeed" * (i % 7 == 3) for i, w in enumerate(notice[:42])) + " " + " ".join(notice[42:])
+    docs = spark.createDataFrame([(1, changed), (2, longer)], "doc_id long, text string")
+    assert {(r.doc_id, r.template) for r in scan_licences(docs).collect()} == {(1, "GPL-3.0 header"), (2, "GPL-3.0 header")}
+
+
 @pytest.mark.parametrize(
     "operator, rows",
     [(apply_rules, 3), (scan_licences, 0), (lambda d: pack(d, ranks_file()), 3),
