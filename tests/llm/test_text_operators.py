@@ -183,6 +183,21 @@ def test_copies_with_scattered_changes_are_found(spark):
     assert {(r.doc_id, r.template) for r in scan_licences(docs).collect()} == {(1, "GPL-3.0 header"), (2, "GPL-3.0 header")}
 
 
+def test_each_licence_and_version_is_told_apart(spark):
+    names = [n for n in TEMPLATES if not n.endswith(" text")] + ["MIT text", "BSD-2-Clause text", "BSD-3-Clause text", "ISC text"]
+    docs = spark.createDataFrame([(i, f"Hello. {TEMPLATES[n]} Bye.") for i, n in enumerate(names)], "doc_id long, text string")
+    found = sorted((r.doc_id, r.template) for r in scan_licences(docs).collect())
+    assert found == list(enumerate(names))
+    assert {"MPL-2.0", "ISC", "CC0-1.0", "EPL-2.0", "Unlicense"} <= {n.split(" ")[0] for n in names}
+
+
+def test_whole_licence_texts(spark):
+    names = ["Apache-2.0 text", "GPL-2.0 text"]
+    texts = [TEMPLATES[n].replace("work", "opus") for n in names] + ["Released under the Foo License"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert sorted((r.doc_id, r.template) for r in scan_licences(docs).collect()) == list(enumerate(names))
+
+
 @pytest.mark.parametrize(
     "operator, rows",
     [(apply_rules, 3), (scan_licences, 0), (lambda d: pack(d, ranks_file()), 3),

@@ -103,6 +103,19 @@ def align(template: np.ndarray, words: np.ndarray, shift: int, band: int) -> tup
     return best % _POINT // _MATCH, best % _MATCH + low, end + low
 
 
+def best_places(places: list[Place], templates: list[Template]) -> list[Place]:
+    """Of places that share most of their words, the one whose template is covered best.
+
+    A missing word weighs as much as four matched ones, so neither a similar
+    licence nor a notice quoted inside a whole licence text is reported too.
+    """
+    kept: list[Place] = []
+    for p in sorted(places, key=lambda p: (4 * len(templates[p.template].words) - 5 * p.matched, p.end - p.first, p)):
+        if all(2 * (min(p.end, q.end) - max(p.first, q.first)) <= p.end - p.first for q in kept):
+            kept.append(p)
+    return sorted(kept, key=lambda p: (p.first, p.template))
+
+
 class Scanner:
     """Finds templates in the words of many documents at once."""
 
@@ -181,7 +194,7 @@ class Scanner:
                     found.setdefault(doc, []).append(Place(k, matched, first, end))
                 left = left.copy()
                 left[first:end] = 0  # the next alignment finds another copy
-        return found
+        return {doc: best_places(places, self.templates) for doc, places in found.items()}
 
 
 def scan_licences(
@@ -194,7 +207,8 @@ def scan_licences(
     """Every place where a document has at least ``min_coverage`` of a template's words.
 
     Returns doc_id, template, matched_words, coverage (of the template), and
-    start and end in characters of the text.  A place must have all words that
+    start and end in characters of the text.  Where several templates match one
+    span, the best-covered one is reported.  A place must have all words that
     ``essential`` lists for its template, such as the licence's name and version,
     and may have ``EXTRA_WORDS`` words more than the template.  Letter case,
     white space and ASCII punctuation do not count.  Null and empty texts have
