@@ -136,6 +136,15 @@ def test_rule_order_does_not_change_verdicts(spark):
         assert kept == {0}
 
 
+def test_blanks_do_not_count_as_words(spark):
+    # made-up texts: clean words in padded columns, and symbols and marks hidden among blanks
+    names = [f"wo{chr(97 + i % 26)}{chr(97 + i // 26)}d" for i in range(80)]
+    texts = ["".join(w.ljust(14) for w in names), " # ".join(names).replace(" ", " " * 12), "! ".join(names).replace(" ", " " * 12)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.failed_rule for r in apply_rules(docs).collect()}
+    assert found == {0: None, 1: "few_symbols", 2: "few_exclamations"}
+
+
 def test_trees_learn_an_interaction():
     x = np.random.default_rng(5).random((3000, 4))
     y = ((x[:, 0] > 0.5) != (x[:, 2] > 0.3)).astype(float)

@@ -18,9 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidepool.llm.text_stats import count_bytes, text_stats
-from tidepool.llm.words import SPACES, slices, text_bytes
+from tidepool.llm.words import SPACES, slices, text_bytes, words_of
 
-Rule = Callable[[pa.Array], np.ndarray]
+#: Whether each text passes, from the texts and their word counts.
+Rule = Callable[[pa.Array, np.ndarray], np.ndarray]
 
 SAMPLE_ROWS = 2000
 MIN_WORDS = 50
@@ -37,35 +38,30 @@ def _counts(texts: pa.Array, *kinds: str) -> list[np.ndarray]:
     return [count_bytes(data, offsets, kind) for kind in kinds]
 
 
-def _rough_words(texts: pa.Array) -> np.ndarray:
-    return _counts(texts, "spaces")[0] + 1
-
-
-def few_symbols(texts: pa.Array) -> np.ndarray:
+def few_symbols(texts: pa.Array, n_words: np.ndarray) -> np.ndarray:
     """At most one symbol for ten words."""
-    return 10 * _counts(texts, "symbols")[0] <= _rough_words(texts)
+    return 10 * _counts(texts, "symbols")[0] <= n_words
 
 
-def few_capitals(texts: pa.Array) -> np.ndarray:
+def few_capitals(texts: pa.Array, n_words: np.ndarray) -> np.ndarray:
     """At most 40 % of the ASCII letters are capitals."""
     upper, lower = _counts(texts, "upper", "lower")
     return 5 * upper <= 2 * (upper + lower)
 
 
-def few_exclamations(texts: pa.Array) -> np.ndarray:
+def few_exclamations(texts: pa.Array, n_words: np.ndarray) -> np.ndarray:
     """At most one exclamation or question mark for four words."""
-    return 4 * _counts(texts, "marks")[0] <= _rough_words(texts)
+    return 4 * _counts(texts, "marks")[0] <= n_words
 
 
-def usual_word_length(texts: pa.Array) -> np.ndarray:
+def usual_word_length(texts: pa.Array, n_words: np.ndarray) -> np.ndarray:
     """Words have 2 to 15 characters on average."""
     data, offsets = text_bytes(texts)
     chars = np.diff(offsets) - count_bytes(data, offsets, "continued") - count_bytes(data, offsets, "spaces")
-    words = _rough_words(texts)
-    return (chars >= 2 * words) & (chars <= 15 * words)
+    return (chars >= 2 * n_words) & (chars <= 15 * n_words)
 
 
-def mostly_letters(texts: pa.Array) -> np.ndarray:
+def mostly_letters(texts: pa.Array, n_words: np.ndarray) -> np.ndarray:
     """At least 60 % of the characters that are not spaces are letters or beyond ASCII."""
     data, offsets = text_bytes(texts)
     letters = sum(count_bytes(data, offsets, k) for k in ("upper", "lower", "non_ascii"))
@@ -73,7 +69,7 @@ def mostly_letters(texts: pa.Array) -> np.ndarray:
     return 5 * letters >= 3 * chars
 
 
-def varied_words(texts: pa.Array) -> np.ndarray:
+def varied_words(texts: pa.Array, n_words: np.ndarray) -> np.ndarray:
     """At most 20 % of the words repeat the word just before them."""
     out = np.ones(len(texts), dtype=bool)
     for i, text in enumerate(texts.to_pylist()):
@@ -82,7 +78,7 @@ def varied_words(texts: pa.Array) -> np.ndarray:
     return out
 
 
-def prose_lines(texts: pa.Array) -> np.ndarray:
+def prose_lines(texts: pa.Array, n_words: np.ndarray) -> np.ndarray:
     """Fewer than 90 % of the lines start with a bullet, at most 30 % end in an ellipsis."""
     out = np.ones(len(texts), dtype=bool)
     spaces = SPACES.decode()
@@ -122,9 +118,10 @@ def rule_order(docs: DataFrame, rules: dict[str, Rule], *, sample_rows: int = SA
         spent, rejected = dict.fromkeys(rules, 0.0), dict.fromkeys(rules, 0)
         for batch in batches:
             for _, texts in slices(batch.column(0)):
+                n_words = np.diff(words_of(texts).bounds)
                 for name, rule in rules.items():
                     began = time.perf_counter()
-                    rejected[name] += int((~rule(texts)).sum())
+                    rejected[name] += int((~rule(texts, n_words)).sum())
                     spent[name] += time.perf_counter() - began
         yield pa.RecordBatch.from_pydict(
             {"rule": list(rules), "spent": list(spent.values()), "rejected": list(rejected.values())}
@@ -162,7 +159,7 @@ def apply_rules(
                 for name in order:
                     if not len(left):
                         break
-                    passed = rules[name](texts.take(pa.array(left)))
+                    passed = rules[name](texts.take(pa.array(left)), n[left])
                     failed[left[~passed]] = name
                     left = left[passed]
                 kept = np.zeros(len(texts), dtype=bool)
