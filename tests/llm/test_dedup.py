@@ -87,6 +87,16 @@ def test_cuckoo_filter_holds_what_was_not_deleted():
     assert held.contains(keys[:2500]).mean() < 0.2
 
 
+def test_deleting_never_hides_another_key():
+    # eight keys fill the first table; the last one has the first one's fingerprint and opens the second
+    first, last = 1 << 48, (1 << 48) + 2
+    held = CuckooFilter(buckets=2)
+    for key in (first, *((2 * i + 3) << 48 for i in range(7)), last):
+        held.insert(key)
+    held.delete(last)
+    assert len(held.tables) == 2 and held.contains(np.array([first], dtype=np.uint64)).all()
+
+
 def near_components(rows):
     sets = []
     for _, t in rows:

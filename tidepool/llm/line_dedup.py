@@ -75,13 +75,19 @@ class CuckooFilter:
         self.insert(key)
 
     def delete(self, key: int) -> None:
+        """Take a key out again that was inserted.
+
+        If several tables hold its fingerprint, one of them may belong to
+        another key, so all stay: the filter may name a key too many, never one too few.
+        """
+        held = []
         for table in self.tables:
             mark, a, b = (x[0] for x in self._places(np.array([key], dtype=np.uint64), len(table)))
-            for bucket in (a, b):
-                held = np.flatnonzero(table[bucket] == mark)
-                if len(held):
-                    table[bucket, held[0]] = 0
-                    return
+            places = [(table, bucket, slot) for bucket in (a, b) for slot in np.flatnonzero(table[bucket] == mark)]
+            held += places[:1]
+        if len(held) == 1:
+            table, bucket, slot = held[0]
+            table[bucket, slot] = 0
 
     def to_bytes(self) -> list[bytes]:
         return [t.tobytes() for t in self.tables]
