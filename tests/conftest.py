@@ -2,13 +2,10 @@ import os
 import tempfile
 
 import pytest
+from helpers import data_dir
 from pyspark.sql import SparkSession
 
 
-def data_dir(sf: str = "sf0.01") -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], sf)
-
-
 @pytest.fixture(scope="session")
 def spark():
     work = tempfile.mkdtemp(prefix="tidepool-tests-")

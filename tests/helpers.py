@@ -1,4 +1,9 @@
 import math
+import os
+
+
+def data_dir(sf: str = "sf0.01") -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], sf)
 
 
 def norm(v, digits=6):

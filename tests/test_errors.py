@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from helpers import data_dir
 from tidepool.operators.regression import correlations, fit_linear
 from tidepool.plans import errors
 from tidepool.plans.properties import acquire_latest_enriched_job

@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from helpers import data_dir
 from tidepool.operators.quantiles import exact_quantiles
 from tidepool.operators.stats import levene_test
 from tidepool.plans import customers, flowers, properties

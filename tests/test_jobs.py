@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from helpers import data_dir
 from tidepool.operators import profile
 from tidepool.operators.relational import normalize_names
 from tidepool.plans import customers, properties, survey

@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from conftest import data_dir
+from helpers import data_dir
 from tidepool.operators.kmeans import fit_kmeans_many
 from tidepool.plans.customers import kmeans_elbow_job
 

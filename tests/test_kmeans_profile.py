@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from conftest import data_dir
+from helpers import data_dir
 from tidepool.operators import profile
 from tidepool.operators.kmeans import fit_kmeans, weighted_points
 from tidepool.sources.tables import read_table

@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from helpers import data_dir
 from tidepool.operators.dbscan import dbscan
 from tidepool.operators.neighbors import knn_impute, nearest_neighbors
 from tidepool.sources.tables import read_table

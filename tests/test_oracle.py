@@ -2,8 +2,7 @@
 
 import pytest
 
-from conftest import data_dir
-from helpers import duck_rows, rows_of
+from helpers import data_dir, duck_rows, rows_of
 from tidepool.plans import customers, errors, flowers, properties, survey
 from tidepool.streaming.sales import upsert_latest_sales_job
 

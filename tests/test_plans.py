@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import data_dir
+from helpers import data_dir
 from tidepool.plans import customers, flowers, properties, survey
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython", "PythonUDF")

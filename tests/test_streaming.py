@@ -5,7 +5,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from helpers import data_dir
 from tidepool.plans.properties import latest_sales
 from tidepool.sources.tables import read_table
 from tidepool.streaming.sales import merge_latest_batch, read_latest, sales_stream, start_latest_sales, upsert_latest_sales
