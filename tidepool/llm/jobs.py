@@ -15,8 +15,11 @@ from tidepool.llm.line_dedup import drop_common_lines
 from tidepool.llm.packing import pack, read_ranks
 from tidepool.llm.quality_model import score_quality, train_quality_model
 from tidepool.llm.rule_cascade import apply_rules
+from tidepool.llm.source_mixing import plan_mix
 from tidepool.llm.substring_dedup import drop_repeated_passages
+from tidepool.llm.target_sampling import rank_documents
 from tidepool.llm.warc_archive import archive_index, write_archive
+from tidepool.llm.whitening import fit_whitening
 from tidepool.session import scratch_path
 
 
@@ -96,3 +99,33 @@ def round_trip_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2(decode_ids(F.col("ids"), ranks), 256).alias("decoded_sha256"),
     )
+
+
+def whitened_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every embedding on the eight main directions of all, with each direction's share of the variance."""
+    vectors = table(spark, base_dir, "embeddings").select("vec_id", "embedding")
+    model = fit_whitening(vectors)
+    shares = F.array(*[F.lit(float(v / model.total_variance)) for v in model.variances]).cast("array<double>")
+    rows = model.transform(vectors).select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+    return rows.select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(shares, "place").alias("explained"),
+        F.lit(model.identity_error(vectors)).alias("identity_error"),
+    )
+
+
+def mixed_sources(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many words of each document a mix of all sources in given proportions takes."""
+    plan = plan_mix(table(spark, base_dir, "documents"))
+    document = ["row", "doc_id", "size", "source_size", "target"]
+    return plan.groupBy(*document).agg((F.col("size") * F.count("shard")).alias("taken")).drop("row")
+
+
+def resembling_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weigh all documents by likeness to the benchmark texts and rank the twentieth that is drawn."""
+    ranked = rank_documents(table(spark, base_dir, "documents"), table(spark, base_dir, "benchmark"))
+    return ranked.select("doc_id", "n_features", "weight", "score", F.col("rank").cast("long"))
