@@ -122,7 +122,8 @@ def plan_mix(
     and draw (its order in the shard).  A document that is not taken has one row
     without a shard, as have null, empty and blank texts.  Rows that repeat an id or text are
     separate documents, and an empty table gives no rows.  The same table gives the same mix
-    each time.  The driver holds a few numbers for each source.
+    each time.  The driver and each task hold a few numbers for each source, and nothing
+    else grows with the table there.
     """
     spark = docs.sparkSession
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
@@ -138,7 +139,7 @@ def plan_mix(
     )
     # Long documents have a line of their own; the short ones then make up for what the long ones miss.
     short = F.col("size") * LONG_SHARE <= F.col("source_size")
-    lined = rows.join(recipe, F.col("source").eqNullSafe(F.col("name"))).drop("source", "name")
+    lined = rows.join(F.broadcast(recipe), F.col("source").eqNullSafe(F.col("name"))).drop("source", "name")
     lined = lined.withColumns({"line": 2 * F.col("number") + short.cast("int"), "place": F.xxhash64(F.lit(seed), "text_key")})
     lined = cut_lineage(with_running_total(lined, ["line"], ["place", "row"], "size", "line_end"))
 
@@ -157,7 +158,7 @@ def plan_mix(
 def _with_copies(lined: DataFrame, words: np.ndarray, goals: np.ndarray, most_copies: int) -> DataFrame:
     table = [(i, int(n), float(goal)) for i, (n, goal) in enumerate(zip(words, goals))]
     lines = lined.sparkSession.createDataFrame(table, "line int, line_words long, goal double")
-    return lined.join(lines, "line").withColumn("copies", _copies(F.col("goal"), F.col("line_words"), most_copies))
+    return lined.join(F.broadcast(lines), "line").withColumn("copies", _copies(F.col("goal"), F.col("line_words"), most_copies))
 
 
 def _taken(lined: DataFrame, words: np.ndarray, goals: np.ndarray, most_copies: int) -> np.ndarray:
@@ -181,7 +182,7 @@ def _near_target(chosen: DataFrame, missing: np.ndarray, most_copies: int) -> Da
         found.setdefault(r["source"], []).append((r["first"]["row"], r["first"]["words"]))
     changes = [change for source, options in sorted(found.items()) for change in _corrections(missing[source], sorted(options))]
     table = chosen.sparkSession.createDataFrame(changes, "row long, change int")
-    return chosen.join(table, "row", "left").withColumn("copies", F.col("copies") + F.coalesce("change", F.lit(0)))
+    return chosen.join(F.broadcast(table), "row", "left").withColumn("copies", F.col("copies") + F.coalesce("change", F.lit(0)))
 
 
 def _dealt(chosen: DataFrame, words: np.ndarray, goals: np.ndarray, seed: int, block_words: int, shard_words: int) -> DataFrame:
@@ -205,7 +206,8 @@ def _dealt(chosen: DataFrame, words: np.ndarray, goals: np.ndarray, seed: int, b
         rng = np.random.default_rng([seed, line])
         factor = next(f for f in iter(lambda: int(rng.integers(1, n + 1)), None) if math.gcd(f, n) == 1)
         steps.append((line, n, factor, int(rng.integers(n))))
-    chosen = chosen.join(spark.createDataFrame(steps, "line int, blocks long, factor long, shift long"), "line")
+    table = spark.createDataFrame(steps, "line int, blocks long, factor long, shift long")
+    chosen = chosen.join(F.broadcast(table), "line")
     each = F.when(F.col("copies") > 0, F.sequence(F.lit(0), F.col("copies") - 1))
     copies = chosen.select("*", F.explode_outer(each).alias("copy"))
     start = F.col("line_end") - F.col("size") + F.col("copy") * F.col("line_words")
