@@ -1,13 +1,12 @@
-"""Exact nearest neighbours by grid join with a growing radius.
+"""Exact nearest neighbours through a spatial index with small cells.
 
 Both sides are collapsed to distinct coordinates first.  Each donor
 coordinate carries only its ``k`` smallest-key donors (a per-group limit
 Spark applies before the shuffle), so a coordinate shared by a third of all
-rows costs no more than any other.  Queries join the donor coordinates in
-their 3^d neighbouring grid cells (an equi-join on the cell key); a query is
-finished once its k-th best candidate lies within the searched radius, and
-the rest retry with a four times larger radius.  Candidates outside the cell block are
-provably farther than the radius, so the result is exact.
+rows costs no more than any other.  A query first meets the donors of its own
+cell.  The k-th best of them bounds its search, and only cells that reach
+within the bound follow, so the result is exact and dense regions cost no more than
+others.
 
 A query may search several subspaces (null patterns), each with its own
 distance scale; candidates from all of them compete on scaled distance.
@@ -23,10 +22,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidepool.functions.columns import col
+from tidepool.operators.spatial import CELL_POINTS, find_cells, index_points, near_cells
 from tidepool.session import cut_lineage
 
-GROWTH = 4.0  # radius factor between rounds
-
 
 def coords(cols: Sequence[str]) -> Column:
     return F.array(*[col(c).cast("double") for c in cols])
@@ -42,91 +40,54 @@ def donor_table(donors: DataFrame, sub: int, dims: Sequence[str], key: str, payl
     ).select(F.lit(sub).alias("sub"), "xs", "cands")
 
 
-def _offsets(d: int, width: int) -> Column:
-    """All {-1, 0, 1}^d cell offsets, padded with zeros to ``width``."""
-    return F.array(*[
-        F.array(*[F.lit(v) for v in combo], *[F.lit(0)] * (width - d))
-        for combo in itertools.product((-1, 0, 1), repeat=d)
-    ])
-
+def _nearest(points: Column, k: int, width: int, within: Column | None = None) -> Column:
+    """The ``k`` donors of ``points`` nearest to ``xs`` as sorted (dist, id, payload), by distance and key."""
 
-def _cell(xs: Column, size: Column, width: int) -> Column:
-    """Grid cell of a coordinate array, padded with zeros to ``width`` (code-generated, no lambdas)."""
-    return F.array(*[F.coalesce(F.floor(F.get(xs, i) / size), F.lit(0)) for i in range(width)])
+    def distance(xs: Column) -> Column:
+        steps = [F.get(xs, F.lit(i)) - F.get("xs", F.lit(i)) for i in range(width)]
+        return F.col("scale") * F.sqrt(sum((F.coalesce(step * step, F.lit(0.0)) for step in steps), F.lit(0.0)))
 
+    found = F.transform(points, lambda p: F.struct(distance(p["xs"]).alias("dist"), p["cands"].alias("cands")))
+    if within is not None:
+        found = F.filter(found, lambda p: within.isNull() | (p["dist"] <= within))
+    # a coordinate's donors come by key, so no donor beyond the first k coordinates can be among the k nearest
+    first = F.slice(F.sort_array(found), 1, k)
+    donors = F.transform(first, lambda p: F.transform(
+        p["cands"], lambda c: F.struct(p["dist"].alias("dist"), c["id"].alias("id"), c["payload"].alias("payload"))))
+    return F.slice(F.sort_array(F.flatten(donors)), 1, k)
 
-def _distance(a: Column, b: Column, scale: Column, width: int) -> Column:
-    sq = sum((F.coalesce((F.get(a, i) - F.get(b, i)) * (F.get(a, i) - F.get(b, i)), F.lit(0.0)) for i in range(width)), F.lit(0.0))
-    return scale * F.sqrt(sq)
 
-
-def exact_knn(queries: DataFrame, donors: DataFrame, k: int, r0: float, max_radius: float) -> DataFrame:
+def exact_knn(queries: DataFrame, donors: DataFrame, k: int, cell_points: int = CELL_POINTS) -> DataFrame:
     """Top ``k`` candidates per query by (scaled distance, donor key).
 
     queries: (qkey long, sub, xs, scale); donors: (sub, xs, cands).  Returns
-    (qkey, rank, id, payload, dist).  ``max_radius`` bounds every scaled
-    distance in the data, so the search always ends.
+    (qkey, rank, id, payload, dist).
     """
-    dims = sorted(r["d"] for r in donors.select(F.size("xs").alias("d")).distinct().collect())
-    if not dims:
-        return queries.sparkSession.createDataFrame([], "qkey long, rank int, id long, payload double, dist double")
-    width = max(dims)
-    offsets = None
-    for d in dims:
-        offsets = F.when(F.size("xs") == d, _offsets(d, width)) if offsets is None else offsets.when(F.size("xs") == d, _offsets(d, width))
     donors = donors.persist()
-    pending = queries
-    found = []
-    radius = float(r0)
-    while True:  # the radius grows until it spans all points
-        last = radius >= max_radius
-        size = F.lit(radius) / F.col("scale")
-        q = pending.select("qkey", "sub", "xs", "scale", _cell(F.col("xs"), size, width).alias("__base"))
-        q = q.select("*", F.explode(offsets).alias("__off")).select(
-            "qkey", "sub", F.col("xs").alias("qx"), "scale",
-            F.array(*[F.get(F.col("__base"), i) + F.get(F.col("__off"), i) for i in range(width)]).alias("cell"),
-        )
-        scales = pending.select("sub", "scale").distinct()
-        # one row per subspace: bounded by the number of null patterns
-        d = donors.join(F.broadcast(scales), "sub").select(
-            "sub", "xs", "cands", _cell(F.col("xs"), F.lit(radius) / F.col("scale"), width).alias("cell")
-        )
-        cand = q.join(d, ["sub", "cell"]).select(
-            "qkey", _distance(F.col("qx"), F.col("xs"), F.col("scale"), width).alias("dist"), F.explode("cands").alias("c")
-        ).select("qkey", "dist", F.col("c.id").alias("id"), F.col("c.payload").alias("payload"))
-        w = Window.partitionBy("qkey").orderBy("dist", "id")
-        top = cand.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-        top = cut_lineage(top)
-        if last:
-            found.append(top)
-            break
-        status = top.groupBy("qkey").agg(F.count(F.lit(1)).alias("__n"), F.max("dist").alias("__kth"))
-        ok = status.where((F.col("__n") >= k) & (F.col("__kth") <= radius)).select("qkey")
-        found.append(top.join(ok, "qkey", "left_semi"))
-        pending = cut_lineage(pending.join(ok, "qkey", "left_anti"))
-        if pending.isEmpty():
-            break
-        radius *= GROWTH
+    index = index_points(donors.select("sub", "xs"), cell_points)
+    if not index:
+        donors.unpersist()
+        return queries.sparkSession.createDataFrame([], "qkey long, rank int, id long, payload double, dist double")
+    width = max(tree.low.shape[1] for tree in index.values())
+    cells = donors.withColumn("cell", find_cells(index, F.col("sub"), F.col("xs")))
+    cells = cut_lineage(cells.groupBy("sub", "cell").agg(F.collect_list(F.struct("xs", "cands")).alias("points")))
     donors.unpersist()
-    out = found[0]
-    for f in found[1:]:
-        out = out.unionByName(f)
-    return out.select("qkey", F.col("rank").cast("int").alias("rank"), "id", "payload", "dist")
-
 
-def bounding_radius(df: DataFrame, dims: Sequence[str], scale: float = 1.0) -> float:
-    """A scaled distance no pair of points in ``df`` can exceed (bounding-box diagonal)."""
-    row = df.agg(*[F.min(col(c)).alias(f"lo{i}") for i, c in enumerate(dims)],
-                 *[F.max(col(c)).alias(f"hi{i}") for i, c in enumerate(dims)]).first()
-    sq = 0.0
-    for i in range(len(dims)):
-        lo, hi = row[f"lo{i}"], row[f"hi{i}"]
-        if lo is not None:
-            sq += (float(hi) - float(lo)) ** 2
-    return scale * math.sqrt(sq) + 1.0
+    asked = queries.where(F.col("sub").isin(list(index))).withColumn("cell", find_cells(index, F.col("sub"), F.col("xs")))
+    own = asked.join(cells, ["sub", "cell"], "left").withColumn("best", F.coalesce(_nearest(F.col("points"), k, width), F.array()))
+    own = cut_lineage(own.drop("points"))
+    merged = F.slice(F.sort_array(F.flatten(F.collect_list("best"))), 1, k).alias("best")
+    bounds = own.groupBy("qkey").agg(merged).select("qkey", F.get("best", F.lit(k - 1))["dist"].alias("within"))
+    around = near_cells(index, F.col("sub"), F.col("xs"), F.col("cell"), F.col("within") / F.col("scale"), k)
+    others = own.join(bounds, "qkey").select("qkey", "sub", "xs", "scale", "within", F.explode(around).alias("cell"))
+    others = others.join(cells, ["sub", "cell"]).select("qkey", _nearest(F.col("points"), k, width, F.col("within")).alias("best"))
+    top = own.select("qkey", "best").unionByName(others).groupBy("qkey").agg(merged)
+    return top.select("qkey", F.posexplode("best").alias("place", "c")).select(
+        "qkey", (F.col("place") + 1).alias("rank"), F.col("c.id").alias("id"), F.col("c.payload").alias("payload"), F.col("c.dist").alias("dist")
+    )
 
 
-def nearest_neighbors(df: DataFrame, key: str, dims: Sequence[str], k: int = 2, r0: float = 4.0) -> DataFrame:
+def nearest_neighbors(df: DataFrame, key: str, dims: Sequence[str], k: int = 2, cell_points: int = CELL_POINTS) -> DataFrame:
     """Each point's ``k`` nearest points, itself first at rank 1, then by distance and key.
 
     Rows with a null coordinate are left out.  Returns (key, rank, neighbor_id, distance).
@@ -138,7 +99,7 @@ def nearest_neighbors(df: DataFrame, key: str, dims: Sequence[str], k: int = 2,
     donors = donor_table(df.where(cond), 0, dims, key, F.lit(0.0), k).persist()
     # the smallest key at a coordinate identifies that coordinate's query
     queries = donors.select(F.col("cands")[0]["id"].alias("qkey"), "sub", "xs", F.lit(1.0).alias("scale"))
-    top = exact_knn(queries, donors, k, r0, bounding_radius(df.where(cond), dims))
+    top = exact_knn(queries, donors, k, cell_points)
     lists = top.groupBy("qkey").agg(F.sort_array(F.collect_list(F.struct("rank", "id", "dist"))).alias("nbrs"))
     by_coord = queries.select("qkey", "xs").join(lists, "qkey")
     joined = pts.join(by_coord, "xs")
@@ -154,7 +115,7 @@ def nearest_neighbors(df: DataFrame, key: str, dims: Sequence[str], k: int = 2,
 
 
 def knn_impute(df: DataFrame, key: str, target: str, features: Sequence[str], k: int = 3,
-               donors: DataFrame | None = None, r0: float = 2.0) -> DataFrame:
+               donors: DataFrame | None = None) -> DataFrame:
     """Fill null ``target`` with the mean target of the ``k`` nearest donors.
 
     Distance is ``sqrt(d/m * sum((a - b)^2))`` over the ``m`` of the ``d``
@@ -172,8 +133,6 @@ def knn_impute(df: DataFrame, key: str, target: str, features: Sequence[str], k:
     subs = []  # (sub id, target pattern T, shared S)
     donor_parts = []
     query_parts = []
-    # donors come from the same table as the rows to fill, so one box bounds every distance
-    max_r = bounding_radius(df, feats, math.sqrt(d_total))
     sub_id = 0
     for t_size in range(len(feats), 0, -1):
         for T in itertools.combinations(feats, t_size):
@@ -204,7 +163,7 @@ def knn_impute(df: DataFrame, key: str, target: str, features: Sequence[str], k:
     q_all = query_parts[0]
     for p in query_parts[1:]:
         q_all = q_all.unionByName(p)
-    top = exact_knn(q_all, d_all, k, r0, max_r)
+    top = exact_knn(q_all, d_all, k)
     fills = top.groupBy("qkey").agg(F.avg("payload").alias("__fill"))
     pattern_expr = F.concat(*[F.when(col(f).isNotNull(), F.lit("1")).otherwise(F.lit("0")) for f in feats])
     present = F.filter(coords(feats), lambda x: x.isNotNull())

@@ -73,7 +73,7 @@ def clean_survey(df: DataFrame, seed: int = SURVEY_SPLIT_SEED) -> DataFrame:
     typed = coerce_numeric_text(dense, YEAR_COLUMNS)
     split = assign_splits(typed, "Respondent", seed, lambda n: sizes_test_first(n, 0.2, 0.25))
     split = split.persist()
-    filled = knn_impute(split, "Respondent", "Age", YEAR_COLUMNS, k=3, donors=split.where(F.col("split") == "train"), r0=2.0)
+    filled = knn_impute(split, "Respondent", "Age", YEAR_COLUMNS, k=3, donors=split.where(F.col("split") == "train"))
     fence = fit_fences(filled.where(F.col("split") == "train"), ["Age"])["Age"]
     return add_capped_column(filled, "Age", fence, "Age_capped")
 
