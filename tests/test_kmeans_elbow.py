@@ -5,6 +5,7 @@ import numpy as np
 from helpers import data_dir
 from tidepool.operators.kmeans import fit_kmeans_many
 from tidepool.plans.customers import kmeans_elbow_job
+from tidepool.plans.flowers import kmeans_multi_k_job
 
 
 def _numpy_inertia(x, k, seed):
@@ -35,3 +36,28 @@ def test_fewer_points_than_clusters_and_repeated_points(spark):
     models = fit_kmeans_many(df, ["x", "y"], [1, 2, 3], seeds=[0, 1])
     assert models[1].centres == ((1.5, 1.0),)
     assert models[2].centres == models[3].centres == ((1.0, 1.0), (4.0, 1.0)) and models[3].inertia == 0
+
+
+def test_few_far_heavy_places_are_never_missed(spark):
+    """Made-up points: a wide cloud, and three far places that hold a third of all rows."""
+    rng = np.random.default_rng(8)
+    cloud = rng.normal(size=(30_000, 2))
+    heavy = np.repeat([[40.0, 0.0], [40.0, 6.0], [-9.0, 50.0]], 5_000, axis=0)
+    x = np.concatenate([cloud, heavy])
+    df = spark.createDataFrame(x.tolist(), "x double, y double")
+    for k, model in fit_kmeans_many(df, ["x", "y"], [4, 5, 7]).items():
+        assert model.inertia <= 1.01 * min(_numpy_inertia(x, k, seed) for seed in range(5)), k
+
+
+def test_labels_for_several_k_side_by_side(spark, duck):
+    got = kmeans_multi_k_job(spark, data_dir()).toPandas().set_index("flower_id")
+    table = duck.execute("select flower_id, petal_length, petal_width from flower_measurements where petal_width is not null").df()
+    x = table[["petal_length", "petal_width"]].to_numpy(float)
+    assert set(got.index) >= set(table.flower_id)
+    for k in (2, 3, 4, 5):
+        labels = got.loc[table.flower_id, f"cluster_k{k}"].to_numpy(int)
+        centres = np.array([x[labels == i].mean(0) for i in range(k)])
+        distances = ((x[:, None] - centres[None]) ** 2).sum(-1)
+        assert np.allclose(distances[np.arange(len(x)), labels], distances.min(1))
+        assert sorted(map(tuple, centres)) == list(map(tuple, centres))
+        assert distances.min(1).sum() <= 1.01 * min(_numpy_inertia(x, k, seed) for seed in range(10))

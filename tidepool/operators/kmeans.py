@@ -1,14 +1,15 @@
 """k-means with restarts, a polishing fixed point and canonical numbering.
 
 Points with identical coordinates are collapsed into one weighted point
-(an exact rewrite for k-means).  Every restart then runs as one row of a
-Spark job: it seeds and fits k-means on a sample of at most
-``START_SAMPLE_POINTS`` points, so that restarts cost no passes over the
-table.  One pass over all points finds the best restart for each k, which is
-polished on all points with Lloyd steps, all k in one pass each, until the assignment is a
-fixed point (every centre is the mean of its members and every point sits
-with its nearest centre).  Clusters are numbered by sorted centre, so labels
-do not depend on the seed.
+(an exact rewrite for k-means).  A few passes over all of them pick
+representatives, each pass preferring heavy points far from those picked so
+far (k-means||, Bahmani et al., VLDB 2012).  Every point counts towards the
+nearest representative, so that restarts run on a small weighted table and cost
+no passes over the points.  One pass then finds the most promising restarts for each k.
+They are polished on all points with Lloyd steps, all k in one pass each, until
+the assignment is a fixed point (every centre is the mean of its members and every
+point sits with its nearest centre), and the best one is kept.  Clusters are numbered by
+sorted centre, so labels do not depend on the seed.
 """
 
 from __future__ import annotations
@@ -26,10 +27,10 @@ from tidepool.functions.columns import col
 
 DEFAULT_SEEDS = tuple(range(10))
 POINTS_PER_PARTITION = 250_000
-# Points that restarts are fitted on; the choice between them and the final centres use all points.
-START_SAMPLE_POINTS = 100_000
-# A restart that has not settled by then is judged as it is; only the best one is polished to a fixed point.
-RESTART_MAX_ITER = 300
+PICK_TURNS = 3  # passes that pick representatives
+PICKS_PER_CENTRE = 50  # representatives picked in each pass, for each centre wanted
+POLISHED = 2  # restarts for each k that are followed to the end on all points
+DISTANCES_AT_ONCE = 1 << 21
 SEED_TRIALS = 4  # candidates for each starting centre; the one that helps most is taken
 
 
@@ -81,13 +82,13 @@ def _fit_sample(x: np.ndarray, weight: np.ndarray, k: int, seed: int) -> np.ndar
         reach = np.minimum(nearest[:, None], _sq_distances(x, x[trials]))
         best = int(np.argmin(weight @ reach))
         centres, nearest = np.vstack([centres, x[trials[best]]]), reach[:, best]
-    before = None
-    for _ in range(RESTART_MAX_ITER):
+    cost = np.inf
+    while True:
         distances = _sq_distances(x, centres)
         cluster = distances.argmin(axis=1)
-        if before is not None and (cluster == before).all():
+        last, cost = cost, float(weight @ distances.min(axis=1))
+        if not cost < last * (1 - 1e-12):  # the cost falls with every step until it settles
             break
-        before = cluster
         size = np.bincount(cluster, weight, len(centres))
         sums = np.stack([np.bincount(cluster, weight * x[:, j], len(centres)) for j in range(x.shape[1])], axis=1)
         centres = np.where(size[:, None] > 0, sums / np.maximum(size, 1e-300)[:, None], centres)
@@ -96,13 +97,47 @@ def _fit_sample(x: np.ndarray, weight: np.ndarray, k: int, seed: int) -> np.ndar
     return centres
 
 
-def _best_starts(pts: DataFrame, features: Sequence[str], ks: Sequence[int], seeds: Sequence[int]) -> dict[int, np.ndarray]:
-    """For each k the restart with the smallest squared distance over all points."""
-    spark, names = pts.sparkSession, [*features, "__w"]
-    sample = pts.orderBy(F.xxhash64(*map(col, features)), *map(col, features)).limit(START_SAMPLE_POINTS).toPandas()
-    if sample.empty:
+def _pieces(x: np.ndarray, centres: int) -> list[np.ndarray]:
+    """``x`` in parts with a bounded number of distances to ``centres`` centres each."""
+    rows = max(1, DISTANCES_AT_ONCE // centres)
+    return [x[i : i + rows] for i in range(0, len(x), rows)]
+
+
+def _representatives(pts: DataFrame, features: Sequence[str], k: int) -> np.ndarray:
+    """Rows of coordinates and weight that stand for all points, at most ``PICK_TURNS * PICKS_PER_CENTRE * k`` of them.
+
+    Each turn draws without replacement, with odds in proportion to weight times
+    squared distance from those picked before.
+    """
+    cols = [col(f) for f in features]
+    picked = np.zeros((0, len(features)))
+    for turn in range(PICK_TURNS):
+
+        @F.pandas_udf("double")
+        def apart(*values: pd.Series) -> pd.Series:
+            x = np.stack([v.to_numpy(dtype=float) for v in values], axis=1)
+            nearest = [_sq_distances(piece, picked).min(axis=1) for piece in _pieces(x, len(picked))]
+            return pd.Series(np.concatenate([np.zeros(0), *nearest]))
+
+        rows = pts.withColumn("__apart", apart(*cols) if turn else F.lit(1.0)).where("__apart > 0")
+        share = (F.pmod(F.xxhash64(F.lit(turn), *cols), F.lit(1 << 52)) + 0.5) / float(1 << 52)
+        first = (-F.log(share) / (F.col("__w") * F.col("__apart"))).asc()
+        new = rows.orderBy(first, *cols).limit(PICKS_PER_CENTRE * k).select(*cols).toPandas().to_numpy(dtype=float)
+        picked = np.vstack([picked, new])
+        if not len(new):  # every point is picked
+            break
+    if not len(picked):
         raise ValueError("k-means needs at least one row without nulls")
-    shared = spark.sparkContext.broadcast(sample[names].to_numpy(dtype=float))  # bounded by START_SAMPLE_POINTS
+    found = _step(pts, features, {0: (picked, None)})
+    found = found[found["weight"] > 0]
+    weight = found["weight"].to_numpy()
+    return np.column_stack([found[[f"__s{j}" for j in range(len(features))]].to_numpy() / weight[:, None], weight])
+
+
+def _best_starts(pts: DataFrame, features: Sequence[str], ks: Sequence[int], seeds: Sequence[int]) -> dict[int, list[np.ndarray]]:
+    """For each k the restarts with the smallest squared distance over all points."""
+    spark = pts.sparkSession
+    shared = spark.sparkContext.broadcast(_representatives(pts, features, max(ks)))  # their number depends on k alone
 
     def fit(batches):
         data = shared.value
@@ -116,7 +151,13 @@ def _best_starts(pts: DataFrame, features: Sequence[str], ks: Sequence[int], see
               for r in table.mapInPandas(fit, "job int, centres array<double>").collect()}  # a few numbers a restart
 
     total = _step(pts, features, {job: (centres, None) for job, centres in fitted.items()}).groupby("model")["cost"].sum()
-    return {k: fitted[min((total[i], i) for i, of_k, _ in jobs if of_k == k)[1]] for k in ks}
+    best: dict[int, list[np.ndarray]] = {k: [] for k in ks}
+    for job, k, _ in sorted(jobs, key=lambda job: (total[job[0]], job[0])):
+        centres = fitted[job]
+        known = any(np.allclose(np.sort(centres, axis=0), np.sort(other, axis=0), rtol=1e-9) for other in best[k])
+        if len(best[k]) < POLISHED and not known:
+            best[k].append(centres)
+    return best
 
 
 def _step(pts: DataFrame, features: Sequence[str], models: Mapping[int, tuple[np.ndarray, tuple | None]]) -> pd.DataFrame:
@@ -129,16 +170,19 @@ def _step(pts: DataFrame, features: Sequence[str], models: Mapping[int, tuple[np
     columns = ["moved", "weight", "cost", *sums]
 
     def partial(batches):
+        totals = {model: np.zeros((len(columns), len(centres))) for model, (centres, _) in models.items()}
         for batch in batches:
             data = batch.to_numpy(dtype=float)
-            x, weight = data[:, :-1], data[:, -1]
             for model, (centres, last) in models.items():
-                distances = _sq_distances(x, centres)
-                cluster = distances.argmin(axis=1)
-                moved = np.ones(len(x)) if last is None else last[1][_sq_distances(x, last[0]).argmin(axis=1)] != cluster
-                amounts = [moved, weight, weight * distances.min(axis=1), *(weight * x[:, j] for j in range(x.shape[1]))]
-                yield pd.DataFrame({"model": model, "cluster": range(len(centres)),
-                                    **{c: np.bincount(cluster, v, len(centres)) for c, v in zip(columns, amounts)}})
+                for piece in _pieces(data, len(centres)):
+                    x, weight = piece[:, :-1], piece[:, -1]
+                    distances = _sq_distances(x, centres)
+                    cluster = distances.argmin(axis=1)
+                    moved = np.ones(len(x)) if last is None else last[1][_sq_distances(x, last[0]).argmin(axis=1)] != cluster
+                    amounts = [moved, weight, weight * distances.min(axis=1), *(weight * x[:, j] for j in range(x.shape[1]))]
+                    totals[model] += [np.bincount(cluster, v, len(centres)) for v in amounts]
+        for model, total in totals.items():
+            yield pd.DataFrame({"model": model, "cluster": range(total.shape[1]), **dict(zip(columns, total))})
 
     schema = "model int, cluster int, " + ", ".join(f"{c} double" for c in columns)
     parts = pts.select(*map(col, features), "__w").mapInPandas(partial, schema)
@@ -183,7 +227,10 @@ def fit_kmeans_many(df: DataFrame, features: Sequence[str], ks: Sequence[int],
     n = raw.count()
     pts = raw.coalesce(max(1, math.ceil(n / POINTS_PER_PARTITION))).persist()
     try:
-        return polish_many(pts, features, _best_starts(pts, features, ks, seeds))
+        starts = _best_starts(pts, features, ks, seeds)
+        numbered = dict(enumerate((k, centres) for k in starts for centres in starts[k]))
+        found = polish_many(pts, features, {i: centres for i, (_, centres) in numbered.items()})
+        return {k: min((found[i] for i, (of_k, _) in numbered.items() if of_k == k), key=lambda m: m.inertia) for k in ks}
     finally:
         pts.unpersist()
         raw.unpersist()

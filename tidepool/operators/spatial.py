@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-CELL_POINTS = 256
+CELL_POINTS = 64
 MOST_CELLS = 1 << 18  # bounds the index, which every task holds; with more points cells grow instead
 SAMPLE_POINTS = 100_000  # points that medians are taken from, a round
 
