@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from tidepool.functions.columns import col, recode_values
 from tidepool.functions.dates import month_label, month_year, parse_date
 from tidepool.operators import missing, relational
+from tidepool.session import scratch_path
 from tidepool.sources.stored import default_store_path, stored_table
-from tidepool.sources.tables import LOOKUPS, PROPERTY_COLUMNS, read_table
+from tidepool.sources.tables import LOOKUPS, PROPERTY_COLUMNS, read_table, table_path
 
 PROPERTY_NAMES = [n for n, _ in PROPERTY_COLUMNS]
 SINGLE_FAMILY = "Single Family Residential"
@@ -76,7 +77,7 @@ def read_lookups(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
 def acquire_latest_enriched_job(
     spark: SparkSession, base_dir: str, *, store_path: str | None = None, refresh: bool = False
 ) -> DataFrame:
-    """Build (or reuse) the stored latest-sale property table for ``base_dir``."""
+    """Build the stored latest-sale property table for ``base_dir``, or reuse it while its source files stay as they are."""
     path = store_path or default_store_path(spark, "acquire_latest_enriched", base_dir)
 
     def build() -> DataFrame:
@@ -86,7 +87,8 @@ def acquire_latest_enriched_job(
             read_lookups(spark, base_dir),
         )
 
-    return stored_table(spark, path, build, refresh=refresh)
+    sources = [table_path(base_dir, name) for name in ("properties_2017", "predictions_2017", *LOOKUPS)]
+    return stored_table(spark, path, build, sources=sources, refresh=refresh)
 
 
 def latest_sale_by_county(enriched: DataFrame) -> DataFrame:
@@ -490,7 +492,7 @@ def csv_export_job(spark: SparkSession, base_dir: str) -> DataFrame:
     from tidepool.sources.csv import read_csv, write_csv
 
     clean = clean_dataset_job(spark, base_dir)
-    path = default_store_path(spark, "csv_export", base_dir)
+    path = scratch_path(spark, "sales-csv")
     write_csv(clean, path)
     return read_csv(spark, path, clean.schema)
 

@@ -13,22 +13,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidepool.sources.stored import new_attempt, newest_complete_attempt
-
 _OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": "",
             "dateFormat": "yyyy-MM-dd", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "encoding": "UTF-8",
             # Spark trims text on write by default; keep leading and trailing spaces as they are
             "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
+_written: set[str] = set()  # folders that this process made
+
+
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as headered CSV files; ``read_csv`` of ``path`` then returns these rows and no earlier ones.
+    """Write ``df`` as headered CSV files to the folder ``path``.
 
-    The files go to a new ``attempt=...`` folder below ``path``.  Earlier
-    attempts are left alone, so a failed rewrite does no harm and readers
-    at work are not disturbed.
+    Writing again to the folder replaces its content, so any CSV reader finds
+    the last rows and no earlier ones.  Only folders that this process made are
+    replaced; one that was there before is never touched and raises an error.
     """
-    df.write.options(**_OPTIONS).option("quoteAll", "false").csv(new_attempt(path))
+    path = path.rstrip("/")
+    writer = df.write.options(**_OPTIONS).option("quoteAll", "false")
+    writer.mode("overwrite" if path in _written else "errorifexists").csv(path)
+    _written.add(path)
 
 
 # Marker a quoted empty field is read as, so it can be told apart from a null (an unquoted empty field).
@@ -38,7 +42,6 @@ _EMPTY_MARK = "\u0000empty\u0000"
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a headered CSV folder with a declared schema (no type inference).
 
-    Of a folder filled by ``write_csv`` this is the last complete write.
     An unquoted empty field is null; a quoted empty field is empty text.
     """
     raw = (
@@ -48,7 +51,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
         .option("multiLine", "true")
         .option("mode", "FAILFAST")
         .option("enforceSchema", "false")
-        .csv(newest_complete_attempt(spark, path) or path)
+        .csv(path)
     )
     return raw.select(*[
         F.when(F.col(f"`{f.name}`") == _EMPTY_MARK, F.lit("")).otherwise(F.col(f"`{f.name}`")).alias(f.name)

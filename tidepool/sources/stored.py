@@ -6,6 +6,9 @@ its ``_SUCCESS`` marker exists, and readers take the newest complete one.  A
 build that died half-way is therefore ignored, and a refresh replaces the
 table as read without touching earlier files (their retention is up to the
 operator of the shared folder).
+
+A table built from files is kept apart by their names, sizes and times, so it is
+built anew as soon as one of them changes, comes or goes.
 """
 
 from __future__ import annotations
@@ -14,9 +17,10 @@ import hashlib
 import re
 import time
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidepool.session import work_dir
 
@@ -60,14 +64,29 @@ def newest_complete_attempt(spark: SparkSession, path: str) -> str | None:
     return done[-1] if done else None
 
 
+def fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
+    """A digest of the name, size and time of every file at or below ``paths``; no file is opened."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(list(paths))
+    one = F.xxhash64("path", "length", "modificationTime")
+    row = files.agg(F.count(F.lit(1)).alias("n"), F.bit_xor(one).alias("files")).first()
+    return hashlib.sha1(f"{row['n']} {row['files']}".encode()).hexdigest()[:12]
+
+
 def stored_table(
     spark: SparkSession,
     path: str,
     build: Callable[[], DataFrame],
     *,
+    sources: Sequence[str] = (),
     refresh: bool = False,
 ) -> DataFrame:
-    """Return the newest complete build at ``path``, building a new one when asked or missing."""
+    """Return the newest complete build at ``path``, building a new one when asked, missing or outdated.
+
+    ``sources`` are the files and folders that ``build`` reads; a build made
+    before one of them changed is outdated.
+    """
+    if sources:  # taken before the build, so that a change meanwhile leads to another build
+        path = f"{path.rstrip('/')}/source={fingerprint(spark, sources)}"
     current = None if refresh else newest_complete_attempt(spark, path)
     if current is None:
         current = new_attempt(path)

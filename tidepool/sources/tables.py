@@ -81,12 +81,16 @@ SCHEMAS: dict[str, T.StructType] = {
 }
 
 
+def table_path(base_dir: str, name: str) -> str:
+    return f"{base_dir.rstrip('/')}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read ``<base_dir>/<name>.parquet`` with its declared schema.
 
     Tables without a declared schema are read as stored.
     """
-    path = f"{base_dir.rstrip('/')}/{name}.parquet"
+    path = table_path(base_dir, name)
     schema = SCHEMAS.get(name)
     reader = spark.read if schema is None else spark.read.schema(schema)
     return reader.parquet(path)
