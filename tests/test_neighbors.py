@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import data_dir
-from tidepool.operators.dbscan import dbscan
+from tidepool.operators.dbscan import dbscan, facing_points
 from tidepool.operators.neighbors import knn_impute, nearest_neighbors
 from tidepool.sources.tables import read_table
 
@@ -58,6 +58,22 @@ def test_dbscan_matches_brute_force(spark):
     assert got == brute_dbscan(pts, 6.0, 4)
 
 
+def test_dbscan_compares_only_points_that_face_each_other(spark):
+    """Made-up points: pairs of dense heaps a little too far apart to be linked, and one pair joined at a single place."""
+    rng = np.random.default_rng(6)
+    heap = lambda x, y: rng.uniform(0, 0.5, (400, 2)) + [x, y]
+    xy = np.concatenate([heap(0.05, 0.05), heap(1.5, 0.05), heap(20, 20), heap(20.9, 21.2), [[20.5, 20.5], [21.0, 21.2]]])
+    df = spark.createDataFrame([(i, *map(float, p)) for i, p in enumerate(xy)], "id long, x double, y double")
+    got = {r.id: (r.cluster, r.is_core) for r in dbscan(df, "id", ["x", "y"], 1.0, 4).collect()}
+    assert got == brute_dbscan([(i, *p) for i, p in enumerate(xy)], 1.0, 4)
+
+    apart = df.where("id < 800").select(F.col("id").alias("cid"), F.col("x").alias("x0"), F.col("y").alias("x1"))
+    side = 1 / np.sqrt(2)
+    core = apart.withColumns({"g0": F.floor(F.col("x0") / side), "g1": F.floor(F.col("x1") / side)})
+    first, second = facing_points(core, 2, 1.0)
+    assert first.count() * second.count() < 0.05 * 400 * 400
+
+
 def test_nearest_neighbors_brute_force(spark):
     df = read_table(spark, data_dir("sf0.001"), "mall_customers")
     got = {(r.customer_id, r["rank"]): (r.neighbor_id, round(r.distance, 9)) for r in

@@ -14,27 +14,52 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidepool.functions.columns import col
-from tidepool.operators.quantiles import exact_quantiles
+from tidepool.operators.quantiles import exact_quantiles, quantile_table
 from tidepool.operators.relational import broadcast_if_small
 
+KERNEL_CELLS = 8  # cells to a bandwidth
+KERNEL_TERMS = 8  # moments kept of each cell
 
-def histogram(df: DataFrame, column: str, bins: int = 20) -> DataFrame:
-    """Equal-width bins, left-closed except the last, which also holds the maximum."""
-    spark = df.sparkSession
-    mm = df.agg(F.min(col(column)).alias("lo"), F.max(col(column)).alias("hi")).first()
-    if mm["lo"] is None:
-        return spark.createDataFrame([], "bin int, lower double, upper double, count long")
-    lo, hi = float(mm["lo"]), float(mm["hi"])
+
+def _equal_bins(df: DataFrame, column: str, lo: float, hi: float, bins: int) -> DataFrame:
+    """Counts in ``bins`` bins from ``lo`` to ``hi``, computed from the value itself however many bins there are."""
+    step = (hi - lo) / bins
+
+    def edge(i: Column) -> Column:
+        return F.when(i >= bins, F.lit(hi)).otherwise(i * F.lit(step) + F.lit(lo))
+
+    x = col(column).cast("double")
+    near = F.least(F.greatest(F.floor((x - F.lit(lo)) / F.lit(step)), F.lit(0)), F.lit(bins - 1))
+    rounded = F.when(x < edge(near), near - 1).when(x >= edge(near + 1), near + 1).otherwise(near)
+    place = F.least(rounded, F.lit(bins - 1)).alias("id")
+    counts = df.where(col(column).isNotNull()).select(place).groupBy("id").agg(F.count(F.lit(1)).alias("count"))
+    return df.sparkSession.range(bins).join(counts, "id", "left").select(
+        (F.col("id") + 1).cast("int").alias("bin"), edge(F.col("id")).alias("lower"), edge(F.col("id") + 1).alias("upper"),
+        F.coalesce("count", F.lit(0)).alias("count"),
+    )
+
+
+def histogram(df: DataFrame, column: str, bins: int | None = 20) -> DataFrame:
+    """Equal-width bins, left-closed except the last, which also holds the maximum.
+
+    Without a number of ``bins`` their width is twice the quartile range over the
+    cube root of the row count (Freedman and Diaconis), a little less where that leaves a
+    part of a bin; there is one bin if the quartiles are equal.
+    """
+    x = col(column).cast("double")
+    found = df.agg(F.min(x).alias("lo"), F.max(x).alias("hi"), F.count(x).alias("n")).first()
+    lo, hi = found["lo"], found["hi"]
+    if lo is None:
+        return df.sparkSession.createDataFrame([], "bin int, lower double, upper double, count long")
+    if bins is None:
+        quartiles = quantile_table(df, [column], (0.25, 0.75))[(column,)]
+        width = 2 * (quartiles[0.75] - quartiles[0.25]) / found["n"] ** (1 / 3)
+        bins = math.ceil((hi - lo) / width) if width > 0 else 1
     if lo == hi:
-        edges = [float(e) for e in np.linspace(lo - 0.5, lo + 0.5, bins + 1)]
-        idx = F.lit(1)
-    else:
-        edges = [float(e) for e in np.linspace(lo, hi, bins + 1)]
-        x = col(column).cast("double")
-        idx = F.lit(1) + sum((F.when(x >= F.lit(e), 1).otherwise(0) for e in edges[1:-1]), F.lit(0))
-    counts = df.where(col(column).isNotNull()).groupBy(idx.alias("bin")).agg(F.count(F.lit(1)).alias("count"))
-    frame = spark.createDataFrame([(i + 1, edges[i], edges[i + 1]) for i in range(bins)], "bin int, lower double, upper double")
-    return frame.join(counts, "bin", "left").select("bin", "lower", "upper", F.coalesce("count", F.lit(0)).alias("count"))
+        edges = np.linspace(lo - 0.5, lo + 0.5, bins + 1).tolist()
+        rows = [(i + 1, edges[i], edges[i + 1], 0 if i else found["n"]) for i in range(bins)]
+        return df.sparkSession.createDataFrame(rows, "bin int, lower double, upper double, count long")
+    return _equal_bins(df, column, lo, hi, bins)
 
 
 def box_stats(df: DataFrame, group: str, value: str, k: float = 1.5) -> DataFrame:
@@ -63,8 +88,11 @@ def box_stats(df: DataFrame, group: str, value: str, k: float = 1.5) -> DataFram
 def group_density(df: DataFrame, group: Column, value: str, points: int = 100, group_name: str = "group") -> DataFrame:
     """Gaussian kernel density per group on an evenly spaced grid (Scott bandwidth).
 
-    Values are first collapsed to (group, value, count), so the work against
-    the grid is proportional to the distinct values, not the rows.
+    Values fall into cells an eighth of the bandwidth wide.  A cell keeps the
+    first moments of its values around its centre, from which its part of the
+    density follows anywhere as a Hermite series (fast Gauss transform, Greengard
+    and Strain 1991).  So the work against the grid grows with the cells, not with rows or
+    distinct values.  The series ends where its error is below 1e-11 of the kernel's peak.
     """
     data = df.select(group.alias(group_name), col(value).cast("double").alias("__v")).where(
         F.col(group_name).isNotNull() & F.col("__v").isNotNull()
@@ -72,22 +100,32 @@ def group_density(df: DataFrame, group: Column, value: str, points: int = 100, g
     stats = data.groupBy(group_name).agg(
         F.count(F.lit(1)).alias("n"), F.stddev_samp("__v").alias("s"), F.min("__v").alias("lo"), F.max("__v").alias("hi")
     ).where((F.col("n") >= 2) & (F.col("s") > 0))
-    stats = stats.withColumn("h", F.col("s") * F.pow(F.col("n").cast("double"), F.lit(-0.2)))
-    grid = stats.select(
-        group_name, "n", "h",
-        F.posexplode(F.sequence(F.lit(0), F.lit(points - 1))).alias("__i", "grid_index"),
-        "lo", "hi",
-    ).select(
-        group_name, "n", "h", F.col("grid_index").cast("int").alias("grid_index"),
-        (F.col("lo") - 2 * F.col("h") + (F.col("hi") - F.col("lo") + 4 * F.col("h")) * F.col("grid_index") / F.lit(points - 1)).alias("x"),
-    )
-    distinct = data.groupBy(group_name, "__v").agg(F.count(F.lit(1)).alias("w"))
-    # the grid has a fixed number of points per group; broadcast unless there are very many groups
-    j = distinct.join(broadcast_if_small(grid), group_name)
-    contrib = F.col("w") * F.exp(-((F.col("x") - F.col("__v")) ** 2) / (2 * F.col("h") * F.col("h")))
-    return j.groupBy(group_name, "grid_index", "x", "n", "h").agg(F.sum(contrib).alias("__s")).select(
+    # one row per group: broadcast unless there are very many
+    stats = broadcast_if_small(stats.withColumn("h", F.col("s") * F.pow(F.col("n").cast("double"), F.lit(-0.2))))
+
+    width = F.col("h") / KERNEL_CELLS
+    cell = F.floor((F.col("__v") - F.col("lo")) / width)
+    centre = F.col("lo") + (F.col("__cell") + 0.5) * width
+    placed = data.join(stats, group_name).withColumn("__cell", cell).withColumn("__u", (F.col("__v") - centre) / F.col("h"))
+    powers = [F.sum(F.pow("__u", F.lit(float(m))) / math.factorial(m)).alias(f"__m{m}") for m in range(KERNEL_TERMS)]
+    cells = placed.groupBy(group_name, "__cell", "n", "h", "lo", "hi").agg(*powers)
+    # the Hermite polynomials of all terms, gathered by power of the distance
+    hermite = [np.polynomial.hermite_e.herme2poly([0] * m + [1]) for m in range(KERNEL_TERMS)]
+    series = [sum((F.col(f"__m{m}") * float(h[j]) for m, h in enumerate(hermite) if j < len(h) and h[j]), F.lit(0.0)).alias(f"__p{j}")
+              for j in range(KERNEL_TERMS)]
+    cells = cells.select(group_name, "n", "h", "lo", "hi", centre.alias("__centre"), *series)
+
+    grid = cells.select("*", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("grid_index"))
+    span = F.col("hi") - F.col("lo") + 4 * F.col("h")
+    grid = grid.withColumn("x", F.col("lo") - 2 * F.col("h") + span * F.col("grid_index") / F.lit(points - 1))
+    grid = grid.withColumn("__t", (F.col("x") - F.col("__centre")) / F.col("h"))
+    part = F.lit(0.0)
+    for j in reversed(range(KERNEL_TERMS)):
+        part = part * F.col("__t") + F.col(f"__p{j}")
+    total = F.sum(part * F.exp(-F.col("__t") * F.col("__t") / 2))
+    return grid.groupBy(group_name, "grid_index", "x", "n", "h").agg(total.alias("__s")).select(
         group_name, "grid_index", "x",
-        (F.col("__s") / (F.col("n") * F.col("h") * F.lit(math.sqrt(2 * math.pi)))).alias("density"),
+        (F.greatest("__s", F.lit(0.0)) / (F.col("n") * F.col("h") * F.lit(math.sqrt(2 * math.pi)))).alias("density"),
     )
 
 

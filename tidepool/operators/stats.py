@@ -89,6 +89,31 @@ def grouped_t_tests(df: DataFrame, features: Sequence[str], in_a: Column, in_b:
     )
 
 
+def one_sample_t_tests(df: DataFrame, group: str, value: str, alpha: float = 0.05) -> DataFrame:
+    """Per group, a t-test of its mean against the mean of all rows, which is taken as given.
+
+    Rows without a group count towards the overall mean only.  ``finding`` tells
+    whether a group lies significantly higher or lower; it and the figures behind it are
+    null for groups of one row or of equal values.
+    """
+    v = col(value).cast("double")
+    rows = df.where(col(group).isNotNull() & v.isNotNull()).groupBy(col(group)).agg(
+        F.count(v).alias("n"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"), (F.min(v) == F.max(v)).alias("__equal"))
+    overall = df.agg(F.avg(v).alias("overall_mean"))
+    t = (F.col("mean") - F.col("overall_mean")) / (F.col("std") / F.sqrt("n"))
+    sure = F.col("p_value") < alpha
+    return (
+        rows.join(F.broadcast(overall))  # one row
+        .withColumn("std", F.when(F.col("n") >= 2, F.when(F.col("__equal"), F.lit(0.0)).otherwise(F.col("std"))))
+        .withColumn("statistic", F.when(F.col("std") > 0, t))
+        .withColumn("df", (F.col("n") - 1).cast("double"))
+        .withColumn("p_value", t_two_sided_p(F.col("statistic"), F.col("df")))
+        .withColumn("finding", F.when(sure & (F.col("statistic") > 0), "higher").when(sure & (F.col("statistic") < 0), "lower")
+                    .when(F.col("p_value").isNotNull(), "no difference"))
+        .select(col(group), "n", "mean", "overall_mean", "std", "statistic", "df", "p_value", "finding")
+    )
+
+
 def levene_test(df: DataFrame, value: str, group: Column) -> DataFrame:
     """Levene's test for equal variances centred on the median (Brown-Forsythe),
     for two groups labelled 'a' and 'b' by ``group``."""

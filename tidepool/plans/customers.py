@@ -13,6 +13,7 @@ from tidepool.functions.columns import cut_bins, gender_group
 from tidepool.operators import distributions, outliers, relational, stats
 from tidepool.operators.encode import MinMaxScaler
 from tidepool.operators.profile import value_counts
+from tidepool.operators.resampling import bootstrap_mean_ci
 from tidepool.operators.split import assign_splits, sizes_train_first
 from tidepool.sources.tables import read_table
 
@@ -114,6 +115,11 @@ def group_density_job(spark: SparkSession, base_dir: str) -> DataFrame:
                                        100, "gender_group")
 
 
+def bootstrap_mean_ci_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean spending score of male and female shoppers with an interval from resampling."""
+    return bootstrap_mean_ci(customers(spark, base_dir), gender_group(F.col("gender")), "spending_score", "gender_group")
+
+
 def group_mean_ci_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return distributions.group_mean_ci(customers(spark, base_dir), cut_bins(F.col("annual_income"), INCOME_EDGES),
                                        "spending_score", "income_bin")

@@ -7,10 +7,12 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidepool.operators.distributions import histogram
 from tidepool.operators.iterative import IterativeImputer
 from tidepool.operators.outliers import cap_outliers, fit_fences
 from tidepool.operators.regression import correlations, errors_by_split, fit_linear
 from tidepool.operators.split import assign_splits, sizes_test_first
+from tidepool.operators.stats import one_sample_t_tests
 from tidepool.plans.properties import REFERENCE_YEAR, SPLIT_SEED, acquire_latest_enriched_job, clean_dataset, read_lookups
 from tidepool.session import cut_lineage
 from tidepool.sources.tables import LOOKUPS, PROPERTY_COLUMNS, read_table
@@ -114,3 +116,16 @@ def predict_logerror(clean: DataFrame, seed: int = SPLIT_SEED) -> DataFrame:
 
 def predict_logerror_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return predict_logerror(clean_dataset(acquire_latest_enriched_job(spark, base_dir)))
+
+
+# ---------------------------------------------------------------- distribution and places
+
+def auto_histogram_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The latest sales' log error in bins as wide as its spread and the number of sales suggest."""
+    return histogram(acquire_latest_enriched_job(spark, base_dir), "logerror", None)
+
+
+def zip_error_test_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Zip codes whose latest sales have a significantly higher or lower log error than all of them."""
+    found = one_sample_t_tests(acquire_latest_enriched_job(spark, base_dir), "regionidzip", "logerror")
+    return found.withColumnRenamed("mean", "mean_logerror")
