@@ -1,113 +1,126 @@
-"""Iterative regression imputation, fitted with distributed cross-products.
-
-Start from column means; then, in rounds, regress every incomplete column on
-all others (ridge, with an intercept) over the rows where it is observed, and
-refill its missing entries from the fit.  A round needs only the Gram matrix
-of ``[1, x]`` restricted to each target column's observed rows, so one
-aggregate per round serves every column; the driver solves d-by-d systems.
-Within a round every column is updated from the previous round's values
-(Jacobi order), so a round is one projection.  Rounds stop after
-``max_iter`` or when the largest change in an imputed value falls below
-``tol * max|observed|``.  Observed values are never changed.
+"""Regression imputation of numeric columns, fitted without passing over the rows again and again.
+
+Every null is filled with its expected value given the row's other columns,
+under means and covariances that are themselves estimated from incomplete rows
+by expectation-maximisation (Dempster, Laird and Rubin 1977; Little and Rubin,
+ch. 11).  All that a round needs of the table is, for each pattern of nulls, the
+number of rows and the sums and products of the columns present.  One aggregate
+collects these, and the rounds then run on that small table until the estimates
+settle, however many they are.  Observed values are never changed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidepool.functions.columns import col
-from tidepool.session import cut_lineage
 
+RIDGE = 1e-6  # share of a column's variance taken as noise, so that columns that copy each other do no harm
+TOLERANCE = 1e-6  # largest change of a standardised mean or covariance in the last round
+
+
+def _regression(covariance: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Weights that predict the unknown columns from the known ones, a row for each unknown column."""
+    return np.linalg.solve(covariance[np.ix_(known, known)] + RIDGE * np.eye(known.sum()), covariance[np.ix_(known, ~known)]).T
+
+
+@dataclass(frozen=True)
+class NullPattern:
+    """What is kept of the rows that have the same nulls: their number, and sums and products of standardised columns."""
+
+    known: np.ndarray
+    n: int
+    sums: np.ndarray
+    products: np.ndarray
+
+
+def _patterns(train: DataFrame, cols: Sequence[str], mean: np.ndarray, scale: np.ndarray) -> list[NullPattern]:
+    d = len(cols)
+    z = [F.coalesce((col(c).cast("double") - float(m)) / float(s), F.lit(0.0)) for c, m, s in zip(cols, mean, scale)]
+    sums = [F.sum(z[a]).alias(f"s{a}") for a in range(d)]
+    products = [F.sum(z[a] * z[b]).alias(f"p{a}_{b}") for a in range(d) for b in range(a, d)]
+    known = F.array(*[col(c).isNotNull() for c in cols]).alias("known")
+    out = []
+    for r in train.groupBy(known).agg(F.count(F.lit(1)).alias("n"), *sums, *products).collect():  # a row per pattern
+        full = np.array([[r[f"p{min(a, b)}_{max(a, b)}"] for b in range(d)] for a in range(d)])
+        out.append(NullPattern(np.array(r["known"]), r["n"], np.array([r[f"s{a}"] for a in range(d)]), full))
+    return sorted(out, key=lambda p: p.known.tolist())
 
-@dataclass
+
+def estimate(patterns: Sequence[NullPattern], width: int, tolerance: float = TOLERANCE) -> tuple[np.ndarray, np.ndarray]:
+    """Mean and covariance that make the incomplete rows likeliest, from their sums alone."""
+    centre, covariance = np.zeros(width), np.eye(width)
+    rows = sum(p.n for p in patterns)
+    while rows:
+        moved, spread = np.zeros(width), np.zeros((width, width))
+        for p in patterns:
+            k, u = p.known, ~p.known
+            off = np.where(k, p.sums - p.n * centre, 0.0)
+            about = p.products - np.outer(p.sums, centre) - np.outer(centre, p.sums) + p.n * np.outer(centre, centre)
+            about = about * np.outer(k, k)
+            if u.any():
+                weights = _regression(covariance, k)
+                off[u] = weights @ off[k]
+                about[np.ix_(u, k)] = weights @ about[np.ix_(k, k)]
+                about[np.ix_(k, u)] = about[np.ix_(u, k)].T
+                about[np.ix_(u, u)] = weights @ about[np.ix_(k, u)] + p.n * (covariance[np.ix_(u, u)] - weights @ covariance[np.ix_(k, u)])
+            moved += off
+            spread += about
+        step = moved / rows
+        new = spread / rows - np.outer(step, step)
+        change = max(np.abs(step).max(), np.abs(new - covariance).max())
+        centre, covariance = centre + step, new
+        if change < tolerance:
+            break
+    return centre, covariance
+
+
+@dataclass(frozen=True)
 class IterativeImputer:
-    cols: list[str]
-    means: dict[str, float] = field(default_factory=dict)
-    rounds: list[dict[str, np.ndarray]] = field(default_factory=list)
-
-    @staticmethod
-    def _prediction(cols: Sequence[str], j: str, beta: np.ndarray) -> Column:
-        others = [c for c in cols if c != j]
-        expr = F.lit(float(beta[0]))
-        for c, b in zip(others, beta[1:]):
-            expr = expr + F.lit(float(b)) * F.col(f"__f_{c}")
-        return expr
-
-    def _round(self, df: DataFrame, models: dict[str, np.ndarray]) -> DataFrame:
-        return df.withColumns({
-            f"__f_{j}": F.when(F.col(f"__o_{j}"), F.col(f"__f_{j}")).otherwise(self._prediction(self.cols, j, beta))
-            for j, beta in models.items()
-        })
-
-    def _start(self, df: DataFrame) -> DataFrame:
-        return df.withColumns({
-            **{f"__o_{c}": col(c).isNotNull() for c in self.cols},
-            **{f"__f_{c}": F.coalesce(col(c).cast("double"), F.lit(self.means.get(c))) for c in self.cols},
-        })
+    """Means, scales and standardised estimates of ``cols``."""
+
+    cols: tuple[str, ...]
+    mean: np.ndarray
+    scale: np.ndarray
+    centre: np.ndarray
+    covariance: np.ndarray
 
     @classmethod
-    def fit(cls, train: DataFrame, cols: Sequence[str], max_iter: int = 10, tol: float = 1e-3,
-            ridge: float = 1e-6) -> "IterativeImputer":
-        cols = list(cols)
-        stats = train.agg(
-            *[F.avg(col(c)).alias(f"m{i}") for i, c in enumerate(cols)],
-            *[F.stddev_pop(col(c)).alias(f"s{i}") for i, c in enumerate(cols)],
-            *[F.count_if(col(c).isNull()).alias(f"n{i}") for i, c in enumerate(cols)],
-            *[F.max(F.abs(col(c))).alias(f"a{i}") for i, c in enumerate(cols)],
-        ).first()
-        model = cls(cols, {c: (stats[f"m{i}"] if stats[f"m{i}"] is not None else 0.0) for i, c in enumerate(cols)})
-        incomplete = sorted([c for i, c in enumerate(cols) if stats[f"n{i}"] > 0], key=lambda c: stats[f"n{cols.index(c)}"])
-        if not incomplete:
-            return model
-        limit = tol * max(float(stats[f"a{i}"] or 0.0) for i in range(len(cols)))
-        cur = cut_lineage(model._start(train.select(*[col(c) for c in cols])))
-        d = len(cols)
-        # centred and scaled columns, so that large ones do not drown the others and the intercept
-        mean = np.array([model.means[c] for c in cols])
-        scale = np.array([float(stats[f"s{i}"] or 1.0) for i in range(d)])
-        for _ in range(max_iter):
-            z = [F.lit(1.0)] + [(F.col(f"__f_{c}") - float(m)) / float(s) for c, m, s in zip(cols, mean, scale)]
-            sums = []
-            for j in incomplete:
-                obs = F.col(f"__o_{j}")
-                for a in range(d + 1):
-                    for b in range(a, d + 1):
-                        sums.append(F.sum(F.when(obs, z[a] * z[b])).alias(f"g_{j}_{a}_{b}"))
-            g = cur.agg(*sums).first()
-            models = {}
-            for j in incomplete:
-                full = np.zeros((d + 1, d + 1))
-                for a in range(d + 1):
-                    for b in range(a, d + 1):
-                        full[a, b] = full[b, a] = g[f"g_{j}_{a}_{b}"] or 0.0
-                jj = cols.index(j) + 1
-                keep = [i for i in range(d + 1) if i != jj]
-                A = full[np.ix_(keep, keep)]
-                y = full[keep, jj]
-                reg = ridge * np.eye(len(keep))
-                reg[0, 0] = 0.0
-                fit = np.linalg.lstsq(A + reg, y, rcond=None)[0]
-                others = np.array(keep[1:], dtype=int) - 1
-                slopes = fit[1:] * scale[jj - 1] / scale[others]
-                models[j] = np.concatenate(([mean[jj - 1] + fit[0] * scale[jj - 1] - slopes @ mean[others]], slopes))
-            stepped = model._round(cur.withColumns({f"__prev_{c}": F.col(f"__f_{c}") for c in incomplete}), models)
-            moved = F.greatest(F.lit(0.0), *[F.abs(F.col(f"__f_{c}") - F.col(f"__prev_{c}")) for c in incomplete])
-            nxt = cut_lineage(stepped.withColumn("__moved", moved).drop(*[f"__prev_{c}" for c in incomplete]))
-            model.rounds.append(models)
-            delta = float(nxt.agg(F.max("__moved")).first()[0] or 0.0)
-            cur = nxt.drop("__moved")
-            if delta < limit:
-                break
-        return model
+    def fit(cls, train: DataFrame, cols: Sequence[str], tolerance: float = TOLERANCE) -> "IterativeImputer":
+        """Learn from ``train`` in two passes.  A column without values there is filled with 0."""
+        found = train.agg(*[f(col(c).cast("double")).alias(f"{name}{i}") for i, c in enumerate(cols)
+                            for name, f in (("m", F.avg), ("s", F.stddev_pop))]).first()
+        mean = np.array([found[f"m{i}"] or 0.0 for i in range(len(cols))])
+        scale = np.array([found[f"s{i}"] or 1.0 for i in range(len(cols))])
+        centre, covariance = estimate(_patterns(train, cols, mean, scale), len(cols), tolerance)
+        return cls(tuple(cols), mean, scale, centre, covariance)
+
+    def expected(self, x: np.ndarray) -> np.ndarray:
+        """``x`` with each NaN replaced by its expected value given the rest of its row."""
+        z = (x - self.mean) / self.scale - self.centre
+        known = ~np.isnan(z)
+        patterns, place = np.unique(known, axis=0, return_inverse=True)
+        for i, pattern in enumerate(patterns):
+            if not pattern.all():
+                rows = np.flatnonzero(place.ravel() == i)
+                z[np.ix_(rows, ~pattern)] = z[np.ix_(rows, pattern)] @ _regression(self.covariance, pattern).T
+        return np.where(known, x, (z + self.centre) * self.scale + self.mean)
 
     def transform(self, df: DataFrame) -> DataFrame:
-        """Fill nulls in ``cols``; other columns pass through unchanged."""
-        cur = self._start(df)
-        for models in self.rounds:
-            cur = self._round(cur, models)
-        return cur.select(*[F.col(f"__f_{c}").alias(c) if c in self.cols else col(c) for c in df.columns])
+        """Fill nulls in ``cols``, which become double; other columns pass through unchanged."""
+
+        @F.pandas_udf("array<double>")
+        def fill(*values: pd.Series) -> pd.Series:
+            return pd.Series(list(self.expected(np.stack([v.to_numpy(dtype=float) for v in values], axis=1))))
+
+        places = {c: i for i, c in enumerate(self.cols)}
+        filled = df.withColumn("__filled", fill(*[col(c).cast("double") for c in self.cols]))
+        return filled.select(*[
+            F.coalesce(col(c).cast("double"), F.col("__filled")[places[c]]).alias(c) if c in places else col(c) for c in df.columns
+        ])
