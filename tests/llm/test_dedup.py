@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tidepool.llm import line_dedup
 from tidepool.llm.components import component_roots
-from tidepool.llm.exact_dedup import exact_duplicates
+from tidepool.llm.exact_dedup import exact_duplicates, sorted_runs
 from tidepool.llm.jaccard_join import joining_links, near_duplicates, prefix
 from tidepool.llm.line_dedup import CuckooFilter, LineIndex, drop_common_lines
 from tidepool.llm.substring_dedup import drop_repeated_passages, sliding_min
@@ -34,6 +34,19 @@ def test_exact_duplicates(odd_docs):
     assert Counter(r.text_sha256 for r in found if r.kept) == Counter(set(r.text_sha256 for r in found))
 
 
+def test_copies_are_neighbours_unless_very_many(spark):
+    heads = "the same first characters in every single text "
+    rows = [(i, f"{heads}{i % 300}") for i in range(900)] + [(1000 + i, "everywhere") for i in range(2000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+    runs = sorted_runs(docs, F.col("text"), F.desc("doc_id")).where("place = 1").toPandas().groupby("text_sha256")
+    found = {digest: (len(own), own.run_size.sum(), own.common.any()) for digest, own in runs}
+    everywhere = found.pop(hashlib.sha256(b"everywhere").hexdigest())
+    assert set(found.values()) == {(1, 3, False)} and len(found) == 300
+    assert everywhere[0] > 30 and everywhere[1:] == (2000, True)
+    whole = exact_duplicates(docs).where("text_sha256 = sha2('everywhere', 256)").select("keep_id", "group_size").distinct()
+    assert [tuple(r) for r in whole.collect()] == [(2999, 2000)]
+
+
 def test_exact_duplicates_smallest_id_and_normalised(spark):
     docs = spark.createDataFrame([(1, "A b"), (2, "a B"), (3, "c")], "doc_id long, text string")
     found = exact_duplicates(docs, keep_largest=False, normalise=F.lower).collect()

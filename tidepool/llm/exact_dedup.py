@@ -1,10 +1,11 @@
 """Exact duplicate texts by a distributed content sort.
 
-Rows are range-partitioned by the text's first characters and a spread number
-(sampled splitters), sorted externally by their whole text, and told apart by
-comparing whole neighbouring texts.  The spread number cuts a text with very
-many copies into several sorted runs; the runs, by now one small row each, are
-then joined by a SHA-256 of the text.  Everything runs as DataFrame operations.
+Sampled splitters cut all texts into ranges by their first characters and, for
+texts that begin alike, a number drawn from the whole text.  Each range is sorted externally by whole texts,
+so equal ones lie next to each other and are told apart by comparing whole neighbours.
+Equal texts always share a range, except a text with more copies than a task should
+hold: its copies are cut into several runs, and the few runs of such texts are put
+together at the end.  Everything runs as DataFrame operations.
 """
 
 from __future__ import annotations
@@ -17,7 +18,31 @@ from pyspark.sql import functions as F
 from tidepool.session import scratch_path
 
 SPLIT_CHARS = 32  # characters the splitters see; comparisons use whole texts
-SPREAD = 64  # sorted runs that the copies of one text may be cut into
+SPREAD = 64  # sorted runs that a text with very many copies is cut into
+
+
+def sorted_runs(docs: DataFrame, content: Column, order: Column) -> DataFrame:
+    """Each row with its run of equal, neighbouring texts: doc_id, common, place, run_keep, run_size, text_sha256.
+
+    ``place`` and ``run_keep``, the first doc_id, follow ``order``.  ``common`` marks
+    texts with more copies than rows in an average task, which have several runs.
+    """
+    rows = docs.select("doc_id", content.alias("content")).withColumn("key", F.xxhash64("content"))
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    common = rows.groupBy("key").count().where(F.col("count") > docs.count() / tasks).select("key", F.lit(True).alias("common"))
+    # fewer such texts than tasks, since all their copies together are no more than the rows
+    rows = rows.join(F.broadcast(common), "key", "left").withColumn("common", F.coalesce("common", F.lit(False)))
+    rows = rows.select(
+        "*", F.substring("content", 1, SPLIT_CHARS).alias("head"),
+        F.when(F.col("common"), F.pmod(F.xxhash64("doc_id"), F.lit(SPREAD))).otherwise(0).alias("spread"),
+    )
+    same = Window.partitionBy("head", "key", "spread", "content").orderBy(order)
+    whole = same.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return rows.repartitionByRange("head", "key", "spread").select(
+        "doc_id", "common", F.row_number().over(same).alias("place"),
+        F.first("doc_id").over(whole).alias("run_keep"), F.count(F.lit(1)).over(whole).alias("run_size"),
+        F.sha2("content", 256).alias("text_sha256"),
+    )
 
 
 def exact_duplicates(
@@ -37,37 +62,20 @@ def exact_duplicates(
     """
     spark = docs.sparkSession
     text = F.coalesce(F.col("text"), F.lit(""))
-    rows = docs.select("doc_id", (normalise(text) if normalise else text).alias("content")).select(
-        "doc_id",
-        "content",
-        F.substring("content", 1, SPLIT_CHARS).alias("head"),
-        F.pmod(F.xxhash64("doc_id"), F.lit(SPREAD)).alias("spread"),
-    )
     order = F.desc_nulls_last("doc_id") if keep_largest else F.asc_nulls_last("doc_id")
-    same = Window.partitionBy("head", "spread", "content").orderBy(order)
-    runs = (
-        rows.repartitionByRange("head", "spread")
-        .withColumn("place", F.row_number().over(same))
-        .select("doc_id", "spread", "place", F.sha2("content", 256).alias("text_sha256"))
-    )
     path = scratch_path(spark, "exact-runs")
-    runs.write.parquet(path + "/rows")
-    placed = spark.read.parquet(path + "/rows")
+    sorted_runs(docs, normalise(text) if normalise else text, order).write.parquet(path)
+    placed = spark.read.parquet(path)
 
     best = F.max if keep_largest else F.min
-    groups = (
-        placed.groupBy("text_sha256", "spread")
-        .agg(best("doc_id").alias("keep_id"), F.max("place").alias("size"))
-        .groupBy("text_sha256")
-        .agg(best("keep_id").alias("keep_id"), F.sum("size").cast("long").alias("group_size"))
-    )
-    # read back from a table, so that the join below may split a text with very many copies
-    groups.write.parquet(path + "/groups")
-    groups = spark.read.parquet(path + "/groups")
-    return placed.join(groups, "text_sha256").select(
+    runs = placed.where("common and place = 1").groupBy("text_sha256")
+    common = runs.agg(best("run_keep").alias("keep_id"), F.sum("run_size").alias("size"))
+    placed = placed.join(F.broadcast(common), "text_sha256", "left")  # fewer rows than tasks, as above
+    keep_id = F.when(F.col("common"), F.col("keep_id")).otherwise(F.col("run_keep"))
+    return placed.select(
         "doc_id",
-        "keep_id",
-        "group_size",
-        ((F.col("place") == 1) & F.col("doc_id").eqNullSafe(F.col("keep_id"))).alias("kept"),
+        keep_id.alias("keep_id"),
+        F.coalesce("size", "run_size").alias("group_size"),
+        ((F.col("place") == 1) & F.col("doc_id").eqNullSafe(keep_id)).alias("kept"),
         "text_sha256",
     )
