@@ -47,6 +47,18 @@ def test_words_hash_alike_wherever_they_stand(monkeypatch):
     assert folded[0] == folded[1]
 
 
+def test_runs_of_blanks_of_any_length_are_packed(spark):
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    texts = ["a" + " " * 2_000_000 + "b", " \n" * 700_000, "one two"]
+    pieces = pack(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), ranks_file())
+    for i, text in enumerate(texts):
+        own = sorted(pieces.where(f"doc_id = {i}").collect(), key=lambda r: r.start)
+        ids = np.frombuffer(b"".join(bytes(r.ids) for r in own), dtype="<u4").tolist()
+        assert ids == tokenizer.encode(text, add_special_tokens=False).ids + [0]
+
+
 def test_packing_keeps_every_token_once(odd_docs, encoder):
     pieces = pack(odd_docs, ranks_file(), window=64)
     rows = sorted(pieces.collect(), key=lambda r: (r.sequence_id, r.offset))

@@ -13,19 +13,20 @@ from __future__ import annotations
 import base64
 import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidepool.llm.byte_bpe import SPLIT_PATTERN, Merges, WordIds
 from tidepool.session import scratch_path
 
 WINDOW = 1024
 END_ID = 0
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _STORED = "doc_id long, ids binary, part int, part_start long"
 _PIECES = (
@@ -40,12 +41,27 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-def _encoder(ranks_file: str):
+def text_encoder(ranks_file: str) -> Callable[[str], np.ndarray]:
+    """A function from any text to its token ids.
+
+    ``tiktoken`` refuses texts with a very long run of white space; these go to
+    the slower encoder of ``byte_bpe``, which gives the same ids.
+    """
     import tiktoken
 
-    return tiktoken.Encoding(
-        "byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=read_ranks(ranks_file), special_tokens={}
-    )
+    ranks = read_ranks(ranks_file)
+    fast = tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    pattern = regex.compile(SPLIT_PATTERN)
+    merges: list[Merges] = []
+
+    def encode(text: str) -> np.ndarray:
+        try:
+            return fast.encode_to_numpy(text, disallowed_special=())
+        except ValueError:
+            merges[:] = merges or [Merges(ranks)]
+            return WordIds(merges[0]).encode([pattern.findall(text)])[0]
+
+    return encode
 
 
 def stored_tokens(docs: DataFrame, ranks_file: str, *, end_id: int = END_ID) -> DataFrame:
@@ -57,13 +73,13 @@ def stored_tokens(docs: DataFrame, ranks_file: str, *, end_id: int = END_ID) ->
     spark = docs.sparkSession
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, done = _encoder(ranks_file), TaskContext.get().partitionId(), 0
+        encode_text, part, done = text_encoder(ranks_file), TaskContext.get().partitionId(), 0
         end = np.array([end_id], dtype="<u4").tobytes()
         for batch in batches:
             keys, texts = batch.column(0), batch.column(1)
             for first in range(0, len(batch), 500):
                 ids = [
-                    encoder.encode_to_numpy(t.as_py() or "", disallowed_special=()).astype("<u4").tobytes() + end
+                    encode_text(t.as_py() or "").astype("<u4").tobytes() + end
                     for t in texts.slice(first, 500)
                 ]
                 sizes = np.array([len(x) // 4 for x in ids], dtype=np.int64)
