@@ -15,7 +15,6 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -101,26 +100,26 @@ class IterativeImputer:
         centre, covariance = estimate(_patterns(train, cols, mean, scale), len(cols), tolerance)
         return cls(tuple(cols), mean, scale, centre, covariance)
 
-    def expected(self, x: np.ndarray) -> np.ndarray:
-        """``x`` with each NaN replaced by its expected value given the rest of its row."""
-        z = (x - self.mean) / self.scale - self.centre
-        known = ~np.isnan(z)
-        patterns, place = np.unique(known, axis=0, return_inverse=True)
-        for i, pattern in enumerate(patterns):
-            if not pattern.all():
-                rows = np.flatnonzero(place.ravel() == i)
-                z[np.ix_(rows, ~pattern)] = z[np.ix_(rows, pattern)] @ _regression(self.covariance, pattern).T
-        return np.where(known, x, (z + self.centre) * self.scale + self.mean)
-
     def transform(self, df: DataFrame) -> DataFrame:
-        """Fill nulls in ``cols``, which become double; other columns pass through unchanged."""
-
-        @F.pandas_udf("array<double>")
-        def fill(*values: pd.Series) -> pd.Series:
-            return pd.Series(list(self.expected(np.stack([v.to_numpy(dtype=float) for v in values], axis=1))))
-
-        places = {c: i for i, c in enumerate(self.cols)}
-        filled = df.withColumn("__filled", fill(*[col(c).cast("double") for c in self.cols]))
-        return filled.select(*[
-            F.coalesce(col(c).cast("double"), F.col("__filled")[places[c]]).alias(c) if c in places else col(c) for c in df.columns
-        ])
+        """Fill nulls in ``cols``, which become double; other columns pass through unchanged.
+
+        A first look at the rows tells which patterns of nulls they have; each
+        pattern's weights then join its rows.
+        """
+        cols = [col(c).cast("double") for c in self.cols]
+        pattern = F.concat(F.lit(""), *[F.when(c.isNull(), "0").otherwise("1") for c in cols])
+        usual = self.mean + self.centre * self.scale
+        weights = []
+        for (name,) in df.select(pattern).distinct().collect():  # a row per pattern
+            known = np.array([flag == "1" for flag in name], dtype=bool)
+            full = np.zeros((len(cols), len(cols)))
+            full[np.ix_(~known, known)] = _regression(self.covariance, known)
+            weights.append((name, (full * self.scale[:, None] / self.scale).tolist()))
+        table = df.sparkSession.createDataFrame(weights, "__pattern string, __weights array<array<double>>")
+        away = [F.coalesce(c - float(u), F.lit(0.0)) for c, u in zip(cols, usual)]
+        filled = {
+            name: F.coalesce(c, sum((F.col("__weights")[j][i] * a for i, a in enumerate(away)), F.lit(float(usual[j])))).alias(name)
+            for j, (name, c) in enumerate(zip(self.cols, cols))
+        }
+        rows = df.withColumn("__pattern", pattern).join(F.broadcast(table), "__pattern")
+        return rows.select(*[filled[c] if c in filled else col(c) for c in df.columns])

@@ -81,6 +81,7 @@ def exact_knn(queries: DataFrame, donors: DataFrame, k: int, cell_points: int =
     around = near_cells(index, F.col("sub"), F.col("xs"), F.col("cell"), F.col("within") / F.col("scale"), k)
     others = own.join(bounds, "qkey").select("qkey", "sub", "xs", "scale", "within", F.explode(around).alias("cell"))
     others = others.join(cells, ["sub", "cell"]).select("qkey", _nearest(F.col("points"), k, width, F.col("within")).alias("best"))
+    others = cut_lineage(others)  # the searches are not repeated when a caller reads the result twice
     top = own.select("qkey", "best").unionByName(others).groupBy("qkey").agg(merged)
     return top.select("qkey", F.posexplode("best").alias("place", "c")).select(
         "qkey", (F.col("place") + 1).alias("rank"), F.col("c.id").alias("id"), F.col("c.payload").alias("payload"), F.col("c.dist").alias("dist")
