@@ -183,9 +183,9 @@ def test_repeated_passages(odd_docs):
     assert sorted((r.doc_id, r.text, r.n_words, r.n_removed) for r in found.collect()) == sorted(expected)
 
 
-def test_busy_minimisers_travel_as_single_windows(odd_docs, monkeypatch):
+def test_windows_of_many_documents_spread_over_parts(odd_docs, monkeypatch):
     usual = sorted(map(str, drop_repeated_passages(odd_docs).collect()))
-    monkeypatch.setattr("tidepool.llm.substring_dedup.BUSY_DOCUMENTS", 3)
+    monkeypatch.setattr("tidepool.llm.substring_dedup.WHOLE_BUCKET", 0.5)
     assert sorted(map(str, drop_repeated_passages(odd_docs).collect())) == usual
 
 

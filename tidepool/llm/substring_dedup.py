@@ -5,6 +5,8 @@ short word runs of a window is its minimiser; equal windows have equal
 minimisers, and neighbouring windows mostly share one.  Windows in a row with
 one minimiser travel as a single string to the bucket of that minimiser, where
 a sort brings equal windows together and each learns its first document.
+The bucket of a minimiser that many documents have is split into parts by
+document, and the first windows of the parts are then compared once more.
 Minimisers that only one document has cannot repeat, and stay at home.
 """
 
@@ -22,7 +24,7 @@ from tidepool.session import scratch_path
 
 WINDOW_WORDS = 50
 SEED_WORDS = 8
-BUSY_DOCUMENTS = 10_000  # windows of a minimiser in more documents travel one by one
+WHOLE_BUCKET = 64  # documents; larger buckets have parts, whose number grows with the root of their size
 
 
 def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
@@ -96,84 +98,92 @@ def drop_repeated_passages(
         F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"), F.count(F.lit(1)).alias("documents")
     )
     spread.where("first_id < last_id").select(
-        "minimiser", (F.col("documents") > BUSY_DOCUMENTS).alias("busy")
+        "minimiser", F.ceil(F.sqrt(F.col("documents") / WHOLE_BUCKET)).cast("int").alias("parts")
     ).write.parquet(path + "/shared")
+    # part 0 is a whole bucket
+    part = F.when(F.col("parts") > 1, 1 + F.pmod(F.xxhash64("doc_id"), "parts")).otherwise(0).cast("int")
     wanted = (
         held.join(spark.read.parquet(path + "/shared"), "minimiser")
         .groupBy(F.col("doc_id").alias("wanted_id"))
-        .agg(
-            F.collect_set(F.when(~F.col("busy"), F.col("minimiser"))).alias("shared"),
-            F.collect_set(F.when(F.col("busy"), F.col("minimiser"))).alias("busy"),
-        )
+        .agg(F.sort_array(F.collect_set(F.struct("minimiser", part.alias("part")))).alias("shared"))
     )
 
-    @F.arrow_udf("array<struct<bucket:bigint,start:int,whole:boolean,content:binary>>")
-    def travelling(column: pa.Array, shared: pa.Array, busy: pa.Array) -> pa.Array:
-        kind = pa.struct([("bucket", pa.int64()), ("start", pa.int32()), ("whole", pa.bool_()), ("content", pa.binary())])
+    @F.arrow_udf("array<struct<bucket:bigint,part:int,start:int,content:binary>>")
+    def travelling(column: pa.Array, minimisers: pa.Array, parts: pa.Array) -> pa.Array:
+        kind = pa.struct([("bucket", pa.int64()), ("part", pa.int32()), ("start", pa.int32()), ("content", pa.binary())])
         out: list = []
         for first, part in slices(column):
             out.extend([None] * len(part))
             words = words_of(part)
             for i, turns, own in minimiser_runs(words, window, seed):
                 rows, base = [], words.bounds[i]
-                single = np.isin(own, busy[first + i].values.to_numpy())
-                for r in np.flatnonzero(single | np.isin(own, shared[first + i].values.to_numpy())):
+                shared = minimisers[first + i].values.to_numpy()
+                place = np.minimum(np.searchsorted(shared, own), len(shared) - 1)
+                part_of = parts[first + i].values.to_numpy()[place]
+                for r in np.flatnonzero(shared[place] == own):
                     a, b = turns[r], turns[r + 1]
-                    if single[r]:
-                        digests = window_digests(words.hashes[base + a : base + b + window - 1], window)
-                        rows.extend((int(d.view(np.int64)[0]), int(a + k), False, d.tobytes())
-                                    for k, d in enumerate(digests))
-                    else:
-                        content = words.data[words.starts[base + a] : words.ends[base + b + window - 2]]
-                        rows.append((int(own[r]), int(a), True, content.tobytes()))
-                out[first + i] = [dict(zip(("bucket", "start", "whole", "content"), row)) for row in rows]
+                    content = words.data[words.starts[base + a] : words.ends[base + b + window - 2]]
+                    rows.append({"bucket": int(own[r]), "part": int(part_of[r]), "start": int(a),
+                                 "content": content.tobytes()})
+                out[first + i] = rows
         return pa.array(out, pa.list_(kind))
 
     runs = (
         texts.join(wanted, F.col("doc_id") == F.col("wanted_id"))
-        .select("doc_id", "version", F.explode(travelling("text", "shared", "busy")).alias("run"))
+        .select("doc_id", "version", F.explode(travelling("text", "shared.minimiser", "shared.part")).alias("run"))
         .select("doc_id", "version", "run.*")
     )
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, part in slices(batch["content"]):
-                rows = batch.slice(first, len(part))
-                whole = rows["whole"].to_numpy(zero_copy_only=False)
-                content = part.to_pylist()
-                packed = words_of(pa.array([c if w else b"" for c, w in zip(content, whole)], pa.binary()).cast(pa.string()))
-                digests = []
-                for i, w in enumerate(whole):
-                    if w:
-                        digests.append(window_digests(packed.hashes[packed.bounds[i] : packed.bounds[i + 1]], window))
-                    else:
-                        digests.append(np.frombuffer(content[i], dtype=np.uint64).reshape(1, 2))
+            for first, content in slices(batch["content"]):
+                rows = batch.slice(first, len(content))
+                packed = words_of(content.cast(pa.string()))
+                digests = [window_digests(packed.hashes[a:b], window) for a, b in zip(packed.bounds[:-1], packed.bounds[1:])]
                 sizes = np.array([len(d) for d in digests])
                 owner = np.repeat(np.arange(len(rows)), sizes)
                 within = np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
                 both = np.concatenate(digests).view(np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(both[:, 0].copy()), pa.array(both[:, 1].copy()),
-                     *(pa.array(rows[c].to_numpy()[owner]) for c in ("doc_id", "version")),
+                     *(pa.array(rows[c].to_numpy()[owner]) for c in ("part", "doc_id", "version")),
                      pa.array((rows["start"].to_numpy()[owner] + within).astype(np.int32))],
-                    names=["high", "low", "doc_id", "version", "start"],
+                    names=["high", "low", "part", "doc_id", "version", "start"],
                 )
 
     def later(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """From windows in order: those whose first document is another one."""
+        """From windows in order: those whose first document is another one, and the first ones of each part.
+
+        Only the latter, which other parts may still precede, keep a part.
+        """
         last, first_id = None, 0
         for batch in batches:
             if not len(batch):
                 continue
-            high, low, ids = (batch[c].to_numpy() for c in ("high", "low", "doc_id"))
-            new = np.concatenate(([(high[0], low[0]) != last], (high[1:] != high[:-1]) | (low[1:] != low[:-1])))
+            part, high, low, ids = (batch[c].to_numpy() for c in ("part", "high", "low", "doc_id"))
+            new = (part[1:] != part[:-1]) | (high[1:] != high[:-1]) | (low[1:] != low[:-1])
+            new = np.concatenate(([(part[0], high[0], low[0]) != last], new))
             at = np.maximum.accumulate(np.where(new, np.arange(len(ids)), -1))
             firsts = np.where(at >= 0, ids[at], first_id)
-            last, first_id = (high[-1], low[-1]), firsts[-1]
-            yield batch.select(["doc_id", "version", "start"]).filter(pa.array(ids > firsts))
-
-    windows = runs.repartition("bucket").mapInArrow(unpack, "high long, low long, doc_id long, version long, start int")
-    repeated = windows.sortWithinPartitions("high", "low", "doc_id").mapInArrow(later, "doc_id long, version long, start int")
+            last, first_id = (part[-1], high[-1], low[-1]), firsts[-1]
+            gone = ids > firsts
+            part = np.where(gone, 0, part)
+            found = pa.RecordBatch.from_arrays(
+                [pa.array(part), *(pa.array(batch[c].to_numpy(), mask=gone) for c in ("high", "low")),
+                 batch["doc_id"], batch["version"], batch["start"]],
+                names=["part", "high", "low", "doc_id", "version", "start"],
+            )
+            yield found.filter(pa.array(gone | (part > 0)))
+
+    window_row = "high long, low long, part int, doc_id long, version long, start int"
+    windows = runs.repartition("bucket", "part").mapInArrow(unpack, window_row)
+    order = ("part", "high", "low", "doc_id")
+    found_row = "part int, high long, low long, doc_id long, version long, start int"
+    windows.sortWithinPartitions(*order).mapInArrow(later, found_row).write.parquet(path + "/repeated")
+    found = spark.read.parquet(path + "/repeated")
+    # the first windows of all parts of a bucket meet as one part
+    firsts = found.where("part > 0").withColumn("part", F.lit(0)).repartition("high", "low")
+    repeated = found.where("part = 0").union(firsts.sortWithinPartitions(*order).mapInArrow(later, found_row))
     removed = repeated.groupBy(F.col("doc_id").alias("removed_id"), F.col("version").alias("removed_version")).agg(
         F.collect_list("start").alias("starts")
     )
