@@ -53,7 +53,7 @@ def test_exact_duplicates_smallest_id_and_normalised(spark):
     assert sorted((r.doc_id, r.keep_id, r.kept) for r in found) == [(1, 1, True), (2, 1, False), (3, 3, True)]
 
 
-def without_common_lines(rows):
+def lines_kept(rows):
     holders = defaultdict(set)
     key = lambda line: line.strip(" \t\n\r\v\f").translate(FOLD)
     for i, t in rows:
@@ -61,15 +61,19 @@ def without_common_lines(rows):
             if len(key(line)) >= 40:
                 holders[key(line)].add(i)
     stays = lambda i, line: len(holders.get(key(line), ())) < 5 or max(holders[key(line)]) == i
-    return sorted((i, "\n".join(line for line in t.split("\n") if stays(i, line))) for i, t in rows)
+    return [(i, t.split("\n"), [line for line in t.split("\n") if stays(i, line)]) for i, t in rows]
+
+
+def without_common_lines(rows):
+    return sorted((i, "\n".join(kept)) for i, _, kept in lines_kept(rows))
 
 
 def test_common_lines(odd_docs):
     rows = pairs_of(odd_docs)
     found = drop_common_lines(odd_docs)
     assert set(found.columns) == {*odd_docs.columns, "n_lines", "n_dropped"}
-    assert sorted((r.doc_id, r.text) for r in found.collect()) == without_common_lines(rows)
-    assert sum(r.n_dropped for r in found.collect()) > 5
+    expected = sorted((i, "\n".join(kept), len(lines), len(lines) - len(kept)) for i, lines, kept in lines_kept(rows))
+    assert sorted((r.doc_id, r.text, r.n_lines, r.n_dropped) for r in found.collect()) == expected
 
 
 def test_deleting_documents_brings_lines_back(odd_docs):
@@ -81,10 +85,19 @@ def test_deleting_documents_brings_lines_back(odd_docs):
     assert sorted((r.doc_id, r.text) for r in left.clean(rest).collect()) == without_common_lines(pairs_of(rest))
 
 
-def test_lines_without_sent_filters(odd_docs, monkeypatch):
-    monkeypatch.setattr(line_dedup, "FILTER_BYTES", -1)
-    found = drop_common_lines(odd_docs).collect()
-    assert sorted((r.doc_id, r.text) for r in found) == without_common_lines(pairs_of(odd_docs))
+def test_shards_grow_with_the_common_lines(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "SHARD_LINES", 4)
+    monkeypatch.setattr(line_dedup, "PART_REFERENCES", 10)
+    line = lambda k: f"line number {k} which is long enough to be counted"
+    rows = [(i, "\n".join([line("everywhere"), *(line(k) for k in range(30) if (i + k) % 3), line(-i)])) for i in range(24)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    few = LineIndex.empty(spark).insert(docs.where("doc_id < 5"))
+    every = few.insert(docs.where("doc_id >= 5"))
+    assert (few.shards, every.shards) == (1, 8)
+    assert sorted((r.doc_id, r.text) for r in every.clean(docs).collect()) == without_common_lines(rows)
+    fewer = every.delete(docs.where("doc_id >= 20"))
+    rows = rows[:20]
+    assert sorted((r.doc_id, r.text) for r in fewer.clean(docs.where("doc_id < 20")).collect()) == without_common_lines(rows)
 
 
 def test_cuckoo_filter_holds_what_was_not_deleted():

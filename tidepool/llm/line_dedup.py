@@ -4,7 +4,8 @@ A :class:`LineIndex` keeps an exact reference table, one signed row for each
 line and document that was inserted or deleted, and sharded cuckoo filters over
 the lines that are common just now.  The filters tell the few candidate lines
 of a document from the rest, so only candidates are looked up in the exact
-counts.  Deleting documents takes their references and, where a line is no
+counts.  The number of shards grows with the common lines, and a line meets the
+filter of its shard in one task.  Deleting documents takes their references and, where a line is no
 longer common, its fingerprint back out; lines removed before then return.
 """
 
@@ -23,10 +24,10 @@ from tidepool.session import scratch_path
 
 MIN_CHARS = 40
 MIN_DOCUMENTS = 5
-SHARDS = 64
+SHARD_LINES = 1 << 14  # common lines in a filter, on average at most
+PART_REFERENCES = 1 << 18  # references that one task looks up, about
 SLOTS = 4  # fingerprints in a bucket
 MOST_MOVES = 200
-FILTER_BYTES = 64 << 20  # filters up to this size are sent to the executors
 
 
 class CuckooFilter:
@@ -111,16 +112,16 @@ def _number(keys: list[bytes]) -> np.ndarray:
     return np.frombuffer(b"".join(keys), dtype=">u8")[::2].astype(np.uint64)
 
 
-def _shard(key: Column) -> Column:
-    return F.conv(F.hex(F.substring(key, 9, 1)), 16, 10).cast("int") % SHARDS
+def _shard(shards: int) -> Column:
+    return F.pmod(F.xxhash64("key"), F.lit(shards)).cast("int").alias("shard")
 
 
 class LineIndex:
     """Line references and filters in a folder; each change returns a new index."""
 
     def __init__(self, spark: SparkSession, references: list[str], state: str | None, *, min_chars: int,
-                 min_documents: int):
-        self.spark, self.references, self.state = spark, references, state
+                 min_documents: int, shards: int = 1):
+        self.spark, self.references, self.state, self.shards = spark, references, state, shards
         self.min_chars, self.min_documents = min_chars, min_documents
 
     @classmethod
@@ -173,11 +174,18 @@ class LineIndex:
         self._count(references).write.parquet(path + "/common")
         now = self.spark.read.parquet(path + "/common").select("key", F.lit(1).alias("is"))
         was = self.common().select("key", F.lit(1).alias("was"))
+        shards, lines = self.shards, now.count()
+        while lines > shards * SHARD_LINES:
+            shards *= 2
         turned = now.join(was, "key", "full").where("is is null or was is null").select(
-            _shard(F.col("key")).alias("shard"), "key", F.col("is").isNotNull().alias("add")
+            _shard(shards), "key", F.col("is").isNotNull().alias("add")
         )
         schema = "shard int, tables array<binary>"
-        stored = self.spark.read.parquet(self.state + "/filters") if self.state else self.spark.createDataFrame([], schema)
+        if self.state and shards == self.shards:
+            stored = self.spark.read.parquet(self.state + "/filters")
+        else:  # more shards are filled anew
+            stored = self.spark.createDataFrame([], schema)
+            turned = now.select(_shard(shards), "key", F.lit(True).alias("add"))
 
         def update(changed: pa.Table, old: pa.Table) -> pa.Table:
             tables = old["tables"].to_pylist()
@@ -193,29 +201,44 @@ class LineIndex:
             path + "/filters"
         )
         return LineIndex(self.spark, references, path, min_chars=least,
-                         min_documents=self.min_documents)
+                         min_documents=self.min_documents, shards=shards)
 
     def _candidates(self) -> DataFrame:
-        """References that the filters hold possible; all of them if the filters are too large to send."""
+        """References that the filters hold possible.
+
+        A shard's references are looked up in parts, more of them where very
+        common lines make a shard large; its filter goes to each part.
+        """
         references = self.spark.read.parquet(*self.references).where("change > 0").select("key", "doc_id")
-        size = F.aggregate("tables", F.lit(0).cast("long"), lambda n, t: n + F.length(t))
-        rows = self.spark.read.parquet(self.state + "/filters")
-        if (rows.agg(F.sum(size)).first()[0] or 0) > FILTER_BYTES:
-            return references
-        shared = self.spark.sparkContext.broadcast({r["shard"]: r["tables"] for r in rows.collect()})
+        usual = references.count() / self.shards
+        # a row per shard
+        parts = self.common().groupBy(_shard(self.shards)).agg(
+            F.ceil((F.sum("documents") + usual) / PART_REFERENCES).cast("int").alias("parts")
+        )
+        asked = references.withColumn("shard", _shard(self.shards)).join(F.broadcast(parts), "shard").select(
+            "shard", F.pmod(F.xxhash64("key", "doc_id"), "parts").cast("int").alias("part"), "key", "doc_id",
+            F.lit(None).cast("array<binary>").alias("tables"),
+        )
+        filters = self.spark.read.parquet(self.state + "/filters").join(F.broadcast(parts), "shard").select(
+            "shard", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
+            F.lit(None).cast("binary").alias("key"), F.lit(None).cast("long").alias("doc_id"), "tables",
+        )
 
         def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            filters = {shard: CuckooFilter.from_bytes(tables) for shard, tables in shared.value.items()}
+            """From references in order of their shards, each shard after its filter."""
+            filter_ = None
             for batch in batches:
-                raw = np.frombuffer(b"".join(batch["key"].to_pylist()), dtype=np.uint8).reshape(-1, 16)
-                numbers, shards = raw[:, :8].copy().view(">u8").ravel().astype(np.uint64), raw[:, 8] % SHARDS
-                found = np.zeros(len(batch), dtype=bool)
-                for shard, filter_ in filters.items():
-                    own = np.flatnonzero(shards == shard)
-                    found[own] = filter_.contains(numbers[own])
-                yield batch.filter(pa.array(found))
-
-        return references.mapInArrow(possible, "key binary, doc_id long")
+                starts = np.flatnonzero(batch["tables"].is_valid().to_numpy(zero_copy_only=False))
+                for a, b in zip([0, *starts], [*starts, len(batch)]):
+                    rows = batch.slice(a, b - a)
+                    if len(rows) and rows["tables"][0].is_valid:
+                        filter_, rows = CuckooFilter.from_bytes(rows["tables"][0].as_py()), rows.slice(1)
+                    if len(rows):
+                        found = filter_.contains(_number(rows["key"].to_pylist()))
+                        yield rows.select(["key", "doc_id"]).filter(pa.array(found))
+
+        ordered = asked.union(filters).repartition("shard", "part").sortWithinPartitions("shard", F.isnull("tables"))
+        return ordered.mapInArrow(possible, "key binary, doc_id long")
 
     def clean(self, docs: DataFrame) -> DataFrame:
         """All columns of ``docs``, which the index holds, without common lines; n_lines and n_dropped.
