@@ -1,5 +1,7 @@
 """Text operators against plain Python over small made-up tables."""
 
+import base64
+import hashlib
 import os
 import re
 import zlib
@@ -102,7 +104,8 @@ def test_archive_gives_every_record_back(spark):
              (5, "http://e", "only\r\n\r\none"), (None, "http://f", "<p>é</p>")]
     folder = scratch_path(spark, "archive-test")
     write_archive(spark.createDataFrame(pages, "page_id long, url string, html string"), folder)
-    index = {r.page_id: (r.payload_bytes, r.record_type, r.refers_to) for r in archive_index(spark, folder).collect()}
+    listed = {r.page_id: r for r in archive_index(spark, folder).collect()}
+    index = {i: (r.payload_bytes, r.record_type, r.refers_to) for i, r in listed.items()}
     assert index == {1: (9, "revisit", 2), 2: (9, "response", None), 3: (0, "revisit", 4), 4: (0, "response", None),
                      5: (11, "response", None), None: (9, "revisit", 2)}
     assert spark.read.parquet(folder + "/payloads").count() == 3
@@ -114,6 +117,16 @@ def test_archive_gives_every_record_back(spark):
         body = block[:-4].partition(b"\r\n\r\n")[2]
         html = next((h or "").encode() for i, _, h in pages if i == r.page_id)
         assert bytes(r.payload) == html and body == (html if r.record_type == "response" else b"")
+        digest = base64.b32encode(hashlib.sha1(html).digest()).decode()
+        assert (listed[r.page_id].payload_digest, listed[r.page_id].record_bytes) == (digest, len(r.record))
+
+
+def test_archive_of_no_pages_and_of_pages_with_other_columns(spark):
+    pages = spark.createDataFrame([(1, "u", "ab", "x", 3)], "page_id long, url string, html string, sha256 string, payload int")
+    for some, n in ((pages, 1), (pages.limit(0), 0)):
+        folder = scratch_path(spark, "archive-test")
+        write_archive(some, folder)
+        assert archive_index(spark, folder).count() == n
 
 
 def test_small_payloads_are_never_revisits(spark):
@@ -133,8 +146,11 @@ def test_rule_counts_and_verdicts(odd_docs):
         runs = Counter(zip(w, w[1:], w[2:]))
         covered = {i + j for i, run in enumerate(zip(w, w[1:], w[2:])) if runs[run] > 1 for j in range(3)}
         lines = [line for line in text.split("\n") if WORD.search(line)]
-        expected.append((r.doc_id, len(w), sum(map(len, w)), len(lines) - len(set(lines)), len(covered)))
-    assert sorted((r.doc_id, r.n_words, r.word_chars, r.n_dup_lines, r.n_repeat_words) for r in found) == sorted(expected)
+        failed = len(w) < 50 or 100 * len(covered) > 50 * len(w)
+        symbols = sum(map(text.count, "#*$%&|<>"))
+        expected.append((r.doc_id, len(w), sum(map(len, w)), symbols, len(lines) - len(set(lines)), len(covered), failed))
+    names = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
+    assert sorted(tuple(r[n] for n in names) for r in found) == sorted(expected)
     assert all(r.kept == (not r.base_failed and r.failed_rule is None) for r in found)
 
 

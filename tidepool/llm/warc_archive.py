@@ -136,16 +136,15 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def archive_index(spark: SparkSession, folder: str) -> DataFrame:
-    """Per page: page_id, payload_bytes, payload_digest, record_type, refers_to.
+    """Per page: page_id, payload_bytes, payload_digest, record_type, refers_to, record_bytes.
 
-    Size and digest are taken from the stored payload bytes, once for each
-    distinct payload, and joined to the records that share it.
+    Sizes and digests are taken from the rebuilt records, not from their headers.
     """
-    facts = read_payloads(spark, folder).select(
-        "sha256",
+    return read_records(spark, folder).select(
+        "page_id",
         F.length("payload").cast("long").alias("payload_bytes"),
         base32_sha1(F.col("payload")).alias("payload_digest"),
-    )
-    return read_headers(spark, folder).join(facts, "sha256").select(
-        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+        "record_type",
+        "refers_to",
+        F.length("record").cast("long").alias("record_bytes"),
     )
