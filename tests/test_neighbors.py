@@ -74,6 +74,20 @@ def test_dbscan_compares_only_points_that_face_each_other(spark):
     assert first.count() * second.count() < 0.05 * 400 * 400
 
 
+def test_dbscan_never_broadcasts_all_rows(spark, monkeypatch):
+    """Many rows on few coordinates: the coordinates go to the rows; many coordinates are dealt out by key."""
+    df = spark.range(20000).selectExpr("id", "double(id % 40) as x", "double(id % 3) * 50 as y")
+    results = []
+    for most, kind in ((100_000, "Inner, BuildRight"), (10, "SortMergeJoin")):
+        monkeypatch.setattr("tidepool.operators.dbscan.BROADCAST_POINTS", most)
+        found = dbscan(df, "id", ["x", "y"], 1.0, 4)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        top = next(line for line in plan.splitlines() if "Join" in line)
+        assert kind in top, top
+        results.append(sorted(tuple(r) for r in found.groupBy("cluster", "is_core").count().collect()))
+    assert results[0] == results[1] and sum(r[2] for r in results[0]) == 20000
+
+
 def test_nearest_neighbors_brute_force(spark):
     df = read_table(spark, data_dir("sf0.001"), "mall_customers")
     got = {(r.customer_id, r["rank"]): (r.neighbor_id, round(r.distance, 9)) for r in
