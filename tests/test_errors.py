@@ -11,7 +11,7 @@ from tidepool.operators.regression import correlations, fit_linear
 from tidepool.plans import errors
 from tidepool.plans.properties import acquire_latest_enriched_job
 from tidepool.sources.tables import read_table
-from tidepool.streaming.counties import COUNTY_ERRORS_SQL, read_county_errors, start_county_errors
+from tidepool.streaming.counties import COUNTY_ERRORS_SQL, county_sums, read_county_errors, start_county_errors
 from tidepool.streaming.sales import sales_stream
 
 
@@ -65,6 +65,16 @@ def test_linear_fit_of_known_weights(spark):
     assert fit_linear(df.limit(0), ["a"], "y").weights == {"a": 0.0}
 
 
+def test_county_sums_never_broadcast_the_properties(spark):
+    sales = spark.range(60).selectExpr("id % 4 as parcelid", "'01/2017' as month", "double(id) as logerror")
+    # made-up records: parcel 1 has two, parcel 2 has no county, parcel 3 has no record
+    properties = spark.range(4).selectExpr("if(id = 3, 1, id) as parcelid", "if(id = 2, null, double(id)) as fips")
+    sums = county_sums(sales, properties)
+    got = sorted((r.fips, r.sales, r.sum_error) for r in sums.collect())
+    assert got == [(0.0, 15, 420.0), (1.0, 15, 435.0), (3.0, 15, 435.0)]
+    assert "Broadcast" not in sums._jdf.queryExecution().executedPlan().toString()
+
+
 def test_county_report_after_restarts_and_late_sales(spark, duck):
     sales, properties = (read_table(spark, data_dir(), name) for name in ("predictions_2017", "properties_2017"))
     base = tempfile.mkdtemp(prefix="county-")

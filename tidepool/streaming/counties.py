@@ -3,7 +3,8 @@
 Repeated sale ids are dropped by the stream's state, without a watermark, so
 a sale counts once however late it is.  Each batch is summed per parcel and
 month before it meets the property records, so a parcel with very many sales
-is a few rows of the join.  A batch adds its sums to the report of the batch
+is a few rows of the join.  The property records are dealt out by parcel and
+never broadcast, since every batch would send them all through the driver.  A batch adds its sums to the report of the batch
 before it and stores the whole report, which has one row per county and month,
 under its own number: a batch that runs again after a stop replaces only its
 own result.  Report and checkpoint share a folder, because they belong together.
@@ -32,14 +33,19 @@ def _report_before(spark: SparkSession, folder: str, batch: int | None = None) -
     return None
 
 
-def _add_batch(sales: DataFrame, batch: int, properties: DataFrame, folder: str) -> None:
+def county_sums(sales: DataFrame, properties: DataFrame) -> DataFrame:
+    """Sums of the sales (parcelid, month, logerror) by parcel, with the county of each of its property records."""
     error = F.col("logerror")
     per_parcel = sales.groupBy("parcelid", "month").agg(
         F.count(F.lit(1)).alias("sales"), F.count(error).alias("errors"),
         F.coalesce(F.sum(error), F.lit(0.0)).alias("sum_error"), F.coalesce(F.sum(F.abs(error)), F.lit(0.0)).alias("sum_abs_error"),
     )
     counties = properties.where("fips is not null").select("parcelid", "fips")
-    sums = per_parcel.join(counties, "parcelid").select("fips", "month", *SUMS)
+    return per_parcel.join(counties.hint("merge"), "parcelid").select("fips", "month", *SUMS)
+
+
+def _add_batch(sales: DataFrame, batch: int, properties: DataFrame, folder: str) -> None:
+    sums = county_sums(sales, properties)
     before = _report_before(sales.sparkSession, folder, batch)
     if before is not None:
         sums = sums.unionByName(before)
