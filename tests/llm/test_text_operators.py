@@ -4,6 +4,7 @@ import base64
 import hashlib
 import os
 import re
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
@@ -17,7 +18,7 @@ from tidepool.llm.byte_bpe import SPLIT_PATTERN, Merges, decode_ids, encoded_doc
 from tidepool.llm.jobs import ranks_file
 from tidepool.llm.license_scan import TEMPLATES, scan_licences
 from tidepool.llm.packing import pack, read_ranks, sequences
-from tidepool.llm.quality_model import fit_trees, score_quality, train_quality_model
+from tidepool.llm.quality_model import features, fit_trees, score_quality, train_quality_model
 from tidepool.llm.rule_cascade import RULES, apply_rules
 from tidepool.llm.warc_archive import archive_index, read_records, write_archive
 from tidepool.session import scratch_path
@@ -35,6 +36,17 @@ def encoder(ranks):
     return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
+def test_statistics_of_a_long_column_take_little_memory():
+    texts = pa.array(["a few made-up words of text " * 40] * 8000)
+    tracemalloc.start()
+    try:
+        rows = sum(len(features(part)) for _, part in words.slices(texts))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert rows == 8000 and peak < 70e6
+
+
 def test_words_hash_alike_wherever_they_stand(monkeypatch):
     monkeypatch.setattr(words, "PIECE_BYTES", 64)
     texts = ["Ab ab", None, "", "x" * 200 + " ab", "é\tab\x0bé", "end"]
