@@ -66,3 +66,23 @@ def test_late_earlier_date_changes_nothing(spark):
     sales = spark.createDataFrame(rows, "id long, parcelid long, logerror double, transactiondate string, recorded_at timestamp_ntz")
     out = upsert_latest_sales(sales, tempfile.mkdtemp(prefix="up-d-"), [dt.datetime(2018, 1, 1)])
     assert sorted(r.sale_id for r in out.collect()) == [1, 3]
+
+
+def test_merge_reads_a_batch_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    # made-up sales: three days of 100 parcels, each sale stored twice, and one without a parcel
+    sales = spark.range(600).selectExpr(
+        "id % 300 as id", "if(id % 300 = 299, null, id % 100) as parcelid", "0.5D as logerror",
+        "string(date_add(date'2017-01-01', int(id % 300 div 100))) as transactiondate",
+        "timestamp_ntz'2017-02-01 00:00:00' as recorded_at",
+    )
+    path = tempfile.mkdtemp() + "/latest"
+    merge_latest_batch(sales.mapInArrow(counted, sales.schema), path)
+    assert read.value == 600
+    assert sorted(r.sale_id for r in read_latest(spark, path).collect()) == list(range(199, 299))

@@ -29,7 +29,7 @@ import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -95,8 +95,18 @@ def read_ingested(spark: SparkSession, sales_path: str) -> DataFrame:
 
 def keep_latest(rows: DataFrame) -> DataFrame:
     """Of sales with ``LATEST_COLUMNS``, those on their parcel's latest date (ties kept, copies once)."""
-    latest = rows.groupBy("parcelid").agg(F.max("transactiondate").alias("transactiondate"))
-    return rows.join(latest, ["parcelid", "transactiondate"]).dropDuplicates(["sale_id"]).select(*LATEST_COLUMNS)
+    return _on_latest_date(rows).dropDuplicates(["sale_id"])
+
+
+def _on_latest_date(rows: DataFrame) -> DataFrame:
+    """The sales on their parcel's latest date; rows are read and shuffled once."""
+    latest = F.max("transactiondate").over(Window.partitionBy("parcelid"))
+    return (
+        rows.where("parcelid is not null")
+        .withColumn("latest_date", latest)
+        .where("transactiondate = latest_date")
+        .select(*LATEST_COLUMNS)
+    )
 
 
 @dataclass(frozen=True)
@@ -150,7 +160,9 @@ def merge_latest_batch(batch: DataFrame, table_path: str, until: dt.datetime | N
         rows = rows.unionByName(read_latest(spark, table_path))
     until = until or _merged_until(versions)
     name = f"v={number}" + ("-whole" if whole else "") + (f"-until={until.strftime(TIME_FORMAT)}" if until else "")
-    keep_latest(rows).write.parquet(new_attempt(f"{table_path}/{name}"))
+    # a parcel's sales are in one task by now, so leaving out copies moves no rows; readers look at all versions
+    stored = _on_latest_date(rows).dropDuplicates(["parcelid", "sale_id"])
+    stored.write.parquet(new_attempt(f"{table_path}/{name}"))
 
 
 def upsert_latest_sales(sales: DataFrame, table_path: str, cuts: Sequence) -> DataFrame:
