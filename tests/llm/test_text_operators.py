@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 
 from tidepool.llm import words
 from tidepool.llm.byte_bpe import SPLIT_PATTERN, Merges, decode_ids, encoded_documents
@@ -73,6 +74,18 @@ def test_runs_of_blanks_of_any_length_are_packed(spark):
         assert ids == tokenizer.encode(text, add_special_tokens=False).ids + [0]
 
 
+def test_long_texts_reach_python_in_small_batches(spark):
+    docs = spark.range(0, 100, 1, 1).select(F.col("id").alias("doc_id"), F.repeat(F.lit("made up "), 10_000).alias("text"))
+    pieces = pack(docs, ranks_file())
+    assert pieces.select("doc_id").distinct().count() == 100
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], names=["size"])
+
+    assert docs.mapInArrow(sizes, "size long").agg(F.max("size")).first()[0] < 5_000_000
+
+
 def test_packing_keeps_every_token_once(odd_docs, encoder):
     pieces = pack(odd_docs, ranks_file(), window=64)
     rows = sorted(pieces.collect(), key=lambda r: (r.sequence_id, r.offset))
