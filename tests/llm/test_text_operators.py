@@ -3,6 +3,7 @@
 import base64
 import hashlib
 import os
+import random
 import re
 import tracemalloc
 import zlib
@@ -11,11 +12,12 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from pyspark.sql import functions as F
 
 from tidepool.llm import words
-from tidepool.llm.byte_bpe import SPLIT_PATTERN, Merges, decode_ids, encoded_documents
+from tidepool.llm.byte_bpe import SPLIT_PATTERN, Merges, Splitter, decode_ids, encoded_documents
 from tidepool.llm.jobs import ranks_file
 from tidepool.llm.license_scan import TEMPLATES, scan_licences
 from tidepool.llm.packing import pack, read_ranks, sequences
@@ -114,6 +116,16 @@ def test_bpe_round_trip(odd_docs, ranks, encoder):
     assert sorted((r.doc_id, r.ids, bytes(r.back)) for r in found) == expected
 
 
+def test_words_split_as_the_pattern_does():
+    rng = random.Random(5)
+    parts = ["'", "'", " ", " ", "\n", "\t", "\x1c", "\x85", "\u3000", "s", "t", "re", "ve", "m", "ll", "d", "S", "x", "é", "漢", "7", "²", ".", "!", "😀", "\u0301"]
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 12))) for _ in range(30_000)] + [None, "", "'s", "'", "a'"]  # made up
+    for own in (texts, [t for t in texts if t and t.isascii()], [None, ""], []):
+        words, ends = Splitter().split(pa.array(own, pa.string()))
+        found = [w.decode() for w in words.to_pylist()]
+        assert [found[a:b] for a, b in zip(ends[:-1], ends[1:])] == [regex.findall(SPLIT_PATTERN, t or "") for t in own]
+
+
 def test_bpe_merges_random_words(ranks, encoder):
     rng = np.random.default_rng(4)
     tried = [bytes(rng.choice(list(b"abethinr .0"), rng.integers(1, 150)).tolist()) for _ in range(500)]

@@ -1,6 +1,6 @@
 """Byte-level BPE encoding and decoding.
 
-Texts are split into words by the vocabulary's pattern.  Each task
+Texts are split into words as the vocabulary's pattern does.  Each task
 folds its distinct words together as byte arrays: a round merges, in every word,
 the neighbouring pair with the lowest rank, until no pair has one.
 Decoding puts the tokens' bytes together again.
@@ -10,19 +10,21 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Mapping
-from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidepool.llm.words import slices
+from tidepool.llm.words import slices, text_bytes
+from tidepool.session import bound_batches
 
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 LONG_WORD = 64  # bytes; longer words are merged one by one
 MOST_WORDS = 300_000  # encoded words that a task remembers
+LETTER, NUMBER, SPACE, OTHER = range(4)
 NO_RANK = np.iinfo(np.int64).max
 
 
@@ -123,12 +125,49 @@ class Merges:
         return np.array([i for i in ids if i >= 0])
 
 
-class Numbers(dict):
-    """Numbers keys in the order in which they are first asked for."""
-
-    def __missing__(self, key: str) -> int:
-        self[key] = number = len(self)
-        return number
+class Splitter:
+    """Splits texts into words as ``SPLIT_PATTERN`` does, with array operations.
+
+    Where a word starts depends on the kinds of two neighbouring characters
+    only, but for the endings 's, 't, 're, 've, 'm, 'll and 'd.
+    """
+
+    def __init__(self):
+        codes = np.concatenate((np.arange(0xD800), np.arange(0xE000, 0x110000)))  # all but surrogates
+        every = codes.astype("<u4").tobytes().decode("utf-32-le")
+        self.kinds = np.full(0x110000, OTHER, dtype=np.uint8)
+        for kind, pattern in ((LETTER, r"\p{L}+"), (NUMBER, r"\p{N}+"), (SPACE, r"\s+")):
+            for run in regex.finditer(pattern, every):
+                self.kinds[codes[run.start() : run.end()]] = kind
+
+    def split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The words of all texts in a row, and where each text's words start and end."""
+        data, offsets = text_bytes(texts)
+        if not len(data):
+            return pa.array([], pa.binary()), np.zeros(len(texts) + 1, dtype=np.int64)
+        at = np.flatnonzero((data & 0xC0) != 0x80)  # the first byte of each character
+        chars = data if len(at) == len(data) else np.frombuffer(data.tobytes().decode().encode("utf-32-le"), dtype=np.uint32)
+        kinds = self.kinds[chars]
+        opens = np.zeros(len(chars) + 1, dtype=bool)  # a text starts here, or all end
+        opens[np.searchsorted(at, offsets)] = True
+        starts = opens.copy()
+        starts[1:-1] |= kinds[1:] != kinds[:-1]
+        # the last white space before a word is a word of its own, or with a blank the word's first character
+        after = 1 + np.flatnonzero((kinds[:-1] == SPACE) & (kinds[1:] != SPACE) & ~opens[1:-1])
+        starts[after - 1] = True
+        starts[after[chars[after - 1] == ord(" ")]] = False
+        quotes = np.flatnonzero((chars == ord("'")) & starts[:-1])
+        for ending in (b"s", b"t", b"re", b"ve", b"m", b"ll", b"d"):
+            found = quotes[quotes + len(ending) < len(chars)]
+            for i, letter in enumerate(ending, 1):
+                found = found[(chars[found + i] == letter) & ~opens[found + i]]
+            starts[found + 1] = False
+            starts[found + 1 + len(ending)] = True
+        first = np.append(at, len(data))[starts]
+        words = pa.Array.from_buffers(
+            pa.binary(), len(first) - 1, [None, pa.py_buffer(first.astype(np.int32)), pa.py_buffer(data)]
+        )
+        return words, np.searchsorted(first, offsets)
 
 
 class WordIds:
@@ -136,21 +175,26 @@ class WordIds:
 
     def __init__(self, merges: Merges):
         self.merges = merges
+        self.splitter = Splitter()
         self.clear()
 
     def clear(self) -> None:
-        self.number = Numbers()
+        self.number: dict[bytes, int] = {}
         self.ids = self.sizes = np.zeros(0, dtype=np.int64)
 
-    def encode(self, texts: list[list[str]]) -> tuple[np.ndarray, np.ndarray]:
-        """All ids of texts given as words, and where each text's ids start and end."""
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the texts, and where each text's ids start and end; null texts have none."""
         if len(self.number) > MOST_WORDS:
             self.clear()
-        known = len(self.number)
-        ends = np.cumsum([0, *map(len, texts)])
-        used = np.fromiter(map(self.number.__getitem__, chain.from_iterable(texts)), dtype=np.int64, count=ends[-1])
-        ids, sizes = self.merges.encode([word.encode() for word in islice(self.number, known, None)])
+        words, ends = self.splitter.split(texts)
+        coded = words.dictionary_encode()
+        distinct = coded.dictionary.to_pylist()
+        new = [word for word in distinct if word not in self.number]
+        self.number.update(zip(new, range(len(self.number), len(self.number) + len(new))))
+        ids, sizes = self.merges.encode(new)
         self.ids, self.sizes = np.concatenate((self.ids, ids)), np.concatenate((self.sizes, sizes))
+        numbers = np.array([self.number[word] for word in distinct], dtype=np.int64)
+        used = numbers[coded.indices.to_numpy()]
         starts = np.cumsum(self.sizes) - self.sizes
         lengths = self.sizes[used]
         total = np.concatenate(([0], np.cumsum(lengths)))
@@ -160,13 +204,12 @@ class WordIds:
 def encode_texts(texts: Column, ranks: Mapping[bytes, int]) -> Column:
     """The token ids of a text column; null and empty texts have none."""
     words = WordIds(Merges(ranks))
-    pattern = regex.compile(SPLIT_PATTERN)
 
     @F.arrow_udf("array<int>")
     def encode(column: pa.Array) -> pa.Array:
         parts = []
         for _, part in slices(column):
-            ids, bounds = words.encode([pattern.findall(text or "") for text in part.to_pylist()])
+            ids, bounds = words.encode(part)
             parts.append(pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids, pa.int32())))
         return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
 
@@ -178,27 +221,20 @@ def decode_ids(ids: Column, ranks: Mapping[bytes, int]) -> Column:
     tokens = [b""] * (max(ranks.values(), default=-1) + 1)
     for token, rank in ranks.items():
         tokens[rank] = token
-    content = np.frombuffer(b"".join(tokens), dtype=np.uint8)
-    sizes = np.array([len(t) for t in tokens])
-    starts = np.cumsum(sizes) - sizes
+    content = pa.array(tokens, pa.binary())
 
     @F.arrow_udf("binary")
     def decode(column: pa.Array) -> pa.Array:
-        out = []
-        for own in column:
-            if own.is_valid:
-                used = own.values.to_numpy()
-                lengths = sizes[used]
-                ends = np.cumsum(lengths)
-                shift = np.repeat(starts[used] - ends + lengths, lengths)
-                out.append(content[shift + np.arange(len(shift))].tobytes())
-            else:
-                out.append(None)
-        return pa.array(out, pa.binary())
+        joined = content.take(column.flatten()).cast(pa.large_binary())
+        ends = np.cumsum(np.append(0, pc.fill_null(pc.list_value_length(column), 0).to_numpy()))
+        offsets = np.frombuffer(joined.buffers()[1], dtype=np.int64)[ends]
+        whole = pa.Array.from_buffers(pa.large_binary(), len(column), [None, pa.py_buffer(offsets), joined.buffers()[2]])
+        return pc.if_else(column.is_valid(), whole, None).cast(pa.binary())
 
     return decode(ids)
 
 
 def encoded_documents(docs: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
     """doc_id and ids of every document; repeated rows and null ids get a row each."""
+    bound_batches(docs.sparkSession)
     return docs.select("doc_id", encode_texts(F.coalesce("text", F.lit("")), ranks).alias("ids"))

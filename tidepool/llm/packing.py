@@ -15,7 +15,6 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -45,7 +44,6 @@ def text_encoder(ranks_file: str) -> Callable[[str], np.ndarray]:
 
     ranks = read_ranks(ranks_file)
     fast = tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    pattern = regex.compile(SPLIT_PATTERN)
     merges: list[Merges] = []
 
     def encode(text: str) -> np.ndarray:
@@ -53,7 +51,7 @@ def text_encoder(ranks_file: str) -> Callable[[str], np.ndarray]:
             return fast.encode_to_numpy(text, disallowed_special=())
         except ValueError:
             merges[:] = merges or [Merges(ranks)]
-            return WordIds(merges[0]).encode([pattern.findall(text)])[0]
+            return WordIds(merges[0]).encode(pa.array([text]))[0]
 
     return encode
 
